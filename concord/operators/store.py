@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +32,19 @@ def history_rows(checks: DataFrame, run_id: str, trigger_type: str,
     return stamped.select(*schemas.RESULT_COLUMNS)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored history in its 16 columns, or None when nothing was written yet."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+    if not path_exists(spark, path):
         return None
+    df = spark.read.parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RESULTS.fields])
 
 

@@ -133,3 +133,141 @@ def archive_verify(spark: SparkSession, folder: str) -> DataFrame:
     cols = copy.columns
     diff = store.multiset_difference(live.select(*cols), copy.select(*cols))
     return diff.withColumn("ok", (F.col("missing") == 0) & (F.col("extra") == 0))
+
+
+# Reference SQL (DuckDB) for the reports above, over the tables registered
+# as views under their names.
+
+_COLS16 = ("run_id, environment, trigger_type, run_timestamp, check_type, \"table\", metric, source_value, "
+           "target_value, diff_pct, threshold, status, final_classification, confidence, "
+           "pr_claims_no_impact, downgraded")
+
+ALL_RESULTS_SQL = f"""
+SELECT {_COLS16} FROM check_results
+WHERE environment = 'qa' AND run_timestamp >= TIMESTAMP '2026-11-01 00:00:00'
+ORDER BY run_timestamp DESC
+"""
+
+FLAGGED_RESULTS_SQL = f"""
+SELECT {_COLS16} FROM check_results
+WHERE environment = 'qa' AND run_timestamp >= TIMESTAMP '2026-11-01 00:00:00' AND status = 'flag'
+ORDER BY run_timestamp DESC
+"""
+
+RECENT_RUNS_SQL = """
+SELECT DISTINCT run_id, environment, trigger_type, run_timestamp, final_classification, confidence,
+       pr_claims_no_impact, downgraded
+FROM check_results ORDER BY run_timestamp DESC, run_id ASC LIMIT 10
+"""
+
+RUN_BY_ID_SQL = f"""
+SELECT {_COLS16} FROM check_results WHERE run_id = (SELECT min(run_id) FROM check_results)
+ORDER BY check_type, "table", metric
+"""
+
+RUN_SUMMARIES_SQL = """
+SELECT run_id, environment, trigger_type, run_timestamp, count(*) AS total_checks,
+       count(*) FILTER (WHERE status = 'flag') AS flagged_checks,
+       CASE WHEN count(*) FILTER (WHERE status = 'flag') > 0 THEN 'flag' ELSE 'pass' END AS overall_status,
+       final_classification, confidence, pr_claims_no_impact, downgraded
+FROM check_results
+GROUP BY run_id, environment, trigger_type, run_timestamp, final_classification, confidence,
+         pr_claims_no_impact, downgraded
+"""
+
+STATUS_BY_ENVIRONMENT_SQL = """
+WITH envs AS (SELECT environment FROM env_policy UNION SELECT environment FROM check_results),
+c AS (SELECT e.environment,
+             count(r.status) FILTER (WHERE r.status = 'pass') AS pass_count,
+             count(r.status) FILTER (WHERE r.status = 'flag') AS flag_count
+      FROM envs e LEFT JOIN check_results r ON r.environment = e.environment GROUP BY e.environment)
+SELECT environment, pass_count, flag_count, pass_count + flag_count AS total,
+       CASE WHEN pass_count + flag_count = 0 THEN NULL ELSE pass_count / (pass_count + flag_count) * 100.0 END AS pass_pct,
+       CASE WHEN pass_count + flag_count = 0 THEN NULL ELSE flag_count / (pass_count + flag_count) * 100.0 END AS flag_pct
+FROM c
+"""
+
+LATEST_PER_TRIGGER_SQL = f"""
+WITH s AS ({RUN_SUMMARIES_SQL})
+SELECT run_id, environment, trigger_type, run_timestamp, total_checks, flagged_checks, overall_status,
+       final_classification, confidence, pr_claims_no_impact, downgraded
+FROM (SELECT *, row_number() OVER (PARTITION BY trigger_type ORDER BY run_timestamp DESC, run_id ASC) AS rn FROM s)
+WHERE rn = 1
+"""
+
+HISTORY_DASHBOARD_SQL = f"""
+WITH s AS ({RUN_SUMMARIES_SQL})
+SELECT run_id, environment, trigger_type, run_timestamp, total_checks, flagged_checks, overall_status,
+       final_classification, confidence, pr_claims_no_impact, downgraded, CAST(rn AS INTEGER) AS rank,
+       rn = 1 AS is_latest
+FROM (SELECT *, row_number() OVER (PARTITION BY trigger_type ORDER BY run_timestamp DESC, run_id ASC) AS rn FROM s)
+WHERE rn <= 20
+"""
+
+RUN_DRILLDOWN_SQL = f"""
+WITH shown AS ({HISTORY_DASHBOARD_SQL})
+SELECT r.run_id, r.environment, r.trigger_type, r.run_timestamp, r.check_type, r."table", r.metric,
+       r.source_value, r.target_value, r.diff_pct, r.threshold, r.status, r.final_classification,
+       r.confidence, r.pr_claims_no_impact, r.downgraded, s.total_checks, s.flagged_checks
+FROM check_results r JOIN shown s ON r.run_id = s.run_id
+"""
+
+CLASSIFICATION_HISTORY_SQL = """
+SELECT run_id, environment, run_timestamp, final_classification, confidence, pr_claims_no_impact, downgraded,
+       count(*) AS total_checks, count(*) FILTER (WHERE status = 'flag') AS flagged_checks
+FROM check_results WHERE trigger_type = 'code_change'
+GROUP BY run_id, environment, run_timestamp, final_classification, confidence, pr_claims_no_impact, downgraded
+"""
+
+FLAG_RATE_SQL = """
+SELECT environment, metric, count(*) AS rows, count(*) FILTER (WHERE status = 'flag') AS flagged_rows,
+       count(*) FILTER (WHERE status = 'flag') / count(*) AS flag_rate
+FROM check_results GROUP BY environment, metric
+"""
+
+RUNS_BY_ENVIRONMENT_SQL = """
+SELECT environment, trigger_type, count(DISTINCT run_id) AS runs FROM check_results GROUP BY environment, trigger_type
+"""
+
+CLASSIFICATION_COUNTS_SQL = f"""
+SELECT environment,
+       count(*) FILTER (WHERE final_classification = 'expected') AS expected_count,
+       count(*) FILTER (WHERE final_classification = 'needs_review') AS needs_review_count,
+       count(*) FILTER (WHERE final_classification = 'anomaly') AS anomaly_count
+FROM ({CLASSIFICATION_HISTORY_SQL}) h GROUP BY environment
+"""
+
+AVERAGE_CONFIDENCE_SQL = f"""
+SELECT environment, count(confidence) AS classified_runs, avg(confidence) AS average_confidence
+FROM ({CLASSIFICATION_HISTORY_SQL}) h GROUP BY environment
+"""
+
+OVERRIDE_FIRE_COUNT_SQL = f"""
+SELECT environment, count(*) FILTER (WHERE pr_claims_no_impact AND downgraded) AS override_runs
+FROM ({CLASSIFICATION_HISTORY_SQL}) h GROUP BY environment
+"""
+
+FLAG_TREND_SQL = f"""
+WITH d AS (SELECT environment, CAST(run_timestamp AS DATE) AS day, count(*) AS runs,
+                  count(*) FILTER (WHERE overall_status = 'flag') AS flagged_runs
+           FROM ({RUN_SUMMARIES_SQL}) s GROUP BY 1, 2)
+SELECT environment, day, runs, flagged_runs,
+       sum(flagged_runs) OVER w / sum(runs) OVER w AS rate_7d
+FROM d
+WINDOW w AS (PARTITION BY environment ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+RESULTS_EVOLVE_SQL = f"""
+SELECT {_COLS16} FROM check_results
+UNION ALL
+SELECT run_id, environment, trigger_type, run_timestamp, check_type, "table", metric, source_value,
+       target_value, diff_pct, threshold, status, NULL, NULL, NULL, NULL FROM legacy_results
+"""
+
+ARCHIVE_VERIFY_SQL = """
+WITH live AS (SELECT run_id, environment, trigger_type, run_timestamp, check_type, "table", metric,
+                     source_value, target_value, diff_pct, threshold, status FROM check_results),
+     m AS (SELECT count(*) AS n FROM (SELECT * FROM live EXCEPT ALL SELECT * FROM legacy_results)),
+     e AS (SELECT count(*) AS n FROM (SELECT * FROM legacy_results EXCEPT ALL SELECT * FROM live))
+SELECT m.n AS missing, e.n AS extra, m.n = 0 AND e.n = 0 AS ok FROM m, e
+"""

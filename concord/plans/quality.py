@@ -103,3 +103,75 @@ def dq_suite(spark: SparkSession, folder: str, output: str | None = None) -> Dat
             name = re.sub(r"[^A-Za-z0-9_]+", "_", f"{a.table_name}__{a.test}__{a.column_name or 'rows'}")
             a.violations.write.mode("overwrite").parquet(f"{base}/violations/{name}")
     return summary
+
+
+# Reference SQL (DuckDB) for the assertions above, over the tables
+# registered as views under their names.
+
+DQ_NOT_NULL_SQL = """
+SELECT table_name, column_name, null_rows, CASE WHEN null_rows = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM (
+  SELECT 'landing_vbak' AS table_name, 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS null_rows FROM wh_headers
+  UNION ALL SELECT 'landing_vbak', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM wh_headers
+  UNION ALL SELECT 'landing_vbak', 'order_date', count(*) FILTER (WHERE order_date IS NULL) FROM wh_headers
+  UNION ALL SELECT 'landing_vbak', 'status', count(*) FILTER (WHERE status IS NULL) FROM wh_headers
+  UNION ALL SELECT 'landing_vbap', 'order_id', count(*) FILTER (WHERE order_id IS NULL) FROM wh_items
+  UNION ALL SELECT 'landing_vbap', 'item_id', count(*) FILTER (WHERE item_id IS NULL) FROM wh_items
+  UNION ALL SELECT 'landing_vbap', 'material_id', count(*) FILTER (WHERE material_id IS NULL) FROM wh_items
+  UNION ALL SELECT 'landing_vbap', 'quantity', count(*) FILTER (WHERE quantity IS NULL) FROM wh_items
+  UNION ALL SELECT 'landing_vbap', 'net_value', count(*) FILTER (WHERE net_value IS NULL) FROM wh_items
+) c
+"""
+
+DQ_UNIQUE_SQL = """
+SELECT order_id, count(*) AS n_records FROM wh_headers WHERE order_id IS NOT NULL
+GROUP BY order_id HAVING count(*) > 1
+"""
+
+DQ_COMPOSITE_UNIQUE_SQL = """
+SELECT order_id, item_id, count(*) AS row_count FROM wh_items GROUP BY order_id, item_id HAVING count(*) > 1
+"""
+
+DQ_RELATIONSHIPS_SQL = """
+SELECT order_id, item_id, material_id, quantity, net_value FROM wh_items i
+WHERE order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM wh_headers h WHERE h.order_id = i.order_id)
+"""
+
+_PREP = """SELECT h.order_id, h.status, i.item_id FROM wh_headers h JOIN wh_items i ON h.order_id = i.order_id
+           WHERE h.status IS NOT NULL AND h.status NOT IN ('cancelled', 'in_process')"""
+
+DQ_FORBIDDEN_ROWS_SQL = f"""
+WITH prep AS ({_PREP})
+SELECT 'prep_sales_orders' AS model, order_id, item_id FROM prep WHERE status = 'cancelled'
+UNION ALL
+SELECT 'serve_sales_orders', order_id, item_id FROM prep WHERE status = 'cancelled'
+"""
+
+DQ_SUITE_SQL = f"""
+WITH prep AS ({_PREP}),
+rev AS (SELECT h.customer_id, CAST(date_trunc('month', h.order_date) AS DATE) AS revenue_month
+        FROM wh_headers h JOIN wh_items i ON h.order_id = i.order_id
+        WHERE h.status IS NOT NULL AND h.status NOT IN ('cancelled', 'in_process')
+        GROUP BY 1, 2),
+f AS (
+  SELECT 'landing_vbak' AS table_name, 'not_null' AS test, 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS failures FROM wh_headers
+  UNION ALL SELECT 'landing_vbak', 'not_null', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM wh_headers
+  UNION ALL SELECT 'landing_vbak', 'not_null', 'order_date', count(*) FILTER (WHERE order_date IS NULL) FROM wh_headers
+  UNION ALL SELECT 'landing_vbak', 'not_null', 'status', count(*) FILTER (WHERE status IS NULL) FROM wh_headers
+  UNION ALL SELECT 'landing_vbap', 'not_null', 'order_id', count(*) FILTER (WHERE order_id IS NULL) FROM wh_items
+  UNION ALL SELECT 'landing_vbap', 'not_null', 'item_id', count(*) FILTER (WHERE item_id IS NULL) FROM wh_items
+  UNION ALL SELECT 'landing_vbap', 'not_null', 'material_id', count(*) FILTER (WHERE material_id IS NULL) FROM wh_items
+  UNION ALL SELECT 'landing_vbap', 'not_null', 'quantity', count(*) FILTER (WHERE quantity IS NULL) FROM wh_items
+  UNION ALL SELECT 'landing_vbap', 'not_null', 'net_value', count(*) FILTER (WHERE net_value IS NULL) FROM wh_items
+  UNION ALL SELECT 'prep_sales_orders', 'not_null', 'order_id', count(*) FILTER (WHERE order_id IS NULL) FROM prep
+  UNION ALL SELECT 'serve_sales_orders', 'not_null', 'sales_order_id', count(*) FILTER (WHERE order_id IS NULL) FROM prep
+  UNION ALL SELECT 'serve_sales_orders', 'not_null', 'order_status', count(*) FILTER (WHERE status IS NULL) FROM prep
+  UNION ALL SELECT 'serve_monthly_revenue', 'not_null', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM rev
+  UNION ALL SELECT 'serve_monthly_revenue', 'not_null', 'revenue_month', count(*) FILTER (WHERE revenue_month IS NULL) FROM rev
+  UNION ALL SELECT 'landing_vbak', 'unique', 'order_id', (SELECT count(*) FROM ({DQ_UNIQUE_SQL}) u)
+  UNION ALL SELECT 'landing_vbap', 'relationships', 'order_id', (SELECT count(*) FROM ({DQ_RELATIONSHIPS_SQL}) r)
+  UNION ALL SELECT 'landing_vbap', 'composite_unique', 'order_id,item_id', (SELECT count(*) FROM ({DQ_COMPOSITE_UNIQUE_SQL}) c)
+  UNION ALL SELECT 'prep_sales_orders', 'forbidden_rows', NULL, count(*) FILTER (WHERE status = 'cancelled') FROM prep
+  UNION ALL SELECT 'serve_sales_orders', 'forbidden_rows', NULL, count(*) FILTER (WHERE status = 'cancelled') FROM prep)
+SELECT table_name, test, column_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM f
+"""

@@ -250,3 +250,230 @@ def layer_parity(spark: SparkSession, folder: str) -> DataFrame:
     results = read_table(spark, folder, "check_results")
     return R.layer_parity(results, f"{R.POPULATION_LABEL} -> prep_sales_orders",
                           f"{R.POPULATION_LABEL} -> serve_sales_orders")
+
+
+# Reference SQL (DuckDB) for the queries above, over the tables registered as
+# views under their names. Each states the same result in plain SQL.
+
+RECON_POPULATION_SQL = """
+SELECT i.order_id, i.item_id, i.material_id, i.quantity, i.net_value
+FROM erp_items i
+WHERE i.order_id IN (SELECT order_id FROM erp_headers WHERE status <> 'cancelled')
+"""
+
+PREP_SALES_ORDERS_SQL = """
+SELECT h.order_id, h.customer_id, h.order_date, h.status, h.status = 'incomplete' AS is_incomplete,
+       i.item_id, i.material_id, i.quantity, i.net_value
+FROM wh_headers h JOIN wh_items i ON h.order_id = i.order_id
+WHERE h.status IS NOT NULL AND h.status NOT IN ('cancelled', 'in_process')
+"""
+
+SERVE_MONTHLY_REVENUE_SQL = f"""
+WITH prep AS ({PREP_SALES_ORDERS_SQL})
+SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS revenue_month,
+       CAST(sum(net_value) AS DECIMAL(25,2)) AS total_net_value,
+       count(DISTINCT order_id) AS order_count, count(*) AS item_count
+FROM prep GROUP BY customer_id, CAST(date_trunc('month', order_date) AS DATE)
+"""
+
+BUILD_LAYERS_SQL = f"""
+WITH prep AS ({PREP_SALES_ORDERS_SQL})
+SELECT order_id AS sales_order_id, customer_id, order_date, status AS order_status, is_incomplete,
+       item_id AS line_item_number, material_id AS product_id, quantity, net_value
+FROM prep
+"""
+
+SAMPLE_ROWS_SQL = f"""
+WITH pop AS ({RECON_POPULATION_SQL})
+SELECT * FROM pop
+ORDER BY md5(concat_ws('|', '42', CAST(order_id AS VARCHAR), CAST(item_id AS VARCHAR))),
+         order_id NULLS FIRST, item_id NULLS FIRST, material_id NULLS FIRST,
+         quantity NULLS FIRST, net_value NULLS FIRST
+LIMIT 50
+"""
+
+KEYED_ROW_MATCH_SQL = f"""
+WITH pop AS ({RECON_POPULATION_SQL}), prep AS ({PREP_SALES_ORDERS_SQL})
+SELECT p.*, EXISTS (SELECT 1 FROM prep t WHERE t.order_id = p.order_id AND t.item_id = p.item_id
+                    AND t.material_id IS NOT DISTINCT FROM p.material_id
+                    AND t.quantity IS NOT DISTINCT FROM p.quantity
+                    AND t.net_value IS NOT DISTINCT FROM p.net_value) AS matched
+FROM pop p
+"""
+
+_PCT = "CASE WHEN {s} = 0 THEN CASE WHEN {t} = 0 THEN 0.0 ELSE 100.0 END " \
+       "ELSE abs(CAST({t} AS DOUBLE) - CAST({s} AS DOUBLE)) / abs(CAST({s} AS DOUBLE)) * 100.0 END"
+
+RECON_AGGREGATE_SUITE_SQL = f"""
+WITH pop AS ({RECON_POPULATION_SQL}), prep AS ({PREP_SALES_ORDERS_SQL}),
+m AS (
+  SELECT 1 AS o, 'vbak -> landing_vbak' AS tbl, 'row_count' AS metric, 'r' AS kind,
+         CAST((SELECT count(*) FROM erp_headers) AS DOUBLE) AS s, CAST((SELECT count(*) FROM wh_headers) AS DOUBLE) AS t
+  UNION ALL SELECT 2, 'vbap -> landing_vbap', 'row_count', 'r',
+         (SELECT count(*) FROM erp_items), (SELECT count(*) FROM wh_items)
+  UNION ALL SELECT 3, 'vbap -> landing_vbap', 'sum_net_value', 's',
+         coalesce((SELECT CAST(sum(net_value) AS DOUBLE) FROM erp_items), 0.0),
+         coalesce((SELECT CAST(sum(net_value) AS DOUBLE) FROM wh_items), 0.0)
+  UNION ALL SELECT 4, 'vbap (excl. cancelled) -> prep_sales_orders', 'row_count', 'r',
+         (SELECT count(*) FROM pop), (SELECT count(*) FROM prep)
+  UNION ALL SELECT 5, 'vbap (excl. cancelled) -> prep_sales_orders', 'sum_net_value', 's',
+         coalesce((SELECT CAST(sum(net_value) AS DOUBLE) FROM pop), 0.0),
+         coalesce((SELECT CAST(sum(net_value) AS DOUBLE) FROM prep), 0.0)
+  UNION ALL SELECT 6, 'vbap (excl. cancelled) -> serve_sales_orders', 'row_count', 'r',
+         (SELECT count(*) FROM pop), (SELECT count(*) FROM prep)
+  UNION ALL SELECT 7, 'vbap (excl. cancelled) -> serve_sales_orders', 'sum_net_value', 's',
+         coalesce((SELECT CAST(sum(net_value) AS DOUBLE) FROM pop), 0.0),
+         coalesce((SELECT CAST(sum(net_value) AS DOUBLE) FROM prep), 0.0)
+), d AS (
+  SELECT m.*, {_PCT.format(s='s', t='t')} AS diff_pct,
+         CASE WHEN kind = 'r' THEN p.row_count_diff_pct ELSE p.sum_diff_pct END AS threshold
+  FROM m, env_policy p WHERE p.environment = 'dev'
+)
+SELECT 'aggregate' AS check_type, tbl AS "table", metric, s AS source_value, t AS target_value,
+       diff_pct, threshold, CASE WHEN diff_pct > threshold OR isnan(diff_pct) THEN 'flag' ELSE 'pass' END AS status,
+       'dev' AS environment
+FROM d ORDER BY o
+"""
+
+RECON_SAMPLE_SUITE_SQL = f"""
+WITH smp AS ({SAMPLE_ROWS_SQL}), prep AS ({PREP_SALES_ORDERS_SQL}),
+numbered AS (SELECT row_number() OVER () AS sid, * FROM smp),
+hit AS (
+  SELECT count(*) AS matched FROM numbered n
+  WHERE EXISTS (SELECT 1 FROM prep t WHERE t.order_id = n.order_id AND t.item_id = n.item_id
+                AND t.material_id IS NOT DISTINCT FROM n.material_id
+                AND t.quantity IS NOT DISTINCT FROM n.quantity
+                AND t.net_value IS NOT DISTINCT FROM n.net_value)
+),
+c AS (SELECT CAST((SELECT count(*) FROM smp) AS DOUBLE) AS s, CAST((SELECT matched FROM hit) AS DOUBLE) AS t),
+d AS (SELECT s, t, {_PCT.format(s='s', t='t')} AS diff_pct,
+             (SELECT sample_mismatch_pct FROM env_policy WHERE environment = 'dev') AS threshold FROM c)
+SELECT 'sample' AS check_type, x.tbl AS "table", 'sample_mismatch_pct' AS metric, s AS source_value,
+       t AS target_value, diff_pct, threshold,
+       CASE WHEN diff_pct > threshold THEN 'flag' ELSE 'pass' END AS status, 'dev' AS environment
+FROM d, (VALUES ('vbap (excl. cancelled) -> prep_sales_orders'),
+                ('vbap (excl. cancelled) -> serve_sales_orders')) x(tbl)
+"""
+
+KEYED_DIFF_SQL = """
+WITH s AS (SELECT order_id, item_id, material_id, quantity, net_value, count(*) AS n FROM erp_items
+           WHERE order_id IS NOT NULL AND item_id IS NOT NULL GROUP BY ALL),
+     t AS (SELECT order_id, item_id, material_id, quantity, net_value, count(*) AS n FROM wh_items
+           WHERE order_id IS NOT NULL AND item_id IS NOT NULL GROUP BY ALL),
+     j AS (SELECT coalesce(s.order_id, t.order_id) AS order_id, coalesce(s.item_id, t.item_id) AS item_id,
+                  coalesce(s.n, 0) AS sn, coalesce(t.n, 0) AS tn
+           FROM s FULL JOIN t ON s.order_id = t.order_id AND s.item_id = t.item_id
+             AND s.material_id IS NOT DISTINCT FROM t.material_id
+             AND s.quantity IS NOT DISTINCT FROM t.quantity
+             AND s.net_value IS NOT DISTINCT FROM t.net_value)
+SELECT order_id, item_id, CAST(sum(sn) AS BIGINT) AS source_rows, CAST(sum(tn) AS BIGINT) AS target_rows,
+       CASE WHEN sum(tn) = 0 THEN 'missing' WHEN sum(sn) = 0 THEN 'extra'
+            WHEN bool_or(sn <> tn) THEN 'changed' ELSE 'equal' END AS state
+FROM j GROUP BY order_id, item_id
+"""
+
+COLUMN_MISMATCH_COUNTS_SQL = """
+WITH s AS (SELECT order_id, item_id, max(material_id) AS m, max(quantity) AS q, max(net_value) AS v
+           FROM erp_items WHERE order_id IS NOT NULL AND item_id IS NOT NULL
+           GROUP BY order_id, item_id HAVING count(*) = 1),
+     t AS (SELECT order_id, item_id, max(material_id) AS m, max(quantity) AS q, max(net_value) AS v
+           FROM wh_items WHERE order_id IS NOT NULL AND item_id IS NOT NULL
+           GROUP BY order_id, item_id HAVING count(*) = 1),
+     j AS (SELECT s.m AS sm, t.m AS tm, s.q AS sq, t.q AS tq, s.v AS sv, t.v AS tv
+           FROM s JOIN t USING (order_id, item_id)),
+     c AS (SELECT count(*) AS n,
+                  count(*) FILTER (WHERE sm IS DISTINCT FROM tm) AS mm,
+                  count(*) FILTER (WHERE sq IS DISTINCT FROM tq) AS mq,
+                  count(*) FILTER (WHERE sv IS DISTINCT FROM tv) AS mv FROM j)
+SELECT x.column_name, n AS compared_keys, x.mismatched AS mismatched_keys,
+       CASE WHEN n = 0 THEN NULL ELSE x.mismatched / n * 100.0 END AS mismatch_pct
+FROM c, LATERAL (VALUES ('material_id', c.mm), ('quantity', c.mq), ('net_value', c.mv)) x(column_name, mismatched)
+"""
+
+RECON_BY_MONTH_SQL = f"""
+WITH months AS (SELECT order_id, CAST(date_trunc('month', order_date) AS DATE) AS month FROM erp_headers),
+u AS (SELECT order_id, net_value, 0 AS side FROM erp_items UNION ALL SELECT order_id, net_value, 1 FROM wh_items),
+g AS (SELECT m.month,
+             count(*) FILTER (WHERE side = 0) AS source_rows, count(*) FILTER (WHERE side = 1) AS target_rows,
+             CAST(coalesce(sum(net_value) FILTER (WHERE side = 0), 0) AS DECIMAL(25,2)) AS source_net_value,
+             CAST(coalesce(sum(net_value) FILTER (WHERE side = 1), 0) AS DECIMAL(25,2)) AS target_net_value
+      FROM u LEFT JOIN months m ON u.order_id = m.order_id GROUP BY m.month)
+SELECT month, source_rows, target_rows, source_net_value, target_net_value,
+       {_PCT.format(s='source_rows', t='target_rows')} AS rows_diff_pct,
+       {_PCT.format(s='source_net_value', t='target_net_value')} AS value_diff_pct
+FROM g
+"""
+
+RECON_BY_MATERIAL_SQL = f"""
+WITH u AS (SELECT material_id, net_value, 0 AS side FROM erp_items
+           UNION ALL SELECT material_id, net_value, 1 FROM wh_items),
+g AS (SELECT material_id,
+             count(*) FILTER (WHERE side = 0) AS source_rows, count(*) FILTER (WHERE side = 1) AS target_rows,
+             CAST(coalesce(sum(net_value) FILTER (WHERE side = 0), 0) AS DECIMAL(25,2)) AS source_net_value,
+             CAST(coalesce(sum(net_value) FILTER (WHERE side = 1), 0) AS DECIMAL(25,2)) AS target_net_value
+      FROM u GROUP BY material_id)
+SELECT material_id, source_rows, target_rows, source_net_value, target_net_value,
+       {_PCT.format(s='source_net_value', t='target_net_value')} AS value_diff_pct
+FROM g
+"""
+
+RECON_MONTHLY_REVENUE_SQL = """
+WITH sp AS (SELECT h.customer_id, h.order_date, h.order_id, i.net_value FROM erp_headers h
+            JOIN erp_items i ON h.order_id = i.order_id
+            WHERE h.status IS NOT NULL AND h.status NOT IN ('cancelled', 'in_process')),
+     tp AS (SELECT h.customer_id, h.order_date, h.order_id, i.net_value FROM wh_headers h
+            JOIN wh_items i ON h.order_id = i.order_id
+            WHERE h.status IS NOT NULL AND h.status NOT IN ('cancelled', 'in_process')),
+     s AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS m,
+                  CAST(sum(net_value) AS DECIMAL(25,2)) AS tot, count(DISTINCT order_id) AS o, count(*) AS i
+           FROM sp GROUP BY 1, 2),
+     t AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS m,
+                  CAST(sum(net_value) AS DECIMAL(25,2)) AS tot, count(DISTINCT order_id) AS o, count(*) AS i
+           FROM tp GROUP BY 1, 2)
+SELECT CASE WHEN s.m IS NOT NULL THEN s.customer_id ELSE t.customer_id END AS customer_id,
+       coalesce(s.m, t.m) AS revenue_month,
+       s.tot AS source_total, t.tot AS target_total,
+       coalesce(s.o, 0) AS source_orders, coalesce(t.o, 0) AS target_orders,
+       coalesce(s.i, 0) AS source_items, coalesce(t.i, 0) AS target_items,
+       coalesce(s.m IS NOT NULL AND t.m IS NOT NULL AND s.tot IS NOT DISTINCT FROM t.tot
+                AND s.o = t.o AND s.i = t.i, false) AS same
+FROM s FULL JOIN t ON s.customer_id IS NOT DISTINCT FROM t.customer_id AND s.m = t.m
+"""
+
+STATUS_DRIFT_SQL = """
+WITH t AS (SELECT DISTINCT order_id, status, customer_id, order_date FROM wh_headers)
+SELECT s.order_id, s.status AS source_status, t.status AS target_status,
+       s.customer_id AS source_customer_id, t.customer_id AS target_customer_id
+FROM erp_headers s JOIN t ON s.order_id = t.order_id
+WHERE s.status IS DISTINCT FROM t.status OR s.customer_id IS DISTINCT FROM t.customer_id
+   OR s.order_date IS DISTINCT FROM t.order_date
+"""
+
+COLUMN_AGGREGATES_SQL = """
+WITH a AS (
+  SELECT 'source' AS side, count(*) AS rc, count(net_value) AS c, sum(net_value) AS s,
+         min(net_value) AS mn, max(net_value) AS mx FROM erp_items
+  UNION ALL
+  SELECT 'target', count(*), count(net_value), sum(net_value), min(net_value), max(net_value) FROM wh_items)
+SELECT side, f AS function, coalesce(v, 0.0) AS value
+FROM a, LATERAL (VALUES ('row_count', CAST(rc AS DOUBLE)), ('count', CAST(c AS DOUBLE)),
+                        ('sum', CAST(s AS DOUBLE)),
+                        ('avg', CAST(CAST(s AS DECIMAL(38,10)) / nullif(c, 0) AS DOUBLE)),
+                        ('min', CAST(mn AS DOUBLE)), ('max', CAST(mx AS DOUBLE))) x(f, v)
+"""
+
+FILTER_COMPARE_SQL = """
+SELECT order_id, item_id, material_id, quantity, net_value FROM erp_items
+WHERE quantity >= 10 AND net_value < 1000.00 AND material_id = 'MAT000417'
+"""
+
+LAYER_PARITY_SQL = """
+SELECT run_id, metric, prep_diff_pct, serve_diff_pct, prep_diff_pct = serve_diff_pct AS parity FROM (
+  SELECT run_id, metric,
+         max(diff_pct) FILTER (WHERE "table" = 'vbap (excl. cancelled) -> prep_sales_orders') AS prep_diff_pct,
+         max(diff_pct) FILTER (WHERE "table" = 'vbap (excl. cancelled) -> serve_sales_orders') AS serve_diff_pct,
+         count(*) FILTER (WHERE "table" = 'vbap (excl. cancelled) -> prep_sales_orders') AS np,
+         count(*) FILTER (WHERE "table" = 'vbap (excl. cancelled) -> serve_sales_orders') AS ns
+  FROM check_results GROUP BY run_id, metric) g
+WHERE np > 0 AND ns > 0
+"""

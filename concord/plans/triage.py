@@ -151,3 +151,24 @@ def _merge_into_history(spark: SparkSession, history: str, decisions: DataFrame,
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*store.PARTITION_COLUMNS).parquet(history))
+
+
+# Reference SQL (DuckDB) for the table-side triage steps, over the tables
+# registered as views under their names.
+
+FLAGGED_TABLES_SQL = """
+SELECT DISTINCT run_id, name AS table_name FROM (
+  SELECT run_id, regexp_extract(part, '^\\s*([A-Za-z0-9_]+)', 1) AS name
+  FROM (SELECT run_id, unnest(string_split("table", ' -> ')) AS part FROM check_results
+        WHERE diff_pct > threshold) p) n
+WHERE name <> ''
+"""
+
+DIFF_TOUCHED_TABLES_SQL = f"""
+WITH c AS (SELECT run_id, any_value(sql_diff) AS sql_diff FROM change_requests GROUP BY run_id),
+f AS ({FLAGGED_TABLES_SQL})
+SELECT c.run_id,
+       coalesce(list_sort(list(DISTINCT f.table_name) FILTER (WHERE f.table_name IS NOT NULL)), []) AS touched
+FROM c LEFT JOIN f ON c.run_id = f.run_id AND contains(c.sql_diff, f.table_name)
+GROUP BY c.run_id
+"""
