@@ -30,9 +30,9 @@ def _since_filter(df: DataFrame, since: dt.datetime | str | None) -> DataFrame:
         return df
     cutoff = F.lit(since).cast("timestamp_ntz")
     out = df.where(F.col("run_timestamp") >= cutoff)
-    if "run_date" in df.columns:
-        # Stored history is partitioned by run date: prune whole folders too.
-        out = out.where(F.col("run_date") >= F.to_date(cutoff))
+    if "run_month" in df.columns:
+        # Stored history is partitioned by run month: prune whole folders too.
+        out = out.where(F.col("run_month") >= F.trunc(F.to_date(cutoff), "month"))
     return out
 
 

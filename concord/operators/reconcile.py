@@ -84,56 +84,51 @@ def _with_threshold(checks: DataFrame, policy: DataFrame, environment: str) -> D
             .withColumn("environment", F.lit(environment)))
 
 
-def _side_metrics(df: DataFrame, side: int, sum_columns: Sequence[str]) -> DataFrame:
-    exprs = [as_metric(F.count(F.lit(1))).alias("row_count")]
-    exprs += [as_metric(F.sum(c)).alias(f"sum_{c}") for c in sum_columns]
-    wide = df.agg(*exprs)
-    values = [c for c in wide.columns]
-    return (wide.unpivot([], values, "metric", "value")
-            .withColumn("side", F.lit(side)))
-
-
 def aggregate_checks(spark: SparkSession, pairs: Sequence[PairSpec], policy: DataFrame,
                      environment: str) -> DataFrame:
     """Row-count and sum checks for every pair, in pair order.
 
-    Each distinct DataFrame is aggregated once (count and all needed sums in
-    one pass with partial aggregation), then the tiny per-side metrics are
-    paired up, divergences computed and tolerances applied.
+    Each distinct DataFrame is aggregated once, count and every needed sum in
+    one pass with partial aggregation before a single-row shuffle. The
+    one-row results are cross-joined into one wide row, from which the check
+    rows are generated, so no side is computed twice.
     """
     sides: list[DataFrame] = []
-    needed: dict[int, list[str]] = {}
-    for pair in pairs:
-        for df in (pair.source, pair.target):
-            if not any(df is s for s in sides):
-                sides.append(df)
-                needed[len(sides) - 1] = []
-            idx = next(i for i, s in enumerate(sides) if s is df)
-            if pair.sum_column and pair.sum_column not in needed[idx]:
-                needed[idx].append(pair.sum_column)
-    metrics = None
-    for idx, df in enumerate(sides):
-        m = _side_metrics(df, idx, needed[idx])
-        metrics = m if metrics is None else metrics.unionByName(m)
+    sums: list[list[str]] = []
 
-    plan_rows = []
-    ordinal = 0
+    def side_of(df: DataFrame) -> int:
+        for i, s in enumerate(sides):
+            if s is df:
+                return i
+        sides.append(df)
+        sums.append([])
+        return len(sides) - 1
+
+    checks = []
     for pair in pairs:
-        src = next(i for i, s in enumerate(sides) if s is pair.source)
-        tgt = next(i for i, s in enumerate(sides) if s is pair.target)
-        plan_rows.append((ordinal, pair.label, "row_count", "row_count", src, tgt))
-        ordinal += 1
+        src, tgt = side_of(pair.source), side_of(pair.target)
+        checks.append((pair.label, "row_count", "row_count", f"s{src}_rows", f"s{tgt}_rows"))
         if pair.sum_column:
-            plan_rows.append((ordinal, pair.label, f"sum_{pair.sum_column}", "sum", src, tgt))
-            ordinal += 1
-    plan = spark.createDataFrame(
-        plan_rows, "ordinal int, table string, metric string, __kind string, src int, tgt int")
-
-    s = metrics.select(F.col("side").alias("src"), F.col("metric"), F.col("value").alias("source_value"))
-    t = metrics.select(F.col("side").alias("tgt"), F.col("metric"), F.col("value").alias("target_value"))
-    checks = (plan.join(s, ["src", "metric"]).join(t, ["tgt", "metric"])
-              .withColumn("check_type", F.lit("aggregate")))
-    return _with_threshold(checks, policy, environment).select("ordinal", *CHECK_COLUMNS)
+            for idx in (src, tgt):
+                if pair.sum_column not in sums[idx]:
+                    sums[idx].append(pair.sum_column)
+            checks.append((pair.label, f"sum_{pair.sum_column}", "sum",
+                           f"s{src}_sum_{pair.sum_column}", f"s{tgt}_sum_{pair.sum_column}"))
+
+    wide = None
+    for idx, df in enumerate(sides):
+        exprs = [as_metric(F.count(F.lit(1))).alias(f"s{idx}_rows")]
+        exprs += [as_metric(F.sum(c)).alias(f"s{idx}_sum_{c}") for c in sums[idx]]
+        one = df.agg(*exprs)
+        wide = one if wide is None else wide.crossJoin(one)
+
+    rows = F.array(*[
+        F.struct(F.lit(i).alias("ordinal"), F.lit(label).alias("table"), F.lit(metric).alias("metric"),
+                 F.lit(kind).alias("__kind"), F.col(s).alias("source_value"), F.col(t).alias("target_value"))
+        for i, (label, metric, kind, s, t) in enumerate(checks)])
+    long = (wide.select(F.explode(rows).alias("c")).select("c.*")
+            .withColumn("check_type", F.lit("aggregate")))
+    return _with_threshold(long, policy, environment).select("ordinal", *CHECK_COLUMNS)
 
 
 def sample_checks(spark: SparkSession, pairs: Sequence[PairSpec], policy: DataFrame, environment: str,

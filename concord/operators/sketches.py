@@ -12,9 +12,9 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps the
+# Relative standard deviation of the distinct-count sketch; 1.5% keeps the
 # estimate well inside a 5% error bound.
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.015
 # Accuracy of the quantile summary: the rank error is at most rows / accuracy.
 QUANTILE_ACCURACY = 10_000
 

@@ -1,8 +1,9 @@
 """The append-only results history and its archive.
 
 History rows carry the run fields on every row and four nullable verdict
-fields. The store is Parquet partitioned by environment and run date, so
-report queries that filter on either prune whole folders.
+fields. The store is Parquet partitioned by environment and run month, so
+report queries that filter on either prune whole folders, while each folder
+stays large enough to avoid a flood of small files.
 """
 
 from __future__ import annotations
@@ -11,10 +12,30 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from concord import schemas
 
-PARTITION_COLUMNS = ["environment", "run_date"]
+PARTITION_COLUMNS = ["environment", "run_month"]
+
+
+# The stored layout: the 16 history columns plus the partition columns.
+STORED_SCHEMA = T.StructType(
+    [f for f in schemas.RESULTS.fields if f.name != "environment"]
+    + [T.StructField("environment", T.StringType()), T.StructField("run_month", T.DateType())])
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The stored history with its partition columns, read with the declared layout.
+
+    Works on a history that holds no rows yet (an emptied or fresh store).
+    """
+    return spark.read.schema(STORED_SCHEMA).parquet(path)
+
+
+def run_month(ts=None):
+    """Partition value of a run: the first day of its run month."""
+    return F.trunc(F.to_date(ts if ts is not None else F.col("run_timestamp")), "month")
 
 
 def history_rows(checks: DataFrame, run_id: str, trigger_type: str,
@@ -44,7 +65,7 @@ def read_history(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored history in its 16 columns, or None when nothing was written yet."""
     if not path_exists(spark, path):
         return None
-    df = spark.read.parquet(path)
+    df = read_stored(spark, path)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RESULTS.fields])
 
 
@@ -58,14 +79,14 @@ def append_results(spark: SparkSession, rows: DataFrame, path: str) -> None:
     new = rows
     if existing is not None:
         new = rows.join(existing.select("run_id").distinct(), "run_id", "left_anti")
-    (new.withColumn("run_date", F.to_date("run_timestamp"))
-     .select(*schemas.RESULT_COLUMNS, "run_date")
+    (new.withColumn("run_month", run_month())
+     .select(*schemas.RESULT_COLUMNS, "run_month")
      .write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
 def write_history(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a whole history table in the partitioned layout."""
-    (df.select(*schemas.RESULT_COLUMNS).withColumn("run_date", F.to_date("run_timestamp"))
+    (df.select(*schemas.RESULT_COLUMNS).withColumn("run_month", run_month())
      .write.mode(mode).partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 

@@ -142,13 +142,13 @@ def _merge_into_history(spark: SparkSession, history: str, decisions: DataFrame,
     be read and overwritten by one job), then swapped in with dynamic
     partition overwrite, which leaves every other partition untouched.
     """
-    stored = spark.read.parquet(history)
+    stored = store.read_stored(spark, history)
     touched_parts = (stored.join(decisions.select("run_id"), "run_id", "left_semi")
                      .select(*store.PARTITION_COLUMNS).distinct())
     rows = stored.join(touched_parts, store.PARTITION_COLUMNS, "left_semi")
-    merged = T.merge_verdicts(rows, decisions).withColumn("run_date", F.to_date("run_timestamp"))
+    merged = T.merge_verdicts(rows, decisions).withColumn("run_month", store.run_month())
     merged.write.mode("overwrite").partitionBy(*store.PARTITION_COLUMNS).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
+    (store.read_stored(spark, staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*store.PARTITION_COLUMNS).parquet(history))
 
