@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord import schemas
@@ -44,13 +44,18 @@ def landing_items(raw_items: DataFrame) -> DataFrame:
     return raw_items.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ERP_ITEMS.fields])
 
 
-def kept_headers(headers: DataFrame, excluded: Sequence[str] = SHIPPED_EXCLUSIONS) -> DataFrame:
-    """Headers whose status is set and not exactly one of ``excluded``.
+def kept_condition(excluded: Sequence[str] = SHIPPED_EXCLUSIONS) -> Column:
+    """A header is kept when its status is set and not exactly one of ``excluded``.
 
     The comparison is exact, so 'Cancelled' or ' cancelled' are kept; a NULL
     status is dropped.
     """
-    return headers.where(F.col("status").isNotNull() & ~F.col("status").isin(list(excluded)))
+    return F.col("status").isNotNull() & ~F.col("status").isin(list(excluded))
+
+
+def kept_headers(headers: DataFrame, excluded: Sequence[str] = SHIPPED_EXCLUSIONS) -> DataFrame:
+    """Headers that prep keeps (see ``kept_condition``)."""
+    return headers.where(kept_condition(excluded))
 
 
 def prep_sales_orders(headers: DataFrame, items: DataFrame,
@@ -86,6 +91,26 @@ def monthly_revenue(prep: DataFrame, customer: str = "customer_id", order: str =
                  F.count(F.lit(1)).alias("item_count")))
 
 
+def monthly_revenue_from_parts(headers: DataFrame, items: DataFrame,
+                               excluded: Sequence[str] = SHIPPED_EXCLUSIONS) -> DataFrame:
+    """``monthly_revenue(prep_sales_orders(headers, items))`` without joining every line.
+
+    Lines are first reduced to one row per order (exact value sum and line
+    count, combined map-side), then joined to the kept headers. A header
+    present twice still doubles its order's value and lines, and an order
+    whose values are all NULL still contributes a NULL sum, so the result
+    equals the roll-up of prep while the join moves one row per order.
+    """
+    per_order = items.groupBy("order_id").agg(
+        F.sum("net_value").alias("order_value"), F.count(F.lit(1)).alias("order_lines"))
+    h = kept_headers(headers, excluded).select("order_id", "customer_id", "order_date")
+    joined = h.join(per_order, "order_id", "inner")
+    return (joined.groupBy("customer_id", F.trunc("order_date", "month").alias("revenue_month"))
+            .agg(F.sum("order_value").cast("decimal(25,2)").alias("total_net_value"),
+                 F.count_distinct("order_id").alias("order_count"),
+                 F.sum("order_lines").cast("long").alias("item_count")))
+
+
 @dataclass(frozen=True)
 class Layers:
     """The built layers; serve tables are read back from storage."""

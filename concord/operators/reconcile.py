@@ -44,6 +44,22 @@ class PairSpec:
     keys: Sequence[str] = ()
     compare: Sequence[str] = ()
     mapping: Mapping[str, str] = field(default_factory=dict)
+    # When set, the side holds pre-aggregated totals and this column says how
+    # many rows each of its rows stands for (see ``order_totals``).
+    source_weight: str | None = None
+    target_weight: str | None = None
+
+
+WEIGHT = "__rows"
+
+
+def order_totals(items: DataFrame, value: str = "net_value", key: str = "order_id") -> DataFrame:
+    """Per-order line count (``__rows``) and exact value sum, combined map-side.
+
+    Row counts and sums of any join of the lines to their headers can be
+    computed from these totals, so such joins move one row per order.
+    """
+    return items.groupBy(key).agg(F.count(F.lit(1)).alias(WEIGHT), F.sum(value).alias(value))
 
 
 def recon_population(items: DataFrame, headers: DataFrame, excluded_status: str = "cancelled") -> DataFrame:
@@ -84,6 +100,23 @@ def _with_threshold(checks: DataFrame, policy: DataFrame, environment: str) -> D
             .withColumn("environment", F.lit(environment)))
 
 
+def checks_from_totals(wide: DataFrame, checks: Sequence[tuple[str, str, str, str, str]],
+                       policy: DataFrame, environment: str) -> DataFrame:
+    """Check rows from one wide row of totals.
+
+    ``checks`` lists ``(table label, metric, kind, source column, target
+    column)``; ``kind`` picks the tolerance ('row_count' or 'sum'). Rows keep
+    the order of ``checks`` in an ``ordinal`` column.
+    """
+    rows = F.array(*[
+        F.struct(F.lit(i).alias("ordinal"), F.lit(label).alias("table"), F.lit(metric).alias("metric"),
+                 F.lit(kind).alias("__kind"), F.col(s).alias("source_value"), F.col(t).alias("target_value"))
+        for i, (label, metric, kind, s, t) in enumerate(checks)])
+    long = (wide.select(F.explode(rows).alias("c")).select("c.*")
+            .withColumn("check_type", F.lit("aggregate")))
+    return _with_threshold(long, policy, environment).select("ordinal", *CHECK_COLUMNS)
+
+
 def aggregate_checks(spark: SparkSession, pairs: Sequence[PairSpec], policy: DataFrame,
                      environment: str) -> DataFrame:
     """Row-count and sum checks for every pair, in pair order.
@@ -95,18 +128,20 @@ def aggregate_checks(spark: SparkSession, pairs: Sequence[PairSpec], policy: Dat
     """
     sides: list[DataFrame] = []
     sums: list[list[str]] = []
+    weights: list[str | None] = []
 
-    def side_of(df: DataFrame) -> int:
+    def side_of(df: DataFrame, weight: str | None) -> int:
         for i, s in enumerate(sides):
             if s is df:
                 return i
         sides.append(df)
         sums.append([])
+        weights.append(weight)
         return len(sides) - 1
 
     checks = []
     for pair in pairs:
-        src, tgt = side_of(pair.source), side_of(pair.target)
+        src, tgt = side_of(pair.source, pair.source_weight), side_of(pair.target, pair.target_weight)
         checks.append((pair.label, "row_count", "row_count", f"s{src}_rows", f"s{tgt}_rows"))
         if pair.sum_column:
             for idx in (src, tgt):
@@ -117,18 +152,39 @@ def aggregate_checks(spark: SparkSession, pairs: Sequence[PairSpec], policy: Dat
 
     wide = None
     for idx, df in enumerate(sides):
-        exprs = [as_metric(F.count(F.lit(1))).alias(f"s{idx}_rows")]
+        rows = F.sum(weights[idx]) if weights[idx] else F.count(F.lit(1))
+        exprs = [as_metric(rows).alias(f"s{idx}_rows")]
         exprs += [as_metric(F.sum(c)).alias(f"s{idx}_sum_{c}") for c in sums[idx]]
         one = df.agg(*exprs)
         wide = one if wide is None else wide.crossJoin(one)
+    return checks_from_totals(wide, checks, policy, environment)
 
-    rows = F.array(*[
-        F.struct(F.lit(i).alias("ordinal"), F.lit(label).alias("table"), F.lit(metric).alias("metric"),
-                 F.lit(kind).alias("__kind"), F.col(s).alias("source_value"), F.col(t).alias("target_value"))
-        for i, (label, metric, kind, s, t) in enumerate(checks)])
-    long = (wide.select(F.explode(rows).alias("c")).select("c.*")
-            .withColumn("check_type", F.lit("aggregate")))
-    return _with_threshold(long, policy, environment).select("ordinal", *CHECK_COLUMNS)
+
+def header_item_totals(headers: DataFrame, items: DataFrame, keep: Column, multiply: bool,
+                       prefix: str, value: str = "net_value", key: str = "order_id") -> DataFrame:
+    """One row of totals of a header table, its item table and their join.
+
+    Columns: ``{prefix}header_rows``, ``{prefix}item_rows``,
+    ``{prefix}item_value`` and, for the lines joined to headers satisfying
+    ``keep``, ``{prefix}joined_rows`` and ``{prefix}joined_value``. With
+    ``multiply`` a line counts once per kept header (an inner join: a header
+    present twice doubles its lines); otherwise once if any kept header exists
+    (a semi join). Each table is scanned once and reduced map-side to one row
+    per order; a full outer join of the per-order rows (which infers no
+    filters, so nothing is read twice) feeds one global aggregation.
+    """
+    lines = items.groupBy(key).agg(F.count(F.lit(1)).alias("__lines"), F.sum(value).alias("__value"))
+    heads = headers.groupBy(key).agg(F.count(F.lit(1)).alias("__headers"),
+                                     F.count_if(keep).alias("__kept"))
+    j = lines.join(heads, key, "full")
+    kept = F.coalesce(F.col("__kept"), F.lit(0))
+    factor = kept if multiply else F.when(kept > 0, F.lit(1)).otherwise(F.lit(0))
+    return j.agg(
+        as_metric(F.sum("__headers")).alias(f"{prefix}header_rows"),
+        as_metric(F.sum("__lines")).alias(f"{prefix}item_rows"),
+        as_metric(F.sum("__value")).alias(f"{prefix}item_value"),
+        as_metric(F.sum(F.col("__lines") * factor)).alias(f"{prefix}joined_rows"),
+        as_metric(F.sum(F.col("__value") * factor)).alias(f"{prefix}joined_value"))
 
 
 def sample_checks(spark: SparkSession, pairs: Sequence[PairSpec], policy: DataFrame, environment: str,
@@ -251,20 +307,26 @@ def recon_by_month(source_items: DataFrame, target_items: DataFrame, headers: Da
     """Line counts and value sums per order month on both sides.
 
     Each line takes the month of its order's source header (NULL without
-    one). Both sides are unioned before the single join to the headers.
+    one). Lines of both sides are first reduced to one row per order (counts
+    and exact sums, combined map-side), so the join to the headers moves one
+    row per order instead of every line, and a hot order cannot skew it.
     """
     months = headers.select("order_id", F.trunc("order_date", "month").alias("month"))
     tagged = (source_items.select("order_id", "net_value").withColumn("__side", F.lit(0))
               .unionByName(target_items.select("order_id", "net_value").withColumn("__side", F.lit(1))))
-    dated = tagged.join(months, "order_id", "left")
     is_s = F.col("__side") == 0
     is_t = F.col("__side") == 1
+    per_order = tagged.groupBy("order_id").agg(
+        F.count_if(is_s).alias("s_rows"), F.count_if(is_t).alias("t_rows"),
+        F.sum(F.when(is_s, F.col("net_value"))).alias("s_value"),
+        F.sum(F.when(is_t, F.col("net_value"))).alias("t_value"))
+    dated = per_order.join(months, "order_id", "left")
     zero = F.lit(0).cast("decimal(25,2)")
     agg = dated.groupBy("month").agg(
-        F.count_if(is_s).alias("source_rows"),
-        F.count_if(is_t).alias("target_rows"),
-        F.coalesce(F.sum(F.when(is_s, F.col("net_value"))).cast("decimal(25,2)"), zero).alias("source_net_value"),
-        F.coalesce(F.sum(F.when(is_t, F.col("net_value"))).cast("decimal(25,2)"), zero).alias("target_net_value"))
+        F.sum("s_rows").cast("long").alias("source_rows"),
+        F.sum("t_rows").cast("long").alias("target_rows"),
+        F.coalesce(F.sum("s_value").cast("decimal(25,2)"), zero).alias("source_net_value"),
+        F.coalesce(F.sum("t_value").cast("decimal(25,2)"), zero).alias("target_net_value"))
     return agg.select(
         "month", "source_rows", "target_rows", "source_net_value", "target_net_value",
         pct_diff(F.col("source_rows"), F.col("target_rows")).alias("rows_diff_pct"),

@@ -133,17 +133,20 @@ def sample_match_counts(sample: DataFrame, target: DataFrame, keys: Sequence[str
     """One row ``(sampled, matched)`` for a sample looked up in ``target``.
 
     Every sampled row counts once, also when identical rows were sampled. The
-    target is scanned once and joined to the sample; when the sample size is
-    bounded by ``n`` and small, the sample is broadcast so the target is never
-    shuffled.
+    target is scanned once. When the sample is bounded by a small ``n`` it is
+    numbered and broadcast, so the target is never shuffled; an unbounded or
+    large sample goes through the shuffled keyed match instead.
     """
+    if n is None or n > BROADCAST_SAMPLE_LIMIT:
+        matched = match_rows(sample, target, keys, compare, mapping)
+        return matched.agg(F.count(F.lit(1)).alias("sampled"),
+                           F.count_if(F.col("matched")).alias("matched"))
     prefix = "__t_"
     cols = list(keys) + list(compare)
+    # At most n rows: numbering them in one window is cheap.
     tagged = sample.withColumn(
         "__sid", F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in sample.columns])))
-    side = tagged.alias("__s")
-    if n is not None and n <= BROADCAST_SAMPLE_LIMIT:
-        side = F.broadcast(side)
+    side = F.broadcast(tagged.alias("__s"))
     probe = _target_view(target, cols, mapping, prefix)
     hits = probe.join(side, _sample_condition(keys, compare, prefix), "inner").select("__sid").distinct()
     return (tagged.agg(F.count(F.lit(1)).alias("sampled"))

@@ -69,16 +69,24 @@ def read_history(spark: SparkSession, path: str) -> DataFrame | None:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RESULTS.fields])
 
 
-def append_results(spark: SparkSession, rows: DataFrame, path: str) -> None:
+def append_results(spark: SparkSession, rows: DataFrame, path: str,
+                   run_ids: list[str] | None = None) -> None:
     """Append history rows, skipping runs whose ``run_id`` is already stored.
 
     Retrying a run therefore adds nothing, and a run without rows writes no
-    data. One writer per run is assumed.
+    data. When the caller knows the run ids, the lookup of stored runs is a
+    pushed-down filter on the history scan; otherwise it is a semi join with
+    the new rows' ids. Only the matching ids take part in the anti join. One
+    writer per run is assumed.
     """
     existing = read_history(spark, path)
     new = rows
     if existing is not None:
-        new = rows.join(existing.select("run_id").distinct(), "run_id", "left_anti")
+        if run_ids is not None:
+            stored = existing.where(F.col("run_id").isin(list(run_ids)))
+        else:
+            stored = existing.join(rows.select("run_id").distinct(), "run_id", "left_semi")
+        new = rows.join(stored.select("run_id").distinct(), "run_id", "left_anti")
     (new.withColumn("run_month", run_month())
      .select(*schemas.RESULT_COLUMNS, "run_month")
      .write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path))

@@ -25,6 +25,7 @@ from concord.functions.filters import apply_filters
 from concord.operators import layers as L
 from concord.operators import reconcile as R
 from concord.operators import relational
+from concord.operators.relational import as_metric
 from concord.operators import store
 from concord.session import run_folder
 from concord.sources.tables import read_table
@@ -43,7 +44,7 @@ def _warehouse(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 def sales_pairs(erp_headers: DataFrame, erp_items: DataFrame, landing_vbak: DataFrame,
                 landing_vbap: DataFrame, prep: DataFrame, serve: DataFrame) -> list[R.PairSpec]:
-    """The four sales pairs; the population DataFrame is shared by two of them."""
+    """The four sales pairs at row level; the population DataFrame is shared by two of them."""
     population = R.recon_population(erp_items, erp_headers)
     label = R.POPULATION_LABEL
     serve_map = {k: v for k, v in L.SERVE_RENAMES.items() if k != "status"}
@@ -57,6 +58,39 @@ def sales_pairs(erp_headers: DataFrame, erp_items: DataFrame, landing_vbak: Data
     ]
 
 
+def sales_aggregate_checks(spark: SparkSession, erp_headers: DataFrame, erp_items: DataFrame,
+                           landing_vbak: DataFrame, landing_vbap: DataFrame, policy: DataFrame,
+                           environment: str, serve: DataFrame | None = None) -> DataFrame:
+    """The seven count and sum checks of the sales pairs from one pass over each table.
+
+    The source side yields header and item totals and the population (lines
+    with at least one header not exactly 'cancelled'); the warehouse side
+    yields landing totals and prep (lines times their kept headers). Serve is
+    prep renamed, so it shares prep's totals unless a stored ``serve`` table
+    is given, which is then aggregated on its own.
+    """
+    label = R.POPULATION_LABEL
+    src = R.header_item_totals(erp_headers, erp_items, F.col("status") != F.lit("cancelled"),
+                               multiply=False, prefix="src_")
+    tgt = R.header_item_totals(landing_vbak, landing_vbap, L.kept_condition(), multiply=True, prefix="tgt_")
+    wide = src.crossJoin(tgt)
+    serve_rows, serve_value = "tgt_joined_rows", "tgt_joined_value"
+    if serve is not None:
+        wide = wide.crossJoin(serve.agg(as_metric(F.count(F.lit(1))).alias("serve_rows"),
+                                        as_metric(F.sum("net_value")).alias("serve_value")))
+        serve_rows, serve_value = "serve_rows", "serve_value"
+    checks = [
+        ("vbak -> landing_vbak", "row_count", "row_count", "src_header_rows", "tgt_header_rows"),
+        ("vbap -> landing_vbap", "row_count", "row_count", "src_item_rows", "tgt_item_rows"),
+        ("vbap -> landing_vbap", "sum_net_value", "sum", "src_item_value", "tgt_item_value"),
+        (f"{label} -> prep_sales_orders", "row_count", "row_count", "src_joined_rows", "tgt_joined_rows"),
+        (f"{label} -> prep_sales_orders", "sum_net_value", "sum", "src_joined_value", "tgt_joined_value"),
+        (f"{label} -> serve_sales_orders", "row_count", "row_count", "src_joined_rows", serve_rows),
+        (f"{label} -> serve_sales_orders", "sum_net_value", "sum", "src_joined_value", serve_value),
+    ]
+    return R.checks_from_totals(wide, checks, policy, environment)
+
+
 def _lazy_pairs(spark: SparkSession, folder: str) -> list[R.PairSpec]:
     eh, ei = _source(spark, folder)
     wh, wi = _warehouse(spark, folder)
@@ -80,7 +114,8 @@ def prep_sales_orders(spark: SparkSession, folder: str,
 
 def serve_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue, distinct orders and lines per customer from the prep model."""
-    return L.monthly_revenue(prep_sales_orders(spark, folder))
+    headers, items = _warehouse(spark, folder)
+    return L.monthly_revenue_from_parts(L.landing_headers(headers), L.landing_items(items))
 
 
 def build_layers(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -111,7 +146,10 @@ def keyed_row_match(spark: SparkSession, folder: str) -> DataFrame:
 def recon_aggregate_suite(spark: SparkSession, folder: str, environment: str = "dev") -> DataFrame:
     """Seven count and sum checks over the four pairs under ``environment``'s tolerances."""
     policy = read_table(spark, folder, "env_policy")
-    checks = R.aggregate_checks(spark, _lazy_pairs(spark, folder), policy, environment)
+    eh, ei = _source(spark, folder)
+    wh, wi = _warehouse(spark, folder)
+    checks = sales_aggregate_checks(spark, eh, ei, L.landing_headers(wh), L.landing_items(wi),
+                                    policy, environment)
     return checks.orderBy("ordinal").drop("ordinal")
 
 
@@ -131,15 +169,18 @@ def reconciliation_run(spark: SparkSession, folder: str, environment: str = "dev
     stored there first, and serve checks read the stored tables.
     """
     policy = read_table(spark, folder, "env_policy")
+    eh, ei = _source(spark, folder)
+    wh, wi = _warehouse(spark, folder)
     if warehouse is None:
         pairs = _lazy_pairs(spark, folder)
+        agg = sales_aggregate_checks(spark, eh, ei, L.landing_headers(wh), L.landing_items(wi),
+                                     policy, environment)
     else:
-        eh, ei = _source(spark, folder)
-        wh, wi = _warehouse(spark, folder)
         built = L.build_layers(spark, wh, wi, warehouse)
         pairs = sales_pairs(eh, ei, built.landing_vbak, built.landing_vbap,
                             built.prep_sales_orders, built.serve_sales_orders)
-    agg = R.aggregate_checks(spark, pairs, policy, environment)
+        agg = sales_aggregate_checks(spark, eh, ei, built.landing_vbak, built.landing_vbap,
+                                     policy, environment, built.serve_sales_orders)
     smp = R.sample_checks(spark, [p for p in pairs if p.keys], policy, environment, n, seed)
     return (agg.withColumn("__block", F.lit(0))
             .unionByName(smp.withColumn("__block", F.lit(1)))
@@ -164,7 +205,7 @@ def data_load_check(spark: SparkSession, folder: str, environment: str = "dev",
     history = history or f"{base}/results_history"
     checks = reconciliation_run(spark, folder, environment, n, seed, warehouse or f"{base}/warehouse")
     rows = store.history_rows(checks, run_id, "data_load", run_timestamp)
-    store.append_results(spark, rows, history)
+    store.append_results(spark, rows, history, run_ids=[run_id])
     stored = store.read_history(spark, history)
     order = F.when(F.col("check_type") == "aggregate", 0).otherwise(1)
     return (stored.where(F.col("run_id") == run_id)
@@ -204,8 +245,8 @@ def recon_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue per customer built from the extract against the warehouse's."""
     eh, ei = _source(spark, folder)
     wh, wi = _warehouse(spark, folder)
-    src = L.monthly_revenue(L.prep_sales_orders(eh, ei))
-    tgt = L.monthly_revenue(L.prep_sales_orders(L.landing_headers(wh), L.landing_items(wi)))
+    src = L.monthly_revenue_from_parts(eh, ei)
+    tgt = L.monthly_revenue_from_parts(L.landing_headers(wh), L.landing_items(wi))
     return R.compare_monthly_revenue(src, tgt)
 
 

@@ -173,3 +173,20 @@ def test_prep_rules(spark):
            for r in L.monthly_revenue(prep).collect()}
     assert rev[(None, dt.date(2026, 2, 1))] == (Decimal("5.00"), 1, 2)
     assert L.prep_sales_orders(headers, items, L.HEALTHY_EXCLUSIONS).where("order_id = 6").count() == 1
+
+
+def test_unbounded_sample_compares_every_row(spark, sf01):
+    policy = spark.read.parquet(f"{sf01}/env_policy.parquet")
+    pairs = [p for p in P._lazy_pairs(spark, sf01) if p.keys][:1]
+    row = R.sample_checks(spark, pairs, policy, "dev", n=None).first()
+    match = P.keyed_row_match(spark, sf01)
+    assert row.source_value == match.count()
+    assert row.target_value == match.where("matched").count()
+
+
+def test_revenue_from_parts_equals_prep_rollup(spark, odd):
+    headers = L.landing_headers(spark.read.parquet(f"{odd}/wh_headers.parquet"))
+    items = L.landing_items(spark.read.parquet(f"{odd}/wh_items.parquet"))
+    a = L.monthly_revenue(L.prep_sales_orders(headers, items))
+    b = L.monthly_revenue_from_parts(headers, items)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
