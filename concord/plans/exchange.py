@@ -72,10 +72,12 @@ def archive_rollover(spark: SparkSession, folder: str, output: str | None = None
         store.write_history(read_declared(spark, table_path(folder, "check_results"), schemas.RESULTS), live)
     current = store.read_history(spark, live)
     archive = f"{base}/archive.csv"
-    X.write_csv(current.orderBy(*ARCHIVE_ORDER), archive, mode="errorifexists")
+    written = Observation("archived_rows")
+    ordered = current.orderBy(*ARCHIVE_ORDER).observe(written, F.count(F.lit(1)).alias("rows"))
+    X.write_csv(ordered, archive, mode="errorifexists")
+    archived = int(written.get["rows"])
     copy = X.read_csv(spark, archive, schemas.RESULTS)
     diff = store.multiset_difference(current, copy).first()
-    archived = copy.count()
     schemas_match = copy.schema == current.schema
     clean = diff["missing"] == 0 and diff["extra"] == 0 and schemas_match
     if clean:

@@ -518,3 +518,29 @@ SELECT run_id, metric, prep_diff_pct, serve_diff_pct, prep_diff_pct = serve_diff
   FROM check_results GROUP BY run_id, metric) g
 WHERE np > 0 AND ns > 0
 """
+
+
+def load_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order month, how late warehouse item lines were loaded after their order date."""
+    from concord.operators.monitoring import load_latency as latency
+    wh, wi = _warehouse(spark, folder)
+    return latency(wi, wh)
+
+
+LOAD_LATENCY_SQL = """
+WITH per_day AS (SELECT order_id, CAST(loaded_at AS DATE) AS load_day, count(*) AS lines
+                 FROM wh_items GROUP BY 1, 2),
+dates AS (SELECT order_id, min(order_date) AS order_date FROM wh_headers GROUP BY 1),
+dist AS (SELECT CAST(date_trunc('month', d.order_date) AS DATE) AS order_month,
+                datediff('day', d.order_date, p.load_day) AS delay_days, sum(p.lines) AS lines
+         FROM per_day p JOIN dates d USING (order_id) GROUP BY 1, 2),
+cum AS (SELECT *, sum(lines) OVER (PARTITION BY order_month ORDER BY delay_days) AS c,
+               sum(lines) OVER (PARTITION BY order_month) AS n FROM dist)
+SELECT order_month, CAST(max(n) AS BIGINT) AS rows,
+       CAST(sum(CASE WHEN delay_days > 1 THEN lines ELSE 0 END) AS BIGINT) AS late_rows,
+       sum(CASE WHEN delay_days > 1 THEN lines ELSE 0 END) / max(n) * 100.0 AS late_pct,
+       CAST(min(delay_days) FILTER (WHERE c >= ceil(n * 0.5)) AS INTEGER) AS p50_delay_days,
+       CAST(min(delay_days) FILTER (WHERE c >= ceil(n * 0.95)) AS INTEGER) AS p95_delay_days,
+       CAST(max(delay_days) AS INTEGER) AS max_delay_days
+FROM cum GROUP BY order_month
+"""

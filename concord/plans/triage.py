@@ -172,3 +172,24 @@ SELECT c.run_id,
 FROM c LEFT JOIN f ON c.run_id = f.run_id AND contains(c.sql_diff, f.table_name)
 GROUP BY c.run_id
 """
+
+
+def verdict_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per environment, how many flagged code-change runs got a verdict and how fast."""
+    from concord.operators.monitoring import verdict_latency as latency
+    return latency(read_table(spark, folder, "check_results"), read_table(spark, folder, "verdict_payloads"))
+
+
+VERDICT_LATENCY_SQL = """
+WITH runs AS (SELECT run_id, environment, run_timestamp, count(final_classification) AS stored
+              FROM check_results WHERE trigger_type = 'code_change'
+              GROUP BY run_id, environment, run_timestamp HAVING bool_or(diff_pct > threshold)),
+first AS (SELECT run_id, min(received_at) AS received_at FROM verdict_payloads GROUP BY run_id),
+j AS (SELECT r.*, f.received_at,
+             (epoch_us(f.received_at) - epoch_us(r.run_timestamp)) / 3600000000.0 AS hours
+      FROM runs r LEFT JOIN first f USING (run_id))
+SELECT environment, count(*) AS flagged_runs, count(received_at) AS runs_with_payload,
+       count(*) FILTER (WHERE received_at IS NULL AND stored = 0) AS runs_waiting,
+       avg(hours) AS avg_hours, min(hours) AS min_hours, max(hours) AS max_hours
+FROM j GROUP BY environment
+"""

@@ -1,7 +1,7 @@
 """Declared schemas of every table the engine reads or writes.
 
 Tables are always read with an explicit schema, never an inferred one, so a
-file that drifts from its contract fails loudly instead of flowing on.
+file whose columns drift fails loudly instead of flowing on.
 """
 
 from pyspark.sql import types as T

@@ -54,6 +54,8 @@ CASES = [
     ("extract_load", exchange.extract_load, exchange.EXTRACT_LOAD_SQL, False),
     ("csv_typed_read", exchange.csv_typed_read, exchange.CSV_TYPED_READ_SQL, False),
     ("archive_rollover", exchange.archive_rollover, exchange.ARCHIVE_ROLLOVER_SQL, False),
+    ("load_latency", reconciliation.load_latency, reconciliation.LOAD_LATENCY_SQL, False),
+    ("verdict_latency", triage.verdict_latency, triage.VERDICT_LATENCY_SQL, False),
 ]
 
 
