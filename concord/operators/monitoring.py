@@ -67,8 +67,8 @@ def verdict_latency(results: DataFrame, payloads: DataFrame) -> DataFrame:
             .where(F.col("__flagged")))
     first = payloads.groupBy("run_id").agg(F.min("received_at").alias("received_at"))
     j = runs.join(first, "run_id", "left")
-    hours = (F.unix_micros(F.col("received_at").cast("timestamp"))
-             - F.unix_micros(F.col("run_timestamp").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    # Zone-free difference of two local timestamps.
+    hours = F.expr("timestampdiff(MICROSECOND, run_timestamp, received_at)") / F.lit(3_600_000_000.0)
     return j.groupBy("environment").agg(
         F.count(F.lit(1)).alias("flagged_runs"),
         F.count("received_at").alias("runs_with_payload"),

@@ -44,7 +44,8 @@ def history_rows(checks: DataFrame, run_id: str, trigger_type: str,
     stamped = checks.withColumns({
         "run_id": F.lit(run_id),
         "trigger_type": F.lit(trigger_type),
-        "run_timestamp": F.lit(run_timestamp).cast("timestamp_ntz"),
+        # Through text, so the value never passes a session time zone.
+        "run_timestamp": F.lit(run_timestamp.isoformat(sep=" ", timespec="microseconds")).cast("timestamp_ntz"),
         "final_classification": F.lit(None).cast("string"),
         "confidence": F.lit(None).cast("double"),
         "pr_claims_no_impact": F.lit(None).cast("boolean"),
