@@ -147,7 +147,8 @@ def lineage_closure(edges: DataFrame, nodes: DataFrame, max_depth: int | None =
     time a pair appears is its shortest depth. Walks continue only through
     refs that name a model of the same project; sources and unknown refs end
     them. Cycles terminate because a pair is never revisited. Each round is
-    checkpointed so the plan does not grow with the depth.
+    checkpointed (the session needs a checkpoint folder, see
+    ``concord.session.shared_dir``) so the plan does not grow with the depth.
     """
     models = nodes.select("project_id", F.col("name").alias("mid")).distinct().withColumn("__model", F.lit(True))
     step = edges.select("project_id", F.col("model").alias("mid"), F.col("parent").alias("ancestor"),

@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord import schemas
-from concord.functions.filters import apply_filters
+from concord.functions.filters import apply_filters, validate_filters
 from concord.operators import layers as L
 from concord.operators import reconcile as R
-from concord.operators import relational
+from concord.operators import monitoring, relational
 from concord.operators.relational import as_metric
 from concord.operators import store
 from concord.session import run_folder
@@ -280,7 +280,6 @@ def filter_compare(spark: SparkSession, folder: str,
                    filters: Mapping[str, Any] | None = None) -> DataFrame:
     """ERP item rows satisfying an AND of column-against-literal comparisons."""
     chosen = ITEM_FILTERS if filters is None else filters
-    from concord.functions.filters import validate_filters
     validate_filters(chosen)
     _, items = _source(spark, folder)
     return apply_filters(items, chosen)
@@ -522,9 +521,8 @@ WHERE np > 0 AND ns > 0
 
 def load_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Per order month, how late warehouse item lines were loaded after their order date."""
-    from concord.operators.monitoring import load_latency as latency
     wh, wi = _warehouse(spark, folder)
-    return latency(wi, wh)
+    return monitoring.load_latency(wi, wh)
 
 
 LOAD_LATENCY_SQL = """

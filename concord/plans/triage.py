@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concord.operators import store
+from concord.operators import monitoring, store
 from concord.operators import triage as T
 from concord.session import run_folder
 from concord.sources.tables import read_table
@@ -176,8 +176,7 @@ GROUP BY c.run_id
 
 def verdict_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Per environment, how many flagged code-change runs got a verdict and how fast."""
-    from concord.operators.monitoring import verdict_latency as latency
-    return latency(read_table(spark, folder, "check_results"), read_table(spark, folder, "verdict_payloads"))
+    return monitoring.verdict_latency(read_table(spark, folder, "check_results"), read_table(spark, folder, "verdict_payloads"))
 
 
 VERDICT_LATENCY_SQL = """
