@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.functions.compare import pct_diff, threshold_status
-from concord.operators.relational import as_metric, match_rows, sample_match_counts, sample_rows
+from concord.operators.relational import (BROADCAST_SAMPLE_LIMIT, as_metric, match_rows, sample_match_counts,
+                                         sample_rows)
+from concord.session import shared_dir
 
 # Label of the reconciliation source population in check results.
 POPULATION_LABEL = "vbap (excl. cancelled)"
@@ -203,6 +205,11 @@ def sample_checks(spark: SparkSession, pairs: Sequence[PairSpec], policy: DataFr
         if cached is None:
             ties = list(pair.keys) + [c for c in pair.source.columns if c not in pair.keys]
             cached = sample_rows(pair.source.select(*ties), pair.keys, n, seed, ties)
+            if n is not None and n <= BROADCAST_SAMPLE_LIMIT:
+                # At most n rows, used by every lookup: materialise once in the
+                # shared checkpoint folder instead of re-sorting the source.
+                shared_dir(spark)
+                cached = cached.checkpoint()
             samples.append((pair.source, cached))
         counts = sample_match_counts(cached, pair.target, pair.keys, pair.compare, pair.mapping, n)
         row = counts.select(

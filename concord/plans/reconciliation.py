@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord import schemas
-from concord.functions.filters import apply_filters, validate_filters
+from concord.functions.filters import Lookup, apply_filters, validate_filters
 from concord.operators import layers as L
 from concord.operators import reconcile as R
 from concord.operators import monitoring, relational
@@ -542,3 +542,99 @@ SELECT order_month, CAST(max(n) AS BIGINT) AS rows,
        CAST(max(delay_days) AS INTEGER) AS max_delay_days
 FROM cum GROUP BY order_month
 """
+
+
+def recon_run(spark: SparkSession, folder: str, environment: str = "dev",
+              n: int | None = 50, seed: str = "42") -> DataFrame:
+    """The nine checks of one reconciliation run (seven aggregate, two sample), not yet stamped or stored."""
+    return reconciliation_run(spark, folder, environment, n, seed)
+
+
+def landing_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """landing_vbak: the warehouse's header copy with typed columns and no load metadata."""
+    headers, _ = _warehouse(spark, folder)
+    return L.landing_headers(headers)
+
+
+def landing_items(spark: SparkSession, folder: str) -> DataFrame:
+    """landing_vbap: the warehouse's item copy with typed columns and no load metadata."""
+    _, items = _warehouse(spark, folder)
+    return L.landing_items(items)
+
+
+def serve_sales_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The consumer-facing order-line model: prep with serve names."""
+    return L.serve_sales_orders(prep_sales_orders(spark, folder))
+
+
+def environment_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Tolerance per environment and check metric, from the environment policy."""
+    policy = read_table(spark, folder, "env_policy")
+    return policy.select("environment", F.explode(F.array(
+        F.struct(F.lit("row_count").alias("metric"), F.col("row_count_diff_pct").alias("threshold")),
+        F.struct(F.lit("sum_net_value").alias("metric"), F.col("sum_diff_pct").alias("threshold")),
+        F.struct(F.lit("sample_mismatch_pct").alias("metric"), F.col("sample_mismatch_pct").alias("threshold")),
+    )).alias("t")).select("environment", "t.metric", "t.threshold")
+
+
+def lookup_semi_join(spark: SparkSession, folder: str) -> DataFrame:
+    """ERP items kept by a lookup filter: order ids found among headers that are not cancelled.
+
+    The same population as ``recon_population``, stated through the filter-map
+    API: ``{"order_id": ("in", Lookup(erp_headers, "order_id", {"status": ("!=", "cancelled")}))}``.
+    """
+    headers, items = _source(spark, folder)
+    lookup = Lookup(headers, "order_id", {"status": ("!=", "cancelled")})
+    return apply_filters(items, {"order_id": ("in", lookup)})
+
+
+def materialize_layers(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Build every layer and report how each is materialised and how many rows it holds.
+
+    Landing and prep stay views over the raw tables; the serve tables are
+    stored (under ``warehouse``, a fresh folder by default) and counted from
+    storage, so a stale serve table would show here.
+    """
+    headers, items = _warehouse(spark, folder)
+    built = L.build_layers(spark, headers, items, warehouse or run_folder(spark, "warehouse"))
+    parts = [("landing", "landing_vbak", "view", built.landing_vbak),
+             ("landing", "landing_vbap", "view", built.landing_vbap),
+             ("prep", "prep_sales_orders", "view", built.prep_sales_orders),
+             ("serve", "serve_sales_orders", "table", built.serve_sales_orders),
+             ("serve", "serve_monthly_revenue", "table", built.serve_monthly_revenue)]
+    out = None
+    for layer, name, kind, df in parts:
+        one = df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("model"), F.lit(kind).alias("materialized"), "rows")
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
+RECON_RUN_SQL = f"""
+SELECT * FROM ({RECON_AGGREGATE_SUITE_SQL})
+UNION ALL
+SELECT * FROM ({RECON_SAMPLE_SUITE_SQL})
+"""
+
+LANDING_HEADERS_SQL = "SELECT order_id, customer_id, order_date, status FROM wh_headers"
+
+LANDING_ITEMS_SQL = "SELECT order_id, item_id, material_id, quantity, net_value FROM wh_items"
+
+SERVE_SALES_ORDERS_SQL = BUILD_LAYERS_SQL
+
+ENVIRONMENT_THRESHOLDS_SQL = """
+SELECT environment, 'row_count' AS metric, row_count_diff_pct AS threshold FROM env_policy
+UNION ALL SELECT environment, 'sum_net_value', sum_diff_pct FROM env_policy
+UNION ALL SELECT environment, 'sample_mismatch_pct', sample_mismatch_pct FROM env_policy
+"""
+
+LOOKUP_SEMI_JOIN_SQL = RECON_POPULATION_SQL
+
+MATERIALIZE_LAYERS_SQL = f"""
+WITH prep AS ({PREP_SALES_ORDERS_SQL})
+SELECT 'landing' AS layer, 'landing_vbak' AS model, 'view' AS materialized, count(*) AS rows FROM wh_headers
+UNION ALL SELECT 'landing', 'landing_vbap', 'view', count(*) FROM wh_items
+UNION ALL SELECT 'prep', 'prep_sales_orders', 'view', count(*) FROM prep
+UNION ALL SELECT 'serve', 'serve_sales_orders', 'table', count(*) FROM prep
+UNION ALL SELECT 'serve', 'serve_monthly_revenue', 'table', count(*) FROM ({SERVE_MONTHLY_REVENUE_SQL}) r
+"""

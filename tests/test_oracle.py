@@ -55,6 +55,14 @@ CASES = [
     ("csv_typed_read", exchange.csv_typed_read, exchange.CSV_TYPED_READ_SQL, False),
     ("archive_rollover", exchange.archive_rollover, exchange.ARCHIVE_ROLLOVER_SQL, False),
     ("load_latency", reconciliation.load_latency, reconciliation.LOAD_LATENCY_SQL, False),
+    ("recon_run", reconciliation.recon_run, reconciliation.RECON_RUN_SQL, True),
+    ("landing_headers", reconciliation.landing_headers, reconciliation.LANDING_HEADERS_SQL, False),
+    ("landing_items", reconciliation.landing_items, reconciliation.LANDING_ITEMS_SQL, False),
+    ("serve_sales_orders", reconciliation.serve_sales_orders, reconciliation.SERVE_SALES_ORDERS_SQL, False),
+    ("environment_thresholds", reconciliation.environment_thresholds,
+     reconciliation.ENVIRONMENT_THRESHOLDS_SQL, False),
+    ("lookup_semi_join", reconciliation.lookup_semi_join, reconciliation.LOOKUP_SEMI_JOIN_SQL, False),
+    ("materialize_layers", reconciliation.materialize_layers, reconciliation.MATERIALIZE_LAYERS_SQL, False),
     ("verdict_latency", triage.verdict_latency, triage.VERDICT_LATENCY_SQL, False),
 ]
 
