@@ -110,12 +110,14 @@ def code_change_triage(spark: SparkSession, folder: str, output: str | None = No
 
     facts = T.run_facts(live)
     awaiting = _awaiting(facts)
+    # Only the rows of runs awaiting triage feed the per-run steps below.
+    pending = live.join(awaiting.select("run_id"), "run_id", "left_semi")
     validated = T.validate_verdicts(payloads)
     validated.where(~F.col("valid")).write.mode("overwrite").parquet(f"{base}/rejected_verdicts")
 
-    touched = T.diff_touched_tables(changes, T.flagged_tables(live))
-    nested = T.runs_nested(live).join(awaiting.select("run_id"), "run_id", "left_semi")
-    T.evidence_bundle(nested, touched, changes).write.mode("overwrite").parquet(f"{base}/evidence")
+    touched = T.diff_touched_tables(changes.join(awaiting.select("run_id"), "run_id", "left_semi"),
+                                    T.flagged_tables(pending))
+    T.evidence_bundle(T.runs_nested(pending), touched, changes).write.mode("overwrite").parquet(f"{base}/evidence")
 
     decided = (T.decide(validated, facts, policy, touched)
                .join(awaiting.select("run_id"), "run_id", "left_semi"))

@@ -178,3 +178,28 @@ def test_code_change_triage_merges_once(spark, sf01, tmp_path):
     after = sorted(map(tuple, store.read_history(spark, hist).collect()), key=repr)
     assert before == after
     assert merged.count() == spark.read.parquet(f"{sf01}/check_results.parquet").count()
+
+
+def _python_valid(payload: str) -> bool:
+    import json
+    import re
+    try:
+        # json.loads accepts NaN/Infinity literals, which are not JSON.
+        obj = json.loads(payload, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+    except ValueError:
+        return False
+    if not isinstance(obj, dict) or not re.fullmatch(r"[ \t\n\r]*\{.*\}[ \t\n\r]*", payload, re.S):
+        return False
+    conf = obj.get("confidence")
+    return (obj.get("classification") in schemas.CLASSIFICATIONS
+            and isinstance(conf, (int, float)) and not isinstance(conf, bool) and 0 <= conf <= 1
+            and isinstance(obj.get("reasoning"), str) and isinstance(obj.get("pr_claims_no_impact"), bool))
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_validation_matches_python_json(spark, request, which):
+    import pyarrow.parquet as pq
+    folder = request.getfixturevalue(which)
+    rows = pq.read_table(f"{folder}/verdict_payloads.parquet").to_pylist()
+    got = [r.valid for r in T.validate_verdicts(spark.createDataFrame(rows, schemas.VERDICT_PAYLOADS)).collect()]
+    assert got == [_python_valid(r["payload"]) for r in rows]
