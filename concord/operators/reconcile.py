@@ -80,43 +80,69 @@ def environment_policy(policy: DataFrame, environment: str) -> DataFrame:
     return policy.where(F.col("environment") == F.lit(environment))
 
 
-def _with_threshold(checks: DataFrame, policy: DataFrame, environment: str) -> DataFrame:
-    """Attach the tolerance of each check and its status.
+def policy_totals(policy: DataFrame, environment: str) -> DataFrame:
+    """One row with the environment's tolerances and how many policy rows it has."""
+    pol = environment_policy(policy, environment)
+    return pol.agg(F.count(F.lit(1)).alias("__known"),
+                   *[F.max(c).alias(f"__p_{c}") for c in THRESHOLD_COLUMNS.values()])
 
-    The policy is joined by environment; a missing environment fails the
-    query when the rows are evaluated.
+
+def _checks_from_wide(wide: DataFrame, checks: Sequence[tuple[str, str, str, str, str, str]],
+                      environment: str) -> DataFrame:
+    """Check rows (with ``ordinal``) from one wide row holding metrics and tolerances.
+
+    ``checks`` lists ``(check type, table label, metric, kind, source column,
+    target column)``; ``kind`` picks the tolerance. An environment missing
+    from the policy fails the query when the rows are evaluated.
     """
-    pol = F.broadcast(environment_policy(policy, environment)
-                      .select(*[F.col(c).alias(f"__p_{c}") for c in THRESHOLD_COLUMNS.values()]
-                              + [F.lit(True).alias("__known")]))
-    joined = checks.join(pol, how="left")
+    rows = F.array(*[
+        F.struct(F.lit(i).alias("ordinal"), F.lit(check_type).alias("check_type"),
+                 F.lit(label).alias("table"), F.lit(metric).alias("metric"), F.lit(kind).alias("__kind"),
+                 F.col(s).cast("double").alias("source_value"), F.col(t).cast("double").alias("target_value"),
+                 *[F.col(f"__p_{c}").alias(f"__p_{c}") for c in THRESHOLD_COLUMNS.values()],
+                 F.col("__known").alias("__known"))
+        for i, (check_type, label, metric, kind, s, t) in enumerate(checks)])
+    long = wide.select(F.explode(rows).alias("c")).select("c.*")
     chosen = F.lit(None).cast("double")
     for kind, column in THRESHOLD_COLUMNS.items():
         chosen = F.when(F.col("__kind") == kind, F.col(f"__p_{column}")).otherwise(chosen)
-    threshold = F.when(F.col("__known").isNull(),
+    threshold = F.when(F.coalesce(F.col("__known"), F.lit(0)) == 0,
                        F.raise_error(F.lit(f"unknown environment: {environment}"))).otherwise(chosen)
     diff = pct_diff(F.col("source_value"), F.col("target_value"))
-    return (joined.withColumn("threshold", threshold.cast("double"))
+    return (long.withColumn("threshold", threshold.cast("double"))
             .withColumn("diff_pct", diff)
             .withColumn("status", threshold_status(F.col("diff_pct"), F.col("threshold")))
-            .withColumn("environment", F.lit(environment)))
+            .withColumn("environment", F.lit(environment))
+            .select("ordinal", *CHECK_COLUMNS))
 
 
-def checks_from_totals(wide: DataFrame, checks: Sequence[tuple[str, str, str, str, str]],
-                       policy: DataFrame, environment: str) -> DataFrame:
-    """Check rows from one wide row of totals.
+def one_row(parts: Sequence[DataFrame]) -> DataFrame:
+    """Combine one-row aggregates with distinct column names into one row.
 
-    ``checks`` lists ``(table label, metric, kind, source column, target
-    column)``; ``kind`` picks the tolerance ('row_count' or 'sum'). Rows keep
-    the order of ``checks`` in an ``ordinal`` column.
+    Each part is unpivoted to (name, value) rows; one global aggregation
+    pivots them back, so the parts are combined without any join.
     """
-    rows = F.array(*[
-        F.struct(F.lit(i).alias("ordinal"), F.lit(label).alias("table"), F.lit(metric).alias("metric"),
-                 F.lit(kind).alias("__kind"), F.col(s).alias("source_value"), F.col(t).alias("target_value"))
-        for i, (label, metric, kind, s, t) in enumerate(checks)])
-    long = (wide.select(F.explode(rows).alias("c")).select("c.*")
-            .withColumn("check_type", F.lit("aggregate")))
-    return _with_threshold(long, policy, environment).select("ordinal", *CHECK_COLUMNS)
+    names: list[str] = []
+    long = None
+    for part in parts:
+        names += part.columns
+        rows = part.unpivot([], part.columns, "__name", "__value")
+        long = rows if long is None else long.unionByName(rows)
+    return long.groupBy().pivot("__name", names).agg(F.max("__value"))
+
+
+def checks_from_totals(parts: Sequence[DataFrame], checks: Sequence[tuple[str, str, str, str, str]],
+                       policy: DataFrame, environment: str, check_type: str = "aggregate") -> DataFrame:
+    """Check rows from one-row totals and the environment's tolerances.
+
+    ``parts`` are one-row aggregates with distinct column names; ``checks``
+    lists ``(table label, metric, kind, source column, target column)`` with
+    ``kind`` 'row_count', 'sum' or 'sample_mismatch_pct'. The totals and the
+    tolerances become one row (no join), from which the check rows are
+    generated in the order of ``checks``.
+    """
+    wide = one_row(list(parts) + [policy_totals(policy, environment)])
+    return _checks_from_wide(wide, [(check_type, *c) for c in checks], environment)
 
 
 def aggregate_checks(spark: SparkSession, pairs: Sequence[PairSpec], policy: DataFrame,
@@ -125,8 +151,8 @@ def aggregate_checks(spark: SparkSession, pairs: Sequence[PairSpec], policy: Dat
 
     Each distinct DataFrame is aggregated once, count and every needed sum in
     one pass with partial aggregation before a single-row shuffle. The
-    one-row results are cross-joined into one wide row, from which the check
-    rows are generated, so no side is computed twice.
+    one-row results are combined into one wide row (``one_row``), from which
+    the check rows are generated, so no side is computed twice.
     """
     sides: list[DataFrame] = []
     sums: list[list[str]] = []
@@ -152,14 +178,13 @@ def aggregate_checks(spark: SparkSession, pairs: Sequence[PairSpec], policy: Dat
             checks.append((pair.label, f"sum_{pair.sum_column}", "sum",
                            f"s{src}_sum_{pair.sum_column}", f"s{tgt}_sum_{pair.sum_column}"))
 
-    wide = None
+    parts = []
     for idx, df in enumerate(sides):
         rows = F.sum(weights[idx]) if weights[idx] else F.count(F.lit(1))
         exprs = [as_metric(rows).alias(f"s{idx}_rows")]
         exprs += [as_metric(F.sum(c)).alias(f"s{idx}_sum_{c}") for c in sums[idx]]
-        one = df.agg(*exprs)
-        wide = one if wide is None else wide.crossJoin(one)
-    return checks_from_totals(wide, checks, policy, environment)
+        parts.append(df.agg(*exprs))
+    return checks_from_totals(parts, checks, policy, environment)
 
 
 def header_item_totals(headers: DataFrame, items: DataFrame, keep: Column, multiply: bool,
@@ -199,7 +224,7 @@ def sample_checks(spark: SparkSession, pairs: Sequence[PairSpec], policy: DataFr
     source share one sample.
     """
     samples: list[tuple[DataFrame, DataFrame]] = []
-    rows = None
+    parts, checks = [], []
     for ordinal, pair in enumerate(pairs):
         cached = next((smp for src, smp in samples if src is pair.source), None)
         if cached is None:
@@ -212,16 +237,11 @@ def sample_checks(spark: SparkSession, pairs: Sequence[PairSpec], policy: DataFr
                 cached = cached.checkpoint()
             samples.append((pair.source, cached))
         counts = sample_match_counts(cached, pair.target, pair.keys, pair.compare, pair.mapping, n)
-        row = counts.select(
-            F.lit(ordinal).alias("ordinal"),
-            F.lit("sample").alias("check_type"),
-            F.lit(pair.label).alias("table"),
-            F.lit("sample_mismatch_pct").alias("metric"),
-            F.lit("sample_mismatch_pct").alias("__kind"),
-            F.col("sampled").cast("double").alias("source_value"),
-            F.col("matched").cast("double").alias("target_value"))
-        rows = row if rows is None else rows.unionByName(row)
-    return _with_threshold(rows, policy, environment).select("ordinal", *CHECK_COLUMNS)
+        parts.append(counts.select(F.col("sampled").alias(f"sampled_{ordinal}"),
+                                   F.col("matched").alias(f"matched_{ordinal}")))
+        checks.append((pair.label, "sample_mismatch_pct", "sample_mismatch_pct",
+                       f"sampled_{ordinal}", f"matched_{ordinal}"))
+    return checks_from_totals(parts, checks, policy, environment, check_type="sample")
 
 
 def keyed_row_match(source: DataFrame, target: DataFrame, keys: Sequence[str],

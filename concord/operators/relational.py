@@ -148,9 +148,10 @@ def sample_match_counts(sample: DataFrame, target: DataFrame, keys: Sequence[str
         "__sid", F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in sample.columns])))
     side = F.broadcast(tagged.alias("__s"))
     probe = _target_view(target, cols, mapping, prefix)
-    hits = probe.join(side, _sample_condition(keys, compare, prefix), "inner").select("__sid").distinct()
-    return (tagged.agg(F.count(F.lit(1)).alias("sampled"))
-            .crossJoin(hits.agg(F.count(F.lit(1)).alias("matched"))))
+    hits = (probe.join(side, _sample_condition(keys, compare, prefix), "inner")
+            .select("__sid").distinct().withColumn("__hit", F.lit(True)))
+    return (tagged.select("__sid").join(hits, "__sid", "left")
+            .agg(F.count(F.lit(1)).alias("sampled"), F.count("__hit").alias("matched")))
 
 
 def _sample_condition(keys: Sequence[str], compare: Sequence[str], prefix: str) -> Column:

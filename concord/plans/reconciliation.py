@@ -73,11 +73,11 @@ def sales_aggregate_checks(spark: SparkSession, erp_headers: DataFrame, erp_item
     src = R.header_item_totals(erp_headers, erp_items, F.col("status") != F.lit("cancelled"),
                                multiply=False, prefix="src_")
     tgt = R.header_item_totals(landing_vbak, landing_vbap, L.kept_condition(), multiply=True, prefix="tgt_")
-    wide = src.crossJoin(tgt)
+    parts = [src, tgt]
     serve_rows, serve_value = "tgt_joined_rows", "tgt_joined_value"
     if serve is not None:
-        wide = wide.crossJoin(serve.agg(as_metric(F.count(F.lit(1))).alias("serve_rows"),
-                                        as_metric(F.sum("net_value")).alias("serve_value")))
+        parts.append(serve.agg(as_metric(F.count(F.lit(1))).alias("serve_rows"),
+                               as_metric(F.sum("net_value")).alias("serve_value")))
         serve_rows, serve_value = "serve_rows", "serve_value"
     checks = [
         ("vbak -> landing_vbak", "row_count", "row_count", "src_header_rows", "tgt_header_rows"),
@@ -88,7 +88,7 @@ def sales_aggregate_checks(spark: SparkSession, erp_headers: DataFrame, erp_item
         (f"{label} -> serve_sales_orders", "row_count", "row_count", "src_joined_rows", serve_rows),
         (f"{label} -> serve_sales_orders", "sum_net_value", "sum", "src_joined_value", serve_value),
     ]
-    return R.checks_from_totals(wide, checks, policy, environment)
+    return R.checks_from_totals(parts, checks, policy, environment)
 
 
 def _lazy_pairs(spark: SparkSession, folder: str) -> list[R.PairSpec]:
