@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,8 +27,3 @@ def threshold_status(diff: Column, threshold: Column) -> Column:
     Spark orders NaN above every number, so a NaN divergence flags.
     """
     return F.when(diff > threshold, F.lit("flag")).otherwise(F.lit("pass"))
-
-
-def all_null_safe_equal(pairs: list[tuple[Column, Column]]) -> Column:
-    """AND of ``a <=> b`` over the pairs (NULL equals NULL)."""
-    return reduce(lambda acc, p: acc & p[0].eqNullSafe(p[1]), pairs, F.lit(True))

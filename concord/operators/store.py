@@ -124,3 +124,25 @@ def multiset_difference(live: DataFrame, copy: DataFrame) -> DataFrame:
     return net.agg(
         F.coalesce(F.sum(F.when(F.col("__d") > 0, F.col("__d"))), F.lit(0)).cast("long").alias("missing"),
         F.coalesce(F.sum(F.when(F.col("__d") < 0, -F.col("__d"))), F.lit(0)).cast("long").alias("extra"))
+
+
+def compact_history(spark: SparkSession, path: str, staging: str, buckets: int = 8,
+                    months: list | None = None) -> None:
+    """Rewrite history partitions into a few files each.
+
+    Every append adds small files per run and partition; compaction stages
+    the chosen partitions (all, or only ``months``) and swaps them in with
+    dynamic partition overwrite, leaving other partitions untouched. Rows of
+    one partition are spread over ``buckets`` tasks by a hash of the run id,
+    so a partition holding most of the history is not written by one task.
+    Rows are never changed, dropped or merged.
+    """
+    stored = read_stored(spark, path)
+    if months is not None:
+        stored = stored.where(F.col("run_month").isin(list(months)))
+    bucket = F.pmod(F.xxhash64("run_id"), F.lit(buckets))
+    (stored.repartition(*[F.col(c) for c in PARTITION_COLUMNS], bucket)
+     .write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staging))
+    (read_stored(spark, staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*PARTITION_COLUMNS).parquet(path))

@@ -190,3 +190,17 @@ def test_revenue_from_parts_equals_prep_rollup(spark, odd):
     a = L.monthly_revenue(L.prep_sales_orders(headers, items))
     b = L.monthly_revenue_from_parts(headers, items)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_history_compaction_keeps_rows(spark, sf01, tmp_path):
+    from concord.operators import store
+    history = str(tmp_path / "history")
+    for i in range(3):
+        P.data_load_check(spark, sf01, "dev", run_id=f"run-{i}", run_timestamp=dt.datetime(2026, 12, 1 + i),
+                          history=history, warehouse=str(tmp_path / "wh"))
+    before = sorted(map(tuple, store.read_history(spark, history).collect()), key=repr)
+    files_before = len(spark.read.parquet(history).inputFiles())
+    store.compact_history(spark, history, str(tmp_path / "staging"), buckets=1)
+    after = sorted(map(tuple, store.read_history(spark, history).collect()), key=repr)
+    assert before == after and len(after) == 27
+    assert len(spark.read.parquet(history).inputFiles()) < files_before
