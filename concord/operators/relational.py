@@ -33,9 +33,9 @@ def _aggregate_expr(function: str, column: str) -> Column:
     if function == "sum":
         return F.sum(c)
     if function == "avg":
-        # The exact sum divided by the count, not Spark's avg (which rounds
-        # decimals to six places before the division is seen).
-        return F.try_divide(F.sum(c), F.count(c))
+        # The exact (decimal) sum, turned into a double once, divided by the
+        # count; Spark's avg and decimal division both round to six places.
+        return F.try_divide(F.sum(c).cast("double"), F.count(c))
     if function == "min":
         return F.min(c)
     if function == "max":
