@@ -190,3 +190,17 @@ def flag_trend(summaries: DataFrame, days: int = 7) -> DataFrame:
          .rangeBetween(-(days - 1), 0))
     return daily.withColumn(
         "rate_7d", F.sum("flagged_runs").over(w).cast("double") / F.sum("runs").over(w))
+
+
+def reconciliation_matrix(results: DataFrame) -> DataFrame:
+    """Per environment and pair label: runs, runs whose checks of that pair all passed, and the share.
+
+    Rows are first reduced to one per (run, pair) with partial aggregation,
+    then counted per environment and pair; repeated rows never add runs.
+    """
+    per_run = results.groupBy("environment", "table", "run_id").agg(
+        F.bool_and(F.col("status") == "pass").alias("__passed"))
+    return per_run.groupBy("environment", "table").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col("__passed")).alias("passed_runs"),
+    ).withColumn("pass_share", F.col("passed_runs") / F.col("runs"))

@@ -103,6 +103,11 @@ def flag_trend(spark: SparkSession, folder: str) -> DataFrame:
     return H.flag_trend(H.run_summaries(_results(spark, folder)))
 
 
+def reconciliation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per environment and pair label, the share of runs whose checks of that pair all passed."""
+    return H.reconciliation_matrix(_results(spark, folder))
+
+
 def history_dashboard(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The dashboard's run list: the newest twenty runs per trigger type.
 
@@ -271,3 +276,11 @@ WITH live AS (SELECT run_id, environment, trigger_type, run_timestamp, check_typ
      e AS (SELECT count(*) AS n FROM (SELECT * FROM legacy_results EXCEPT ALL SELECT * FROM live))
 SELECT m.n AS missing, e.n AS extra, m.n = 0 AND e.n = 0 AS ok FROM m, e
 """
+
+RECONCILIATION_MATRIX_SQL = """
+SELECT environment, "table", count(*) AS runs, count(*) FILTER (WHERE passed) AS passed_runs,
+       count(*) FILTER (WHERE passed) / count(*) AS pass_share
+FROM (SELECT environment, "table", run_id, bool_and(status = 'pass') AS passed
+      FROM check_results GROUP BY environment, "table", run_id) r
+GROUP BY environment, "table"
+"""

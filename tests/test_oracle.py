@@ -49,6 +49,7 @@ CASES = [
     ("flag_trend", history.flag_trend, history.FLAG_TREND_SQL, False),
     ("results_evolve", history.results_evolve, history.RESULTS_EVOLVE_SQL, False),
     ("archive_verify", history.archive_verify, history.ARCHIVE_VERIFY_SQL, False),
+    ("reconciliation_matrix", history.reconciliation_matrix, history.RECONCILIATION_MATRIX_SQL, False),
     ("flagged_tables", triage.flagged_tables, triage.FLAGGED_TABLES_SQL, False),
     ("diff_touched_tables", triage.diff_touched_tables, triage.DIFF_TOUCHED_TABLES_SQL, False),
     ("extract_load", exchange.extract_load, exchange.EXTRACT_LOAD_SQL, False),
