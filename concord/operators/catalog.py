@@ -31,10 +31,20 @@ DOCUMENTED_LAYERS = ("landing", "prep", "serve")
 
 
 def model_nodes(artifacts: DataFrame) -> DataFrame:
-    """Every model node: project, node id, name, path, layer, schema, SQL and columns."""
-    nodes = artifacts.select(
-        "project_id",
-        F.explode(F.from_json("manifest_json", MANIFEST_SCHEMA)["nodes"]).alias("node_id", "node"))
+    """Every model node: project, node id, name, path, layer, schema, SQL and columns.
+
+    Both JSON documents of a project sit in the same row, so each model's
+    catalog entry is looked up inside the row (no join): ``in_catalog`` says
+    whether the project's catalog holds the node, ``catalog_columns`` are its
+    columns there.
+    """
+    manifest = F.from_json("manifest_json", MANIFEST_SCHEMA)["nodes"]
+    catalog = F.from_json("catalog_json", CATALOG_SCHEMA)["nodes"]
+    entries = F.transform(F.map_entries(manifest), lambda e: F.struct(
+        e["key"].alias("node_id"), e["value"].alias("node"),
+        F.coalesce(F.map_contains_key(catalog, e["key"]), F.lit(False)).alias("in_catalog"),
+        F.element_at(catalog, e["key"])["columns"].alias("catalog_columns")))
+    nodes = artifacts.select("project_id", F.explode(entries).alias("e")).select("project_id", "e.*")
     n = F.col("node")
     sql = F.coalesce(F.nullif(n["compiled_code"], F.lit("")), F.nullif(n["raw_code"], F.lit("")), F.lit(""))
     return nodes.where(n["resource_type"] == "model").select(
@@ -46,7 +56,8 @@ def model_nodes(artifacts: DataFrame) -> DataFrame:
         sql.alias("sql"),
         n["sources"].alias("sources"),
         n["refs"].alias("refs"),
-        n["columns"].alias("manifest_columns"))
+        n["columns"].alias("manifest_columns"),
+        "in_catalog", "catalog_columns")
 
 
 def model_inventory(nodes: DataFrame) -> DataFrame:
@@ -57,30 +68,24 @@ def lineage_edges(nodes: DataFrame) -> DataFrame:
     """Direct, de-duplicated edges from each model to its source tables and refs.
 
     A source ``[a, b]`` gives parent ``a.b``; a ref gives its ``name`` when it
-    is an object and its first item when it is a list.
+    is an object and its first item when it is a list. Sources and refs are
+    turned into one array per model and exploded once.
     """
-    sources = nodes.select("project_id", F.col("name").alias("model"),
-                           F.explode("sources").alias("s")).select(
-        "project_id", "model", F.array_join("s", ".").alias("parent"), F.lit("source").alias("kind"))
-    r = F.col("r")
-    ref_name = (F.when(F.ltrim(r).startswith("{"), F.get_json_object(r, "$.name"))
+    def ref_name(r):
+        return (F.when(F.ltrim(r).startswith("{"), F.get_json_object(r, "$.name"))
                 .when(F.ltrim(r).startswith("["), F.get_json_object(r, "$[0]"))
                 .otherwise(r))
-    refs = nodes.select("project_id", F.col("name").alias("model"), F.explode("refs").alias("r")).select(
-        "project_id", "model", ref_name.alias("parent"), F.lit("ref").alias("kind"))
-    return sources.unionByName(refs).where(F.col("parent").isNotNull()).distinct()
-
-
-def catalog_nodes(artifacts: DataFrame) -> DataFrame:
-    """(project_id, node_id, catalog_columns) for every node a catalog covers."""
-    return (artifacts.where(F.col("catalog_json").isNotNull())
-            .select("project_id",
-                    F.explode(F.from_json("catalog_json", CATALOG_SCHEMA)["nodes"]).alias("node_id", "c"))
-            .select("project_id", "node_id", F.col("c.columns").alias("catalog_columns"),
-                    F.lit(True).alias("in_catalog")))
+    sources = F.transform(F.coalesce("sources", F.array()),
+                          lambda x: F.struct(F.array_join(x, ".").alias("parent"), F.lit("source").alias("kind")))
+    refs = F.transform(F.coalesce("refs", F.array()),
+                       lambda r: F.struct(ref_name(r).alias("parent"), F.lit("ref").alias("kind")))
+    edges = nodes.select("project_id", F.col("name").alias("model"),
+                         F.explode(F.concat(sources, refs)).alias("e"))
+    return (edges.select("project_id", "model", "e.parent", "e.kind")
+            .where(F.col("parent").isNotNull()).distinct())
 
 
-def model_columns(nodes: DataFrame, catalog: DataFrame) -> DataFrame:
+def model_columns(nodes: DataFrame) -> DataFrame:
     """Each model's columns with types, from the catalog when it covers the model.
 
     The choice is per model: catalog columns ordered by ``index`` (named by
@@ -88,7 +93,6 @@ def model_columns(nodes: DataFrame, catalog: DataFrame) -> DataFrame:
     in JSON order with type 'unknown' when missing or empty. ``ordinal`` is the
     1-based position in that order.
     """
-    j = nodes.join(catalog, ["project_id", "node_id"], "left")
     from_catalog = F.array_sort(F.transform(
         F.map_values(F.col("catalog_columns")),
         lambda c: F.struct(c["index"].alias("i"), c["name"].alias("column"), c["type"].alias("data_type"))))
@@ -96,10 +100,10 @@ def model_columns(nodes: DataFrame, catalog: DataFrame) -> DataFrame:
         F.map_entries(F.col("manifest_columns")),
         lambda e: F.struct(F.lit(0).alias("i"), e["key"].alias("column"),
                            F.coalesce(F.nullif(e["value"]["data_type"], F.lit("")), F.lit("unknown")).alias("data_type")))
-    use_catalog = F.col("in_catalog").isNotNull()
+    use_catalog = F.col("in_catalog")
     chosen = F.when(use_catalog, F.coalesce(from_catalog, F.array())).otherwise(
         F.coalesce(from_manifest, F.array()))
-    exploded = j.select("project_id", "node_id", F.col("name").alias("model"), "manifest_columns",
+    exploded = nodes.select("project_id", "node_id", F.col("name").alias("model"), "manifest_columns",
                         F.when(use_catalog, "catalog").otherwise("manifest").alias("provenance"),
                         F.posexplode(chosen).alias("pos", "c"))
     return exploded.select("project_id", "node_id", "model", (F.col("pos") + 1).alias("ordinal"),

@@ -12,15 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _nearest_rank(dist: DataFrame, group: str, value: str, weight: str, q: float, name: str) -> DataFrame:
-    """Smallest ``value`` whose cumulative ``weight`` reaches ``ceil(q * total)`` per group."""
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy(group)
-    ranked = (dist.withColumn("__cum", F.sum(weight).over(w))
-              .withColumn("__need", F.ceil(F.sum(weight).over(total) * F.lit(q))))
-    return ranked.where(F.col("__cum") >= F.col("__need")).groupBy(group).agg(F.min(value).alias(name))
-
-
 def load_latency(items: DataFrame, headers: DataFrame, late_after_days: int = 1) -> DataFrame:
     """Per order month: lines loaded, lines loaded late, and load delay percentiles in days.
 
@@ -38,18 +29,26 @@ def load_latency(items: DataFrame, headers: DataFrame, late_after_days: int = 1)
         F.trunc("order_date", "month").alias("order_month"),
         F.datediff("load_day", "order_date").alias("delay_days"), "lines")
     dist = dated.groupBy("order_month", "delay_days").agg(F.sum("lines").alias("lines"))
-    totals = dist.groupBy("order_month").agg(
-        F.sum("lines").cast("long").alias("rows"),
+    # Cumulative lines by delay within each month: the month's distribution
+    # has one row per distinct delay, so these windows stay small.
+    upto = Window.partitionBy("order_month").orderBy("delay_days").rowsBetween(Window.unboundedPreceding, 0)
+    month = Window.partitionBy("order_month")
+    ranked = (dist.withColumn("cum", F.sum("lines").over(upto))
+              .withColumn("total", F.sum("lines").over(month)))
+
+    def nearest_rank(q: float):
+        return F.min(F.when(F.col("cum") >= F.ceil(F.col("total") * F.lit(q)), F.col("delay_days")))
+
+    out = ranked.groupBy("order_month").agg(
+        F.max("total").cast("long").alias("rows"),
         F.sum(F.when(F.col("delay_days") > late_after_days, F.col("lines")).otherwise(0)).cast("long")
         .alias("late_rows"),
-        F.max("delay_days").alias("max_delay_days"))
-    p50 = _nearest_rank(dist, "order_month", "delay_days", "lines", 0.5, "p50_delay_days")
-    p95 = _nearest_rank(dist, "order_month", "delay_days", "lines", 0.95, "p95_delay_days")
-    return (totals.join(p50, "order_month").join(p95, "order_month")
-            .select("order_month", "rows", "late_rows",
-                    (F.col("late_rows") / F.col("rows") * F.lit(100.0)).alias("late_pct"),
-                    F.col("p50_delay_days").cast("int"), F.col("p95_delay_days").cast("int"),
-                    F.col("max_delay_days").cast("int")))
+        nearest_rank(0.5).cast("int").alias("p50_delay_days"),
+        nearest_rank(0.95).cast("int").alias("p95_delay_days"),
+        F.max("delay_days").cast("int").alias("max_delay_days"))
+    return out.select("order_month", "rows", "late_rows",
+                      (F.col("late_rows") / F.col("rows") * F.lit(100.0)).alias("late_pct"),
+                      "p50_delay_days", "p95_delay_days", "max_delay_days")
 
 
 def verdict_latency(results: DataFrame, payloads: DataFrame) -> DataFrame:

@@ -26,13 +26,12 @@ def lineage_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Columns and types of each model, catalog first, manifest as the fallback."""
-    artifacts = read_table(spark, folder, "project_artifacts")
-    cols = C.model_columns(C.model_nodes(artifacts), C.catalog_nodes(artifacts))
+    cols = C.model_columns(_nodes(spark, folder))
     return cols.select("project_id", "model", "ordinal", "column", "data_type", "provenance")
 
 
 def _dictionary(artifacts: DataFrame) -> DataFrame:
-    return C.data_dictionary(C.model_columns(C.model_nodes(artifacts), C.catalog_nodes(artifacts)))
+    return C.data_dictionary(C.model_columns(C.model_nodes(artifacts)))
 
 
 def data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
