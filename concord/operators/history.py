@@ -70,20 +70,46 @@ def run_by_id(results: DataFrame, run_id: str | None = None) -> DataFrame:
     return rows.select(*schemas.RESULT_COLUMNS).orderBy("check_type", "table", "metric")
 
 
+# Run and verdict fields in the order that breaks ties between disagreeing
+# rows of one run: the later timestamp first, then the larger values.
+RUN_VALUE_ORDER = ["run_timestamp", "environment", "trigger_type", "final_classification", "confidence",
+                   "pr_claims_no_impact", "downgraded"]
+
+
+def run_value_combos(results: DataFrame, **extra) -> DataFrame:
+    """Rows per (run_id, run and verdict fields) with ``__n`` rows and ``extra`` aggregates.
+
+    The first step of every per-run summary; it aggregates map-side, so a run
+    id holding a large share of the rows still ships one row per combination
+    from each task.
+    """
+    return results.groupBy("run_id", *RUN_VALUE_ORDER).agg(
+        F.count(F.lit(1)).alias("__n"), *[c.alias(name) for name, c in extra.items()])
+
+
+def run_value_pick() -> "F.Column":
+    """The run's values: the combination held by the most rows, ties broken by ``RUN_VALUE_ORDER``."""
+    return F.max(F.struct(F.col("__n"), *[F.col(c) for c in RUN_VALUE_ORDER]))
+
+
 def run_summaries(results: DataFrame) -> DataFrame:
     """One row per run: check counts, overall status, run and verdict fields.
 
-    Groups on the run and verdict columns, which repeat on every row of a
-    run; all aggregates are counts, so Spark keeps a hash aggregation with a
-    map-side partial step.
+    A run is every row sharing its ``run_id``; counts cover all of them. When
+    rows of one run disagree on run or verdict fields, the run's values are
+    those of its most frequent combination (ties: later timestamp, then larger
+    values), so each run yields exactly one row.
     """
-    flagged = F.col("status") == "flag"
-    agg = results.groupBy(*schemas.RUN_FIELDS, *schemas.VERDICT_FIELDS).agg(
-        F.count(F.lit(1)).alias("total_checks"),
-        F.count_if(flagged).alias("flagged_checks"))
-    return agg.withColumn(
-        "overall_status", F.when(F.col("flagged_checks") > 0, "flag").otherwise("pass")
-    ).select(*SUMMARY_COLUMNS)
+    combos = run_value_combos(results, __f=F.count_if(F.col("status") == "flag"))
+    runs = combos.groupBy("run_id").agg(
+        F.sum("__n").cast("long").alias("total_checks"),
+        F.sum("__f").cast("long").alias("flagged_checks"),
+        run_value_pick().alias("__v"))
+    return runs.select(
+        "run_id", *[F.col(f"__v.{c}").alias(c) for c in ("environment", "trigger_type", "run_timestamp")],
+        "total_checks", "flagged_checks",
+        F.when(F.col("flagged_checks") > 0, "flag").otherwise("pass").alias("overall_status"),
+        *[F.col(f"__v.{c}").alias(c) for c in schemas.VERDICT_FIELDS])
 
 
 def newest_per_trigger(summaries: DataFrame, k: int) -> DataFrame:

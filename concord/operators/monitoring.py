@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from concord.operators.triage import run_facts
+
 
 def load_latency(items: DataFrame, headers: DataFrame, late_after_days: int = 1) -> DataFrame:
     """Per order month: lines loaded, lines loaded late, and load delay percentiles in days.
@@ -54,16 +56,14 @@ def load_latency(items: DataFrame, headers: DataFrame, late_after_days: int = 1)
 def verdict_latency(results: DataFrame, payloads: DataFrame) -> DataFrame:
     """Per environment: flagged code-change runs, how many got a verdict, and how fast.
 
-    A run's verdict time is its earliest received payload (copies share the
-    run id); latency is in hours from the run's timestamp. Runs that already
-    carry a stored final class count as decided even without a payload.
+    Runs are those with a code-change row and an exceeded check; a run's
+    environment and timestamp are its values (its most frequent combination
+    of run fields). A run's verdict time is its earliest received payload
+    (copies share the run id); latency is in hours from the run's timestamp.
+    Runs that already carry a stored final class count as decided even
+    without a payload.
     """
-    exceeded = F.col("diff_pct") > F.col("threshold")
-    runs = (results.where(F.col("trigger_type") == "code_change")
-            .groupBy("run_id", "environment", "run_timestamp")
-            .agg(F.bool_or(exceeded).alias("__flagged"),
-                 F.count("final_classification").alias("__stored"))
-            .where(F.col("__flagged")))
+    runs = run_facts(results).where(F.col("has_code_change") & F.col("exceeded"))
     first = payloads.groupBy("run_id").agg(F.min("received_at").alias("received_at"))
     j = runs.join(first, "run_id", "left")
     # Zone-free difference of two local timestamps.
@@ -71,7 +71,7 @@ def verdict_latency(results: DataFrame, payloads: DataFrame) -> DataFrame:
     return j.groupBy("environment").agg(
         F.count(F.lit(1)).alias("flagged_runs"),
         F.count("received_at").alias("runs_with_payload"),
-        F.count_if(F.col("received_at").isNull() & (F.col("__stored") == 0)).alias("runs_waiting"),
+        F.count_if(F.col("received_at").isNull() & F.col("stored_classification").isNull()).alias("runs_waiting"),
         F.avg(hours).alias("avg_hours"),
         F.min(hours).alias("min_hours"),
         F.max(hours).alias("max_hours"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from concord import schemas
 from concord.functions.text import pair_sides, sanitize
+from concord.operators.history import run_value_combos, run_value_pick
 
 RESULT_FIELDS = ["check_type", "table", "metric", "source_value", "target_value",
                  "diff_pct", "threshold", "status"]
@@ -37,16 +38,22 @@ def exceeded(row_diff: Column | None = None, row_threshold: Column | None = None
 def runs_nested(results: DataFrame) -> DataFrame:
     """One row per run with its sorted result list, ``has_flags`` and ``needs_triage``.
 
-    A run's list holds every stored row (repeats kept), sorted by check type,
-    table, metric and then the remaining fields. The list is bounded by the
-    checks of one run.
+    A run's list holds every row sharing its ``run_id`` (repeats kept),
+    sorted by check type, table, metric and then the remaining fields; its
+    environment, trigger and timestamp are the run's values (see
+    ``history.run_summaries``). The list is bounded by the checks of one run.
     """
     item = F.struct(*[F.col(c) for c in RESULT_FIELDS])
-    agg = results.groupBy("run_id", "environment", "trigger_type", "run_timestamp").agg(
-        F.sort_array(F.collect_list(item)).alias("results"),
-        F.bool_or(F.col("status") == "flag").alias("has_flags"))
-    return agg.withColumn("needs_triage",
-                          F.col("has_flags") & (F.col("trigger_type") == "code_change"))
+    combos = run_value_combos(results, __items=F.collect_list(item),
+                              __flag=F.bool_or(F.col("status") == "flag"))
+    runs = combos.groupBy("run_id").agg(
+        F.sort_array(F.flatten(F.collect_list("__items"))).alias("results"),
+        F.bool_or("__flag").alias("has_flags"),
+        run_value_pick().alias("__v"))
+    return runs.select(
+        "run_id", *[F.col(f"__v.{c}").alias(c) for c in ("environment", "trigger_type", "run_timestamp")],
+        "results", "has_flags",
+        (F.col("has_flags") & (F.col("__v.trigger_type") == "code_change")).alias("needs_triage"))
 
 
 def flagged_tables(results: DataFrame) -> DataFrame:
@@ -154,22 +161,49 @@ _CLASS_CODES = {name: i + 1 for i, name in enumerate(schemas.CLASSIFICATIONS)}
 
 
 def run_facts(results: DataFrame) -> DataFrame:
-    """Per run: environment, trigger, whether a check exceeded or flagged, stored class.
-
-    The stored class is read through a small integer code so the aggregation
-    stays a hash aggregation with partial combining.
+    """Per run: its values, whether any row is a code change, exceeded or flagged, stored class, flagged tables.
+
+    ``environment``, ``trigger_type`` and ``run_timestamp`` are the run's
+    values (its most frequent combination); ``has_code_change``,
+    ``exceeded`` and ``any_flag`` hold if any row sharing the run id says so.
+    The stored class is read through a small integer code and the flagged
+    tables through the set of distinct exceeded pair labels, so every buffer
+    stays small however many rows a run has.
     """
     code = F.lit(None).cast("int")
     for name, i in _CLASS_CODES.items():
         code = F.when(F.col("final_classification") == name, F.lit(i)).otherwise(code)
-    agg = results.groupBy("run_id", "environment", "trigger_type").agg(
-        F.bool_or(exceeded()).alias("exceeded"),
-        F.bool_or(F.col("status") == "flag").alias("any_flag"),
-        F.max(code).alias("__code"))
+    combos = run_value_combos(
+        results,
+        __x=F.bool_or(exceeded()),
+        __flag=F.bool_or(F.col("status") == "flag"),
+        __code=F.max(code),
+        __labels=F.collect_set(F.when(exceeded(), F.col("table"))),
+        __cc=F.bool_or(F.col("trigger_type") == "code_change"))
+    agg = combos.groupBy("run_id").agg(
+        F.bool_or("__x").alias("exceeded"),
+        F.bool_or("__flag").alias("any_flag"),
+        F.bool_or("__cc").alias("has_code_change"),
+        F.max("__code").alias("__code"),
+        F.array_distinct(F.flatten(F.collect_list("__labels"))).alias("__labels"),
+        run_value_pick().alias("__v"))
     decoded = F.lit(None).cast("string")
     for name, i in _CLASS_CODES.items():
         decoded = F.when(F.col("__code") == i, F.lit(name)).otherwise(decoded)
-    return agg.withColumn("stored_classification", decoded).drop("__code")
+    flagged = F.array_sort(F.array_distinct(F.flatten(F.transform(F.col("__labels"), pair_sides))))
+    return agg.select(
+        "run_id", *[F.col(f"__v.{c}").alias(c) for c in ("environment", "trigger_type", "run_timestamp")],
+        "has_code_change", "exceeded", "any_flag",
+        decoded.alias("stored_classification"), flagged.alias("flagged_tables"))
+
+
+def touched_tables(changes: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per change, its run's flagged tables that occur in the diff text (see ``diff_touched_tables``)."""
+    c = distinct_changes(changes).select("run_id", "sql_diff")
+    j = c.join(facts.select("run_id", "flagged_tables"), "run_id", "left")
+    hits = F.filter(F.coalesce(F.col("flagged_tables"), F.array().cast("array<string>")),
+                    lambda name: F.instr(F.col("sql_diff"), name) > 0)
+    return j.select("run_id", F.array_sort(hits).alias("touched"))
 
 
 def decide(valid: DataFrame, facts: DataFrame, policy: DataFrame, touched: DataFrame) -> DataFrame:
@@ -245,7 +279,7 @@ def release_gate(facts: DataFrame, decisions: DataFrame) -> DataFrame:
     is the stored class, else the new triage decision, else NULL (missing or
     rejected verdict), which blocks.
     """
-    code = facts.where(F.col("trigger_type") == "code_change")
+    code = facts.where(F.col("has_code_change"))
     d = decisions.select("run_id", F.col("final_classification").alias("__decided"))
     j = code.join(d, "run_id", "left")
     decision = F.when(~F.col("exceeded"), F.lit("none")).otherwise(

@@ -170,14 +170,26 @@ SELECT {_COLS16} FROM check_results WHERE run_id = (SELECT min(run_id) FROM chec
 ORDER BY check_type, "table", metric
 """
 
-RUN_SUMMARIES_SQL = """
-SELECT run_id, environment, trigger_type, run_timestamp, count(*) AS total_checks,
-       count(*) FILTER (WHERE status = 'flag') AS flagged_checks,
-       CASE WHEN count(*) FILTER (WHERE status = 'flag') > 0 THEN 'flag' ELSE 'pass' END AS overall_status,
+# Per run: its most frequent combination of run and verdict fields (rn = 1),
+# ties to the later timestamp then larger values; totals over all its rows.
+RUN_PICK_SQL = """
+  WITH c AS (SELECT run_id, run_timestamp, environment, trigger_type, final_classification, confidence,
+                    pr_claims_no_impact, downgraded, count(*) AS n,
+                    count(*) FILTER (WHERE status = 'flag') AS f
+             FROM {source} GROUP BY ALL),
+  r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY n DESC, run_timestamp DESC, environment DESC,
+                   trigger_type DESC, final_classification DESC NULLS LAST, confidence DESC NULLS LAST,
+                   pr_claims_no_impact DESC NULLS LAST, downgraded DESC NULLS LAST) AS rn,
+                  sum(n) OVER (PARTITION BY run_id) AS total, sum(f) OVER (PARTITION BY run_id) AS flagged
+        FROM c)
+"""
+
+RUN_SUMMARIES_SQL = RUN_PICK_SQL.format(source="check_results") + """
+SELECT run_id, environment, trigger_type, run_timestamp, CAST(total AS BIGINT) AS total_checks,
+       CAST(flagged AS BIGINT) AS flagged_checks,
+       CASE WHEN flagged > 0 THEN 'flag' ELSE 'pass' END AS overall_status,
        final_classification, confidence, pr_claims_no_impact, downgraded
-FROM check_results
-GROUP BY run_id, environment, trigger_type, run_timestamp, final_classification, confidence,
-         pr_claims_no_impact, downgraded
+FROM r WHERE rn = 1
 """
 
 STATUS_BY_ENVIRONMENT_SQL = """
@@ -217,11 +229,11 @@ SELECT r.run_id, r.environment, r.trigger_type, r.run_timestamp, r.check_type, r
 FROM check_results r JOIN shown s ON r.run_id = s.run_id
 """
 
-CLASSIFICATION_HISTORY_SQL = """
+CLASSIFICATION_HISTORY_SQL = RUN_PICK_SQL.format(
+    source="(SELECT * FROM check_results WHERE trigger_type = 'code_change') cc") + """
 SELECT run_id, environment, run_timestamp, final_classification, confidence, pr_claims_no_impact, downgraded,
-       count(*) AS total_checks, count(*) FILTER (WHERE status = 'flag') AS flagged_checks
-FROM check_results WHERE trigger_type = 'code_change'
-GROUP BY run_id, environment, run_timestamp, final_classification, confidence, pr_claims_no_impact, downgraded
+       CAST(total AS BIGINT) AS total_checks, CAST(flagged AS BIGINT) AS flagged_checks
+FROM r WHERE rn = 1
 """
 
 FLAG_RATE_SQL = """

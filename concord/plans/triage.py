@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.operators import monitoring, store
+from concord.plans.history import RUN_PICK_SQL
 from concord.operators import triage as T
 from concord.session import run_folder
 from concord.sources.tables import read_table
@@ -38,7 +39,7 @@ def flagged_tables(spark: SparkSession, folder: str) -> DataFrame:
 def diff_touched_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Per code change, the run's flagged tables its diff text mentions."""
     results, changes, _, _ = _inputs(spark, folder)
-    return T.diff_touched_tables(changes, T.flagged_tables(results))
+    return T.touched_tables(changes, T.run_facts(results))
 
 
 def verdict_validate(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,8 +53,8 @@ def sanitize_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _decisions(results: DataFrame, changes: DataFrame, payloads: DataFrame, policy: DataFrame) -> DataFrame:
-    touched = T.diff_touched_tables(changes, T.flagged_tables(results))
-    return T.decide(T.validate_verdicts(payloads), T.run_facts(results), policy, touched)
+    facts = T.run_facts(results)
+    return T.decide(T.validate_verdicts(payloads), facts, policy, T.touched_tables(changes, facts))
 
 
 def triage_decision(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,19 +75,17 @@ def release_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _awaiting(facts: DataFrame) -> DataFrame:
-    return facts.where((F.col("trigger_type") == "code_change") & F.col("exceeded")
-                       & F.col("stored_classification").isNull())
+    return facts.where(F.col("has_code_change") & F.col("exceeded") & F.col("stored_classification").isNull())
 
 
 def evidence_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """One evidence text per flagged code-change run still awaiting a verdict."""
     results, changes, _, _ = _inputs(spark, folder)
     facts = T.run_facts(results)
-    nested = T.runs_nested(results).where(F.col("needs_triage"))
-    waiting = nested.join(facts.where(F.col("stored_classification").isNull()).select("run_id"),
-                          "run_id", "left_semi")
-    touched = T.diff_touched_tables(changes, T.flagged_tables(results))
-    return T.evidence_bundle(waiting, touched, changes)
+    waiting_ids = facts.where((F.col("trigger_type") == "code_change") & F.col("any_flag")
+                              & F.col("stored_classification").isNull()).select("run_id")
+    waiting = T.runs_nested(results.join(waiting_ids, "run_id", "left_semi"))
+    return T.evidence_bundle(waiting.where(F.col("needs_triage")), T.touched_tables(changes, facts), changes)
 
 
 def code_change_triage(spark: SparkSession, folder: str, output: str | None = None,
@@ -115,8 +114,7 @@ def code_change_triage(spark: SparkSession, folder: str, output: str | None = No
     validated = T.validate_verdicts(payloads)
     validated.where(~F.col("valid")).write.mode("overwrite").parquet(f"{base}/rejected_verdicts")
 
-    touched = T.diff_touched_tables(changes.join(awaiting.select("run_id"), "run_id", "left_semi"),
-                                    T.flagged_tables(pending))
+    touched = T.touched_tables(changes.join(awaiting.select("run_id"), "run_id", "left_semi"), facts)
     T.evidence_bundle(T.runs_nested(pending), touched, changes).write.mode("overwrite").parquet(f"{base}/evidence")
 
     decided = (T.decide(validated, facts, policy, touched)
@@ -181,14 +179,16 @@ def verdict_latency(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.verdict_latency(read_table(spark, folder, "check_results"), read_table(spark, folder, "verdict_payloads"))
 
 
-VERDICT_LATENCY_SQL = """
-WITH runs AS (SELECT run_id, environment, run_timestamp, count(final_classification) AS stored
-              FROM check_results WHERE trigger_type = 'code_change'
-              GROUP BY run_id, environment, run_timestamp HAVING bool_or(diff_pct > threshold)),
+VERDICT_LATENCY_SQL = RUN_PICK_SQL.format(source="check_results") + """,
+agg AS (SELECT run_id, bool_or(trigger_type = 'code_change') AS cc, bool_or(diff_pct > threshold) AS x,
+               count(final_classification) AS stored
+        FROM check_results GROUP BY run_id),
+runs AS (SELECT r.run_id, r.environment, r.run_timestamp, a.stored
+         FROM r JOIN agg a USING (run_id) WHERE r.rn = 1 AND a.cc AND a.x),
 first AS (SELECT run_id, min(received_at) AS received_at FROM verdict_payloads GROUP BY run_id),
-j AS (SELECT r.*, f.received_at,
-             (epoch_us(f.received_at) - epoch_us(r.run_timestamp)) / 3600000000.0 AS hours
-      FROM runs r LEFT JOIN first f USING (run_id))
+j AS (SELECT runs.*, f.received_at,
+             (epoch_us(f.received_at) - epoch_us(runs.run_timestamp)) / 3600000000.0 AS hours
+      FROM runs LEFT JOIN first f USING (run_id))
 SELECT environment, count(*) AS flagged_runs, count(received_at) AS runs_with_payload,
        count(*) FILTER (WHERE received_at IS NULL AND stored = 0) AS runs_waiting,
        avg(hours) AS avg_hours, min(hours) AS min_hours, max(hours) AS max_hours
