@@ -157,10 +157,11 @@ def lineage_closure(edges: DataFrame, nodes: DataFrame, max_depth: int | None =
     models = nodes.select("project_id", F.col("name").alias("mid")).distinct().withColumn("__model", F.lit(True))
     step = edges.select("project_id", F.col("model").alias("mid"), F.col("parent").alias("ancestor"),
                         F.col("kind").alias("ancestor_kind"))
-    reached = (step.select("project_id", F.col("mid").alias("model"), "ancestor", "ancestor_kind")
-               .withColumn("depth", F.lit(1)))
-    reached = _first_kind(reached).checkpoint()
-    frontier = reached
+    first = (step.select("project_id", F.col("mid").alias("model"), "ancestor", "ancestor_kind")
+             .withColumn("depth", F.lit(1)))
+    pieces = [_first_kind(first).checkpoint()]
+    reached = pieces[0]
+    frontier = pieces[0]
     depth = 1
     while max_depth is None or depth < max_depth:
         walk = (frontier.where(F.col("ancestor_kind") == "ref")
@@ -173,7 +174,9 @@ def lineage_closure(edges: DataFrame, nodes: DataFrame, max_depth: int | None =
         new = _first_kind(nxt).join(reached, ["project_id", "model", "ancestor"], "left_anti").checkpoint()
         if new.isEmpty():
             break
-        reached = reached.unionByName(new).checkpoint()
+        # A union of checkpointed pieces has a flat lineage; no second checkpoint needed.
+        pieces.append(new)
+        reached = reached.unionByName(new)
         frontier = new
         depth += 1
     return reached.select("project_id", "model", "ancestor", "ancestor_kind", F.col("depth").cast("int"))
