@@ -56,3 +56,8 @@ def changed_model_names(diff: Column) -> Column:
         lambda p: F.regexp_extract(F.element_at(F.split(p, r"[\\/]"), -1), r"^(.*)\.sql$", 1),
     )
     return F.array_distinct(F.filter(names, lambda n: n != F.lit("")))
+
+
+def sanitize_list(items: Column) -> Column:
+    """``sanitize`` applied to every item of an array, dropping items left empty."""
+    return F.filter(F.transform(items, sanitize), lambda s: s != F.lit(""))

@@ -203,3 +203,9 @@ def test_validation_matches_python_json(spark, request, which):
     rows = pq.read_table(f"{folder}/verdict_payloads.parquet").to_pylist()
     got = [r.valid for r in T.validate_verdicts(spark.createDataFrame(rows, schemas.VERDICT_PAYLOADS)).collect()]
     assert got == [_python_valid(r["payload"]) for r in rows]
+
+
+def test_sanitize_list_drops_empty_items(spark):
+    from concord.functions.text import sanitize_list
+    arr = F.array(F.lit("<b>keep</b>"), F.lit("<br/>"), F.lit("  \n"), F.lit("two\n\n\n\nlines"))
+    assert spark.range(1).select(sanitize_list(arr).alias("a")).first().a == ["keep", "two\n\nlines"]
