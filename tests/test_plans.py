@@ -43,3 +43,22 @@ def test_top_runs_limit_before_shuffle(spark, sf01):
     df = history.run_drilldown(spark, sf01)
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_aggregate_suite_scans_each_table_once(spark, sf01):
+    import re
+    df = reconciliation.recon_aggregate_suite(spark, sf01)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scanned = re.findall(r"FileScan parquet .*?/(\w+)\.parquet", plan)
+    for table in ("erp_headers", "erp_items", "wh_headers", "wh_items"):
+        assert scanned.count(table) == 1, scanned
+
+
+def test_no_cross_or_nested_loop_joins(spark, sf01):
+    for query in (reconciliation.recon_aggregate_suite, reconciliation.recon_sample_suite,
+                  triage.triage_decision, history.status_by_environment, catalog.model_columns):
+        df = query(spark, sf01)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
