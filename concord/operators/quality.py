@@ -8,10 +8,11 @@ NULL handling follows the usual warehouse test definitions: ``unique`` and
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -96,3 +97,52 @@ def summarize(assertions: Sequence[Assertion]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+
+
+def _safe(name: str) -> str:
+    return re.sub(r"[^A-Za-z0-9_]+", "_", name)
+
+
+def store_violations(spark: SparkSession, assertions: Sequence[Assertion], folder: str) -> DataFrame:
+    """Store every assertion's violating rows once and summarise from what was stored.
+
+    Not-null assertions on one relation share a single pass: rows with a NULL
+    in any checked column are stored once, tagged with ``null_columns``. Every
+    other assertion stores its violating rows (or key groups). The summary
+    (``failures`` and ``status`` per assertion) is counted from the stored
+    violations, so no table is scanned twice.
+    """
+    parts: list[DataFrame] = []
+    grouped: list[tuple[str, DataFrame, list[str]]] = []
+    for a in assertions:
+        if a.test != "not_null":
+            continue
+        entry = next((g for g in grouped if g[0] == a.table_name and g[1] is a.relation), None)
+        if entry is None:
+            entry = (a.table_name, a.relation, [])
+            grouped.append(entry)
+        entry[2].append(a.column_name)
+    for table, relation, columns in grouped:
+        path = f"{folder}/{_safe(table)}__not_null"
+        any_null = F.lit(False)
+        for c in columns:
+            any_null = any_null | F.col(c).isNull()
+        tags = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]), lambda x: x.isNotNull())
+        relation.where(any_null).withColumn("null_columns", tags).write.mode("overwrite").parquet(path)
+        stored = spark.read.parquet(path)
+        counts = stored.agg(*[F.count_if(F.array_contains("null_columns", c)).alias(c) for c in columns])
+        parts.append(counts.unpivot([], list(columns), "column_name", "failures").select(
+            F.lit(table).alias("table_name"), F.lit("not_null").alias("test"), "column_name",
+            F.col("failures").cast("long")))
+    for a in assertions:
+        if a.test == "not_null":
+            continue
+        path = f"{folder}/{_safe(f'{a.table_name}__{a.test}__{a.column_name or "rows"}')}"
+        a.violations.write.mode("overwrite").parquet(path)
+        parts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("failures")).select(
+            F.lit(a.table_name).alias("table_name"), F.lit(a.test).alias("test"),
+            F.lit(a.column_name).cast("string").alias("column_name"), F.col("failures").cast("long")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,23 +84,16 @@ def declared_assertions(layers: L.Layers) -> list[Q.Assertion]:
 def dq_suite(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the declared assertions over freshly built layers.
 
-    Writes the summary and, for each failed assertion, its violating rows
-    under ``output`` (a fresh folder by default). Returns the stored summary.
+    Stores every assertion's violating rows under ``output`` (a fresh folder
+    by default; passing assertions store none), then the summary counted from
+    them. Returns the stored summary.
     """
     base = output or run_folder(spark, "dq")
     layers = L.build_layers(spark, read_table(spark, folder, "wh_headers"),
                             read_table(spark, folder, "wh_items"), f"{base}/warehouse")
-    assertions = declared_assertions(layers)
-    Q.summarize(assertions).write.mode("overwrite").parquet(f"{base}/summary")
-    summary = spark.read.parquet(f"{base}/summary")
-    failed = {(r.table_name, r.test, r.column_name)
-              for r in summary.where(F.col("status") == "fail").select(
-                  "table_name", "test", "column_name").collect()}
-    for a in assertions:
-        if (a.table_name, a.test, a.column_name) in failed:
-            name = re.sub(r"[^A-Za-z0-9_]+", "_", f"{a.table_name}__{a.test}__{a.column_name or 'rows'}")
-            a.violations.write.mode("overwrite").parquet(f"{base}/violations/{name}")
-    return summary
+    summary = Q.store_violations(spark, declared_assertions(layers), f"{base}/violations")
+    summary.write.mode("overwrite").parquet(f"{base}/summary")
+    return spark.read.parquet(f"{base}/summary")
 
 
 # Reference SQL (DuckDB) for the assertions above, over the tables
