@@ -71,6 +71,7 @@ def test_archive_rollover_resets_only_after_clean_check(spark, sf01, tmp_path):
 
 
 def test_multiset_difference_counts_multiplicity(spark):
+    # Made-up rows with a repeat and a NULL.
     live = spark.createDataFrame([(1, None), (1, None), (2, "x")], "a int, b string")
     copy = spark.createDataFrame([(1, None), (3, "y")], "a int, b string")
     row = store.multiset_difference(live, copy).first()

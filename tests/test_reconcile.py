@@ -133,6 +133,7 @@ def test_keyed_match_with_odd_rows(spark):
 
 
 def test_keyed_diff_states(spark):
+    # Made-up lines: repeats, a missing key, an extra key, NULL values and a NULL key.
     src = spark.createDataFrame([(1, 1, "A", 1, Decimal("1.00")), (1, 1, "A", 1, Decimal("1.00")),
                                  (2, 1, "B", 1, Decimal("1.00")), (3, 1, "C", 1, Decimal("1.00")),
                                  (4, 1, None, None, None)], ITEM_SCHEMA)
@@ -160,6 +161,7 @@ def test_filters(spark, sf01):
 
 
 def test_prep_rules(spark):
+    # Made-up headers with odd statuses (mixed case, NULL, repeated order) and their lines.
     headers = spark.createDataFrame([
         (1, "C1", dt.date(2026, 1, 5), "completed"), (2, "C1", dt.date(2026, 1, 6), "cancelled"),
         (3, "C2", dt.date(2026, 2, 1), "Cancelled"), (4, "C2", dt.date(2026, 2, 1), None),

@@ -35,6 +35,7 @@ DECISION_TABLE = [
 
 
 def test_decision_table(spark):
+    # Made-up verdicts, run facts and touched tables, one run per table row.
     policy = spark.createDataFrame(POLICY, schemas.ENV_POLICY)
     valid, facts, touched = [], [], []
     for i, (raw, conf, claim, is_touched, exceeded, _, _) in enumerate(DECISION_TABLE):
@@ -56,6 +57,7 @@ def test_decision_table(spark):
 
 
 def test_rule_fired_names_the_rule(spark):
+    # Made-up verdicts for two runs.
     policy = spark.createDataFrame(POLICY, schemas.ENV_POLICY)
     v = spark.createDataFrame([("a", True, "expected", 0.1, "r", False), ("b", True, "expected", 0.1, "r", True)],
                               "run_id string, valid boolean, classification string, confidence double, "
@@ -126,6 +128,7 @@ def test_pair_sides(spark):
 
 
 def _results(spark, rows):
+    """Made-up history rows from (run, trigger, pair label, divergence)."""
     full = [(r[0], "dev", r[1], dt.datetime(2026, 9, 1), "aggregate", r[2], "row_count", 100.0, 90.0,
              r[3], 5.0, "flag" if r[3] > 5.0 else "pass", None, None, None, None) for r in rows]
     return spark.createDataFrame(full, schemas.RESULTS)
@@ -137,6 +140,7 @@ def test_touched_tables_substring_rule(spark):
         ("r1", "code_change", "vbak -> landing_vbak", 1.0),
         ("r2", "code_change", "vbak -> landing_vbak", 1.0),
     ])
+    # Made-up code changes (one repeated) for the two runs.
     changes = spark.createDataFrame([
         ("r1", 1, dt.datetime(2026, 9, 1), "+++ b/dbt_project/models/landing/landing_vbap.sql", "x"),
         ("r1", 1, dt.datetime(2026, 9, 1), "+++ b/dbt_project/models/landing/landing_vbap.sql", "x"),
