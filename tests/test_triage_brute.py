@@ -104,3 +104,53 @@ def test_decisions_and_gate_match_python(spark, request, which):
         blocking = run["exceeded"] and (decision is None or decision in ("needs_review", "anomaly"))
         want[run_id] = (decision, blocking, run["flag"])
     assert gate == want
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_nested_runs_match_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    rows = pq.read_table(f"{folder}/check_results.parquet").to_pylist()
+    fields = ["check_type", "table", "metric", "source_value", "target_value", "diff_pct", "threshold", "status"]
+    want = defaultdict(list)
+    for r in rows:
+        want[r["run_id"]].append(tuple(r[f] for f in fields))
+    runs = _runs(folder)
+    got = {r.run_id: r for r in P.runs_nested(spark, folder).collect()}
+    assert set(got) == set(want)
+    for run_id, items in want.items():
+        row = got[run_id]
+        assert [tuple(x) for x in row.results] == sorted(items)
+        assert row.has_flags == runs[run_id]["flag"]
+        assert row.environment == runs[run_id]["environment"]
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_code_change_triage_matches_python(spark, request, which, tmp_path):
+    folder = request.getfixturevalue(which)
+    runs, decisions = _expected(folder)
+    got = {r.run_id: (r.final_classification, r.downgraded, r.blocking)
+           for r in P.code_change_triage(spark, folder, output=str(tmp_path / "triage")).collect()}
+    want = {}
+    for run_id, run in runs.items():
+        if run["code_change"] and run["exceeded"] and run["stored"] is None:
+            d = decisions.get(run_id)
+            final = d[1] if d else None
+            want[run_id] = (final, d[2] if d else None, final is None or final in ("needs_review", "anomaly"))
+    assert got == want
+
+
+def test_outbox_bodies(spark, sf01):
+    from concord.functions.text import sanitize
+    from pyspark.sql import functions as F
+    _, decisions = _expected(sf01)
+    out = {r.run_id: r for r in P.action_outbox(spark, sf01).collect()}
+    assert set(out) == set(decisions)
+    payloads = {p["run_id"]: _valid(p["payload"]) for p in pq.read_table(f"{sf01}/verdict_payloads.parquet").to_pylist()}
+    for run_id, (raw, final, downgraded, _) in decisions.items():
+        row = out[run_id]
+        assert row.action == {"expected": "doc_update", "needs_review": "notification", "anomaly": "ticket"}[final]
+        conf = f"{payloads[run_id]['confidence']:.2f}"
+        cleaned = spark.range(1).select(sanitize(F.lit(payloads[run_id]["reasoning"])).alias("c")).first().c
+        assert final in row.body and conf in row.body and cleaned in row.body
+        if downgraded:
+            assert raw in row.body
