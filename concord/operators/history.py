@@ -28,7 +28,9 @@ CLASSIFICATION_HISTORY_COLUMNS = ["run_id", "environment", "run_timestamp", "fin
 def _since_filter(df: DataFrame, since: dt.datetime | str | None) -> DataFrame:
     if since is None:
         return df
-    cutoff = F.lit(since).cast("timestamp_ntz")
+    text = since.isoformat(sep=" ") if isinstance(since, dt.datetime) else str(since)
+    # Through text, so the cutoff never passes a session time zone.
+    cutoff = F.lit(text).cast("timestamp_ntz")
     out = df.where(F.col("run_timestamp") >= cutoff)
     if "run_month" in df.columns:
         # Stored history is partitioned by run month: prune whole folders too.
