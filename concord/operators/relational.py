@@ -108,21 +108,26 @@ def match_rows(source: DataFrame, target: DataFrame, keys: Sequence[str],
     """Source rows plus ``matched``: a target row has equal keys and agrees on ``compare``.
 
     Keys match with ``=``, so a NULL key never matches; compared values match
-    null-safely. Target rows are reduced to their distinct (keys, values)
-    tuples first, so repeated target keys never multiply source rows and the
-    join stays a plain shuffled equi-join on all the columns.
+    null-safely, as one struct (struct equality treats NULL fields as equal).
+    Target rows are reduced to their distinct (keys, values) tuples first, so
+    repeated target keys never multiply source rows; the join keys are exactly
+    the distinct's grouping keys, so the target is shuffled once.
     """
     prefix = "__t_"
-    cols = list(keys) + list(compare)
     keys_present = F.lit(True)
     for k in keys:
         keys_present = keys_present & F.col(prefix + k).isNotNull()
-    tuples = (_target_view(target, cols, mapping, prefix)
+    tuples = (_target_view(target, list(keys) + list(compare), mapping, prefix)
               .where(keys_present)
+              .select(*[F.col(prefix + k) for k in keys],
+                      F.struct(*[F.col(prefix + c).alias(c) for c in compare]).alias("__t_values"))
               .distinct()
               .withColumn("__hit", F.lit(True)))
-    src = source.alias("__s")
-    joined = src.join(tuples, _match_condition(keys, compare, src, prefix), "left")
+    src = source.withColumn("__s_values", F.struct(*[F.col(c) for c in compare]))
+    cond = F.col("__s_values") == F.col("__t_values")
+    for k in keys:
+        cond = cond & (src[k] == F.col(prefix + k))
+    joined = src.join(tuples, cond, "left")
     return joined.select(*[src[c] for c in source.columns],
                          F.coalesce(F.col("__hit"), F.lit(False)).alias("matched"))
 
