@@ -39,6 +39,7 @@ def _runs(folder):
         stored = [r["final_classification"] for r in rs if r["final_classification"] is not None]
         runs[run_id] = {
             "environment": best[1],
+            "trigger_type": best[2],
             "code_change": any(r["trigger_type"] == "code_change" for r in rs),
             "exceeded": any(r["diff_pct"] > r["threshold"] for r in rs),
             "flag": any(r["status"] == "flag" for r in rs),
@@ -122,6 +123,8 @@ def test_nested_runs_match_python(spark, request, which):
         assert [tuple(x) for x in row.results] == sorted(items)
         assert row.has_flags == runs[run_id]["flag"]
         assert row.environment == runs[run_id]["environment"]
+        assert row.trigger_type == runs[run_id]["trigger_type"]
+        assert row.needs_triage == (runs[run_id]["flag"] and runs[run_id]["trigger_type"] == "code_change")
 
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])
@@ -154,3 +157,24 @@ def test_outbox_bodies(spark, sf01):
         assert final in row.body and conf in row.body and cleaned in row.body
         if downgraded:
             assert raw in row.body
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_evidence_covers_waiting_runs(spark, request, which):
+    folder = request.getfixturevalue(which)
+    runs = _runs(folder)
+    changes = {}
+    for c in pq.read_table(f"{folder}/change_requests.parquet").to_pylist():
+        changes.setdefault(c["run_id"], c)
+    got = {r.run_id: r.evidence for r in P.evidence_bundle(spark, folder).collect()}
+    want = {run_id for run_id, run in runs.items()
+            if run["flag"] and run["trigger_type"] == "code_change" and run["stored"] is None}
+    assert set(got) == want
+    for run_id in want:
+        text = got[run_id]
+        assert runs[run_id]["environment"] in text
+        change = changes.get(run_id)
+        if change is not None:
+            assert change["sql_diff"] in text
+            if change["pr_description"]:
+                assert change["pr_description"] in text
