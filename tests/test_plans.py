@@ -62,3 +62,15 @@ def test_no_cross_or_nested_loop_joins(spark, sf01):
         df.collect()
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("query", [
+    history.history_dashboard, history.latest_per_trigger, history.flag_trend, history.run_drilldown,
+    reconciliation.load_latency, reconciliation.keyed_row_match, triage.runs_nested, catalog.model_columns,
+])
+def test_no_unpartitioned_window(spark, sf01, query):
+    import re
+    plan = _plan(query(spark, sf01))
+    for line in plan.split("\n"):
+        if "Window [" in line:
+            assert not re.search(r"\], \[\], \[", line), line
