@@ -64,13 +64,38 @@ def test_no_cross_or_nested_loop_joins(spark, sf01):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def _partitioned(line: str) -> bool:
+    """Whether a Window node's spec starts with a partition expression.
+
+    ``windowspecdefinition(partition..., order..., frame)``: without a
+    partition spec the first argument is a sort order or the frame.
+    """
+    rest = line[line.index("windowspecdefinition(") + len("windowspecdefinition("):]
+    depth, first = 0, ""
+    for ch in rest:
+        if ch == "," and depth == 0:
+            break
+        depth += ch == "("
+        depth -= ch == ")"
+        first += ch
+    first = first.strip()
+    return not (first.startswith("specifiedwindowframe") or " ASC NULLS" in first or " DESC NULLS" in first)
+
+
+def test_window_check_detects_missing_partition(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    whole = spark.range(5).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    split = spark.range(5).withColumn("r", F.row_number().over(Window.partitionBy(F.col("id") % 2).orderBy("id")))
+    assert [_partitioned(x) for x in _plan(whole).split("\n") if "Window [" in x] == [False]
+    assert [_partitioned(x) for x in _plan(split).split("\n") if "Window [" in x] == [True]
+
+
 @pytest.mark.parametrize("query", [
     history.history_dashboard, history.latest_per_trigger, history.flag_trend, history.run_drilldown,
     reconciliation.load_latency, reconciliation.keyed_row_match, triage.runs_nested, catalog.model_columns,
 ])
 def test_no_unpartitioned_window(spark, sf01, query):
-    import re
-    plan = _plan(query(spark, sf01))
-    for line in plan.split("\n"):
+    for line in _plan(query(spark, sf01)).split("\n"):
         if "Window [" in line:
-            assert not re.search(r"\], \[\], \[", line), line
+            assert _partitioned(line), line
