@@ -20,3 +20,14 @@ def test_dq_suite_keeps_violations(spark, odd, tmp_path):
         assert nulls.where(F.array_contains("null_columns", column)).count() == row.failures
         assert nulls.where(F.array_contains("null_columns", column) & F.col(column).isNotNull()).count() == 0
         assert row.status == ("fail" if row.failures else "pass")
+
+
+def test_lazy_summary_equals_stored_summary(spark, odd, tmp_path):
+    from concord.operators import layers as L
+    from concord.operators import quality as Q
+    built = L.build_layers(spark, spark.read.parquet(f"{odd}/wh_headers.parquet"),
+                           spark.read.parquet(f"{odd}/wh_items.parquet"), str(tmp_path / "wh"))
+    assertions = P.declared_assertions(built)
+    lazy = sorted(tuple(r) for r in Q.summarize(assertions).collect())
+    stored = sorted(tuple(r) for r in Q.store_violations(spark, assertions, str(tmp_path / "v")).collect())
+    assert lazy == stored and len(lazy) == 19
