@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from concord import schemas
@@ -89,7 +89,7 @@ def run_value_combos(results: DataFrame, **extra) -> DataFrame:
         F.count(F.lit(1)).alias("__n"), *[c.alias(name) for name, c in extra.items()])
 
 
-def run_value_pick() -> "F.Column":
+def run_value_pick() -> Column:
     """The run's values: the combination held by the most rows, ties broken by ``RUN_VALUE_ORDER``."""
     return F.max(F.struct(F.col("__n"), *[F.col(c) for c in RUN_VALUE_ORDER]))
 
