@@ -206,3 +206,20 @@ def test_history_compaction_keeps_rows(spark, sf01, tmp_path):
     after = sorted(map(tuple, store.read_history(spark, history).collect()), key=repr)
     assert before == after and len(after) == 27
     assert len(spark.read.parquet(history).inputFiles()) < files_before
+
+
+def test_empty_item_tables(spark, sf01, tmp_path):
+    folder = tmp_path / "empty"
+    for name in ("erp_headers", "wh_headers", "env_policy"):
+        spark.read.parquet(f"{sf01}/{name}.parquet").write.parquet(str(folder / f"{name}.parquet"))
+    # Made-up empty item extracts: the tables exist but hold no lines.
+    spark.createDataFrame([], schemas.ERP_ITEMS).write.parquet(str(folder / "erp_items.parquet"))
+    spark.createDataFrame([], schemas.WH_ITEMS).write.parquet(str(folder / "wh_items.parquet"))
+    rows = {(r.table, r.metric): r for r in P.recon_run(spark, str(folder)).collect()}
+    assert len(rows) == 9
+    for (table, metric), r in rows.items():
+        if table.startswith("vbak"):
+            continue
+        assert (r.source_value, r.target_value, r.diff_pct, r.status) == (0.0, 0.0, 0.0, "pass")
+    assert P.keyed_diff(spark, str(folder)).count() == 0
+    assert {r.function: r.value for r in P.column_aggregates(spark, str(folder)).collect()}["avg"] == 0.0
