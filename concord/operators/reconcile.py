@@ -202,9 +202,11 @@ def sample_checks(spark: SparkSession, pairs: Sequence[PairSpec], policy: DataFr
     ``source_value`` is the number of sampled rows and ``target_value`` the
     number found in the target with equal values; the divergence of the two
     is the mismatch share. Target-only rows are not seen. Pairs sharing a
-    source share one sample.
+    source share one sample, and identical lookups (same sample, target,
+    keys, values and names) run once.
     """
     samples: list[tuple[DataFrame, DataFrame]] = []
+    lookups: list[tuple[tuple, DataFrame]] = []
     parts, checks = [], []
     for ordinal, pair in enumerate(pairs):
         cached = next((smp for src, smp in samples if src is pair.source), None)
@@ -217,7 +219,12 @@ def sample_checks(spark: SparkSession, pairs: Sequence[PairSpec], policy: DataFr
                 shared_dir(spark)
                 cached = cached.checkpoint()
             samples.append((pair.source, cached))
-        counts = sample_match_counts(cached, pair.target, pair.keys, pair.compare, pair.mapping, n)
+        lookup = (id(cached), id(pair.target), tuple(pair.keys), tuple(pair.compare),
+                  tuple(sorted(pair.mapping.items())))
+        counts = next((c for key, c in lookups if key == lookup), None)
+        if counts is None:
+            counts = sample_match_counts(cached, pair.target, pair.keys, pair.compare, pair.mapping, n)
+            lookups.append((lookup, counts))
         parts.append(counts.select(F.col("sampled").alias(f"sampled_{ordinal}"),
                                    F.col("matched").alias(f"matched_{ordinal}")))
         checks.append((pair.label, "sample_mismatch_pct", "sample_mismatch_pct",

@@ -43,18 +43,25 @@ def _warehouse(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def sales_pairs(erp_headers: DataFrame, erp_items: DataFrame, landing_vbak: DataFrame,
-                landing_vbap: DataFrame, prep: DataFrame, serve: DataFrame) -> list[R.PairSpec]:
-    """The four sales pairs at row level; the population DataFrame is shared by two of them."""
+                landing_vbap: DataFrame, prep: DataFrame, serve: DataFrame | None = None) -> list[R.PairSpec]:
+    """The four sales pairs at row level; the population DataFrame is shared by two of them.
+
+    Without a stored ``serve`` table, serve is prep renamed, so the serve pair
+    looks up prep itself (under prep's names) and shares prep's lookups.
+    """
     population = R.recon_population(erp_items, erp_headers)
     label = R.POPULATION_LABEL
     serve_map = {k: v for k, v in L.SERVE_RENAMES.items() if k != "status"}
+    serve_pair = (R.PairSpec(f"{label} -> serve_sales_orders", population, prep, "net_value",
+                             ITEM_KEYS, ITEM_VALUES) if serve is None else
+                  R.PairSpec(f"{label} -> serve_sales_orders", population, serve, "net_value",
+                             ITEM_KEYS, ITEM_VALUES, serve_map))
     return [
         R.PairSpec("vbak -> landing_vbak", erp_headers, landing_vbak),
         R.PairSpec("vbap -> landing_vbap", erp_items, landing_vbap, "net_value"),
         R.PairSpec(f"{label} -> prep_sales_orders", population, prep, "net_value",
                    ITEM_KEYS, ITEM_VALUES),
-        R.PairSpec(f"{label} -> serve_sales_orders", population, serve, "net_value",
-                   ITEM_KEYS, ITEM_VALUES, serve_map),
+        serve_pair,
     ]
 
 
@@ -95,8 +102,7 @@ def _lazy_pairs(spark: SparkSession, folder: str) -> list[R.PairSpec]:
     eh, ei = _source(spark, folder)
     wh, wi = _warehouse(spark, folder)
     vbak, vbap = L.landing_headers(wh), L.landing_items(wi)
-    prep = L.prep_sales_orders(vbak, vbap)
-    return sales_pairs(eh, ei, vbak, vbap, prep, L.serve_sales_orders(prep))
+    return sales_pairs(eh, ei, vbak, vbap, L.prep_sales_orders(vbak, vbap))
 
 
 def recon_population(spark: SparkSession, folder: str) -> DataFrame:
