@@ -8,11 +8,33 @@ from pyspark.sql import functions as F
 from concord.operators import classifier as M
 from concord.sources.tables import read_table
 
+# Share of triaged runs held out to measure the model, and the split's seed.
+HOLDOUT_SHARE = 0.2
+HOLDOUT_SEED = 7
+
 
 def verdict_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on triaged runs of the history; predict for flagged runs without a verdict."""
+    """Train on triaged runs of the history; predict for flagged runs without a verdict.
+
+    Every prediction carries the model's accuracy on held-out triaged runs and
+    the accuracy of always answering the most frequent class there, so a
+    model without skill is visible as such.
+    """
     feats = M.run_features(read_table(spark, folder, "check_results"),
                            read_table(spark, folder, "change_requests"))
-    model = M.fit(feats)
+    labelled = feats.where(F.col("final_classification").isNotNull())
+    train, held = labelled.randomSplit([1.0 - HOLDOUT_SHARE, HOLDOUT_SHARE], seed=HOLDOUT_SEED)
+    scored = M.predict(M.fit(train), held).join(held.select("run_id", "final_classification"), "run_id")
+    accuracy = scored.agg(F.avg((F.col("predicted_classification") == F.col("final_classification"))
+                                .cast("double"))).first()[0]
+    majority = (train.groupBy("final_classification").count()
+                .orderBy(F.desc("count"), "final_classification").first())
+    baseline = None
+    if majority is not None:
+        baseline = held.agg(F.avg((F.col("final_classification") == majority[0]).cast("double"))).first()[0]
+    model = M.fit(labelled)
     waiting = feats.where(F.col("exceeded") & F.col("final_classification").isNull())
-    return M.predict(model, waiting)
+    return M.predict(model, waiting).withColumns({
+        "holdout_accuracy": F.lit(accuracy).cast("double"),
+        "majority_accuracy": F.lit(baseline).cast("double"),
+    })

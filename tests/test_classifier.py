@@ -49,3 +49,5 @@ def test_scores_every_waiting_run(spark, sf01):
                .where("x AND c = 0").count())
     assert out.count() == waiting
     assert {r[0] for r in out.select("predicted_classification").distinct().collect()} <= set(schemas.CLASSIFICATIONS)
+    skill = out.select("holdout_accuracy", "majority_accuracy").distinct().collect()
+    assert len(skill) <= 1 and all(v is None or 0.0 <= v <= 1.0 for row in skill for v in row)
