@@ -21,19 +21,17 @@ import json
 import os
 import re
 import struct
-from collections.abc import Callable
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from concord.llm.texts import WordTable, text_function
+
 END = "\uffff"
-WORD_TABLE_SIZE = 400_000
-PAIR_TABLE_SIZE = 1_000_000
+PAIR_TABLE_SIZE = 250_000
 
 # Latin text and common punctuation, where Python's and the tokenizer file's
 # character classes agree. Texts with other characters take the library's own
@@ -52,7 +50,7 @@ def _byte_characters() -> list[str]:
     return [table[b] for b in range(256)]
 
 
-class WordEncoder(dict):
+class WordEncoder(WordTable):
     """Ids of words, as packed bytes; a word that is not yet known is encoded on first use."""
 
     def __init__(self, definition: str):
@@ -72,7 +70,7 @@ class WordEncoder(dict):
             self.merged[ids] = rank
             self.parts[token] = ids
             self.formed[token] = rank
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}  # by left << 32 | right
         self.automaton = ahocorasick.Automaton()
         for text, token in self.vocabulary.items():
             if self._reachable(token):
@@ -109,7 +107,7 @@ class WordEncoder(dict):
         """Whether merging in rank order leaves these neighbours as they are; kept for next time."""
         if len(self.pairs) >= PAIR_TABLE_SIZE:
             self.pairs.clear()
-        self.pairs[left, right] = fits = self._undisturbed(left, right, float("inf"))
+        self.pairs[left << 32 | right] = fits = self._undisturbed(left, right, float("inf"))
         return fits
 
     def _reachable(self, token: int) -> bool:
@@ -135,7 +133,7 @@ class WordEncoder(dict):
                 if place + length in reached:
                     continue
                 if before >= 0:
-                    fits = pairs.get((before, token))
+                    fits = pairs.get(before << 32 | token)
                     if not (self.compatible(before, token) if fits is None else fits):
                         continue
                 path.append(token)
@@ -152,11 +150,9 @@ class WordEncoder(dict):
                 before = path[-1] if path else -1
         return path
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= WORD_TABLE_SIZE:
-            self.clear()
-        self[word] = packed = struct.pack(f"<{len(ids := self.segment(word))}I", *ids)
-        return packed
+    def value_of(self, word: str) -> bytes:
+        ids = self.segment(word)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _words(self, text: str) -> list[str]:
         if not _UNCOMMON.search(text):
@@ -200,18 +196,6 @@ class OffsetDecoder:
         return self.bytes[places].tobytes().decode()
 
 
-_LOADED: dict[tuple[type, int], object] = {}
-
-
-def loaded(kind: Callable, definition: Broadcast):
-    """One encoder or decoder for each worker process and tokenizer file."""
-    key = kind, hash(definition.value)
-    if key not in _LOADED:
-        _LOADED.clear() if len(_LOADED) > 3 else None
-        _LOADED[key] = kind(definition.value)
-    return _LOADED[key]
-
-
 def tokenizer_definition(spark: SparkSession, file: str = "word_bpe_49k.json", folder: str | None = None) -> Broadcast:
     """The text of a tokenizer file, sent to every executor; its size doesn't depend on the data."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], file), encoding="utf-8") as f:
@@ -220,20 +204,12 @@ def tokenizer_definition(spark: SparkSession, file: str = "word_bpe_49k.json", f
 
 def encoded(text: Column, definition: Broadcast) -> Column:
     """Packed token ids of a text column."""
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(loaded(WordEncoder, definition).encode)
-
-    return encode(text)
+    return text_function(lambda: WordEncoder.made_from(definition.value).encode, "binary")(text)
 
 
 def decoded(ids: Column, definition: Broadcast) -> Column:
     """The text that packed token ids stand for."""
-    @F.pandas_udf("string")
-    def decode(packed: pd.Series) -> pd.Series:
-        return packed.map(loaded(OffsetDecoder, definition).decode)
-
-    return decode(ids)
+    return text_function(lambda: OffsetDecoder(definition.value).decode, "string")(ids)
 
 
 def unpack_ids(packed: bytes) -> list[int]:

@@ -1,6 +1,6 @@
 """A quality classifier of supervised subword embeddings.
 
-Every word stands for itself and for its runs of three and four characters, each
+Every word stands for itself and for its runs of three and four bytes, each
 of which has a learned vector in one of BUCKETS places by its hash; a word that
 follows itself adds one more feature. A document is the average of the vectors of
 all its features, and a softmax layer turns it into the chance of each label.
@@ -24,11 +24,10 @@ from collections import Counter
 from itertools import chain, islice
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concord.llm.texts import WORD, WORD_TABLE_SIZE
+from concord.llm.texts import WordTable, text_function
 from concord.sources.tables import read_table
 
 BUCKETS = 1 << 16
@@ -42,21 +41,26 @@ FOLDS = 5
 AGAIN = crc32(b"\0again") % BUCKETS
 
 
-def word_features(word: str) -> list[int]:
-    """Buckets of a word and of its character runs."""
-    text = f"<{word}>".encode("utf-8", "surrogatepass")
+def words_of(text: str | None) -> list[bytes]:
+    """Words between white space, as UTF-8."""
+    return (text or "").encode("utf-8", "surrogatepass").split()
+
+
+def word_features(word: bytes) -> list[int]:
+    """Buckets of a word and of its runs of bytes."""
+    text = b"<%b>" % word
     return [crc32(text) % BUCKETS, *(
         crc32(text[i:i + n]) % BUCKETS for n in RUNS for i in range(len(text) - n + 1))]
 
 
-def repeats(words: list[str]) -> int:
+def repeats(words: list[bytes]) -> int:
     """Words that follow themselves."""
     return sum(map(operator.eq, words, islice(words, 1, None)))
 
 
-def document_features(text: str | None, known: dict[str, list[int]]) -> tuple[np.ndarray, np.ndarray]:
+def document_features(text: str | None, known: dict[bytes, list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of a text and the share that each has in the average."""
-    times = Counter(words := WORD.findall(text or ""))
+    times = Counter(words := words_of(text))
     features = [known.get(word) or known.setdefault(word, word_features(word)) for word in times]
     counts = np.bincount(
         np.fromiter(chain.from_iterable(features), np.int64),
@@ -74,7 +78,7 @@ class Classifier:
         vectors = random.uniform(-1, 1, (BUCKETS, DIMENSIONS)).astype(np.float32) / DIMENSIONS
         layer = np.zeros((DIMENSIONS, 2), np.float32)
         bias = np.zeros(2, np.float32)
-        known: dict[str, list[int]] = {}
+        known: dict[bytes, list[int]] = {}
         features = [document_features(text, known) for text in texts]
         steps, step = EPOCHS * len(texts), 0
         for _ in range(EPOCHS):
@@ -96,7 +100,7 @@ class Classifier:
         self.bias = float(bias[1] - bias[0])
 
 
-class Scorer(dict):
+class Scorer(WordTable):
     """Scores texts; keeps each word's sum of weights, and as imaginary part its number of features."""
 
     def __init__(self, model: Classifier):
@@ -104,15 +108,12 @@ class Scorer(dict):
         self.model = model
         self.again = complex(model.weights[AGAIN], 1)
 
-    def __missing__(self, word: str) -> complex:
-        if len(self) >= WORD_TABLE_SIZE:
-            self.clear()
+    def value_of(self, word: bytes) -> complex:
         features = word_features(word)
-        self[word] = value = complex(self.model.weights[features].sum(), len(features))
-        return value
+        return complex(self.model.weights[features].sum(), len(features))
 
     def score(self, text: str | None) -> float:
-        words = WORD.findall(text or "")
+        words = words_of(text)
         total = sum(map(self.__getitem__, words), self.again * repeats(words))
         return float(1 / (1 + np.exp(-total.real / max(total.imag, 1) - self.model.bias)))
 
@@ -132,22 +133,11 @@ def fitted_classifier(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     return Classifier([r["text"] for r in rows], [r["quality"] for r in rows])
 
 
-_SCORERS: dict[int, Scorer] = {}
-
-
 def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
     """The chance that a document's label is 1, from its ``text`` alone; fits the model first."""
     shared = docs.sparkSession.sparkContext.broadcast(fitted_classifier(docs, labels))
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        model = shared.value
-        if id(model) not in _SCORERS:
-            _SCORERS.clear()
-            _SCORERS[id(model)] = Scorer(model)
-        return texts.map(_SCORERS[id(model)].score).astype(float)
-
-    return score("text")
+    return text_function(lambda: Scorer.made_from(shared.value).score, "double")("text")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -24,11 +24,11 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.llm.page_samples import labelled_pages
+from concord.llm.texts import text_function
 from concord.sources.tables import read_table
 
 SAMPLES = 600
@@ -191,11 +191,7 @@ def main_text(spark: SparkSession, source: Column) -> Column:
     """The main text of a column of pages."""
     model = spark.sparkContext.broadcast(TreeModel())
 
-    @F.pandas_udf("string")
-    def extract(pages: pd.Series) -> pd.Series:
-        return pages.map(model.value.main_text)
-
-    return extract(source)
+    return text_function(lambda: model.value.main_text, "string")(source)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,15 +18,16 @@ sequences. Columns named like those added are replaced.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 
-import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from concord.llm.bpe import WordEncoder, loaded, tokenizer_definition
+from concord.llm.bpe import WordEncoder, tokenizer_definition
+from concord.llm.texts import text_function
 from concord.session import run_folder
 from concord.sources.tables import read_table
 
@@ -36,14 +37,14 @@ END_TOKEN = (0).to_bytes(4, "little")
 
 def token_pieces(docs: DataFrame, definition: Broadcast, capacity: int = CAPACITY) -> DataFrame:
     """One row for each piece of each document: doc_id, piece, start, length and its packed ids."""
-    @F.pandas_udf("array<binary>")
-    def cut(texts: pd.Series) -> pd.Series:
-        encode = loaded(WordEncoder, definition).encode
-        step = 4 * capacity
-        return texts.map(lambda text: [
-            ids[i:i + step] for ids in (encode(text) + END_TOKEN,) for i in range(0, len(ids), step)])
-
-    pieces = docs.select("doc_id", F.posexplode(cut("text")).alias("piece", "ids"))
+    step = 4 * capacity
+
+    def cut(encode: Callable[[str | None], bytes], text: str | None) -> list[bytes]:
+        ids = encode(text) + END_TOKEN
+        return [ids[i:i + step] for i in range(0, len(ids), step)]
+
+    cuts = text_function(lambda: partial(cut, WordEncoder.made_from(definition.value).encode), "array<binary>")
+    pieces = docs.select("doc_id", F.posexplode(cuts("text")).alias("piece", "ids"))
     return pieces.select(
         "doc_id", "piece", (F.col("piece").cast("long") * capacity).alias("start"),
         (F.octet_length("ids") / 4).cast("long").alias("length"), "ids")

@@ -21,10 +21,10 @@ import re
 from collections.abc import Iterator
 
 import ahocorasick
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concord.llm.texts import text_function
 from concord.sources.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone", "url", "account"]
@@ -118,20 +118,19 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 def personal_data(text: Column) -> Column:
     """The items of a text column, as an array of kind, start and end."""
-    @F.pandas_udf(SPANS)
-    def find(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: [dict(zip(("kind", "start", "end"), x)) for x in find_spans(text)])
+    def find(value: str | None) -> list[dict]:
+        return [dict(zip(("kind", "start", "end"), span)) for span in find_spans(value)]
 
-    return find(text)
+    return text_function(lambda: find, SPANS)(text)
 
 
 def masked(text: Column) -> Column:
     """The text with every item replaced by its kind in brackets; overlapping items become one."""
-    @F.pandas_udf("string")
-    def mask(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: None if text is None else "".join(_masked_parts(text)))
+    return text_function(lambda: _mask, "string")(text)
 
-    return mask(text)
+
+def _mask(text: str | None) -> str | None:
+    return None if text is None else "".join(_masked_parts(text))
 
 
 def _masked_parts(text: str) -> Iterator[str]:

@@ -1,7 +1,7 @@
 """Near-duplicate documents by a chosen-path join on the Jaccard similarity of word shingles.
 
-A document is the set of its runs of five words, in lower case and without
-punctuation. Similar sets share most of their shingles, so the join splits all
+A document is the set of its runs of five words, in lower case, where white space
+and ASCII punctuation lie between words. Similar sets share most of their shingles, so the join splits all
 sets again and again by sampled shingles: in each run, a set goes to one bucket
 for each of its shingles that a hash selects, 1 / (similarity * size of the set)
 of them on average. Buckets of one set end there. Buckets of up to BUCKET sets are
@@ -23,7 +23,6 @@ without words is alone in its class. Repeated rows are copies.
 from __future__ import annotations
 
 import math
-import re
 
 import numpy as np
 import pandas as pd
@@ -31,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.llm.components import component_roots
-from concord.llm.texts import WordHashes
+from concord.llm.texts import PUNCTUATION, run_hashes, small_batches, word_hashes
 from concord.session import run_folder
 from concord.sources.tables import read_table
 
@@ -43,10 +42,8 @@ BUCKET = 512
 SKETCH = 64
 SKETCH_MATCHES = 0.6  # four standard deviations below the threshold
 
-_WORDS = re.compile(r"\w+")
-_HASHES = WordHashes()
 _RANDOM = np.random.default_rng(11)
-_FACTORS = _RANDOM.integers(1, 2**63, SHINGLE, np.uint64) * np.uint64(2) + np.uint64(1)
+_KEY_FACTORS = _RANDOM.integers(1, 2**63, 2, np.uint64) * np.uint64(2) + np.uint64(1)
 _SKETCH_FACTORS = _RANDOM.integers(1, 2**31, SKETCH, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -58,21 +55,16 @@ def runs_needed(similarity: float, recall: float, splits: int) -> int:
 
 def shingles(text: str | None) -> np.ndarray:
     """Distinct 64-bit hashes of a text's shingles, in order."""
-    words = _WORDS.findall((text or "").lower())
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
-    if 0 < len(hashes) < SHINGLE:
-        hashes = np.pad(hashes, (0, SHINGLE - len(hashes)))
-    n = len(hashes) - SHINGLE + 1
-    if n < 1:
-        return hashes
-    mixed = np.zeros(n, np.uint64)
-    for k in range(SHINGLE):
-        mixed = (mixed ^ (mixed >> np.uint64(31))) * _FACTORS[k] + hashes[k:k + n]
-    return np.unique((mixed ^ (mixed >> np.uint64(29))) * _FACTORS[0])
+    words = word_hashes((text or "").lower(), PUNCTUATION)
+    if 0 < len(words) < SHINGLE:
+        words = np.pad(words, (0, SHINGLE - len(words)))
+    return np.unique(run_hashes(words, SHINGLE))
 
 
 def signature(sample_factors: np.ndarray, similarity: float):
     """A column function: a set's key, the samples for each run and split, and its sketch."""
+    small_batches()
+
     @F.pandas_udf("struct<set_key: long, samples: array<array<long>>, sketch: binary>")
     def sign(texts: pd.Series) -> pd.DataFrame:
         rows = []
@@ -89,15 +81,16 @@ def signature(sample_factors: np.ndarray, similarity: float):
                 np.minimum(least, (short[part:part + 4096, None] * _SKETCH_FACTORS).min(0), out=least)
             sketch = (least * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
             rows.append((int(_key(items)), samples, sketch.tobytes()))
-        return pd.DataFrame(rows, columns=["set_key", "samples", "sketch"]).astype({"set_key": "Int64"})
+        keys, samples, sketches = zip(*rows) if rows else ((), (), ())
+        return pd.DataFrame({"set_key": pd.array(keys, "Int64"), "samples": samples, "sketch": sketches})
 
     return sign
 
 
 def _key(items: np.ndarray) -> np.int64:
     """A hash of a whole set, from its sorted items."""
-    places = np.arange(1, len(items) + 1, dtype=np.uint64) * _FACTORS[1]
-    return ((items ^ places) * _FACTORS[2] ^ (items >> np.uint64(17))).sum(dtype=np.uint64).view(np.int64)
+    places = np.arange(1, len(items) + 1, dtype=np.uint64) * _KEY_FACTORS[0]
+    return ((items ^ places) * _KEY_FACTORS[1] ^ (items >> np.uint64(17))).sum(dtype=np.uint64).view(np.int64)
 
 
 def _in_blocks(rows: DataFrame, node: str, size: str) -> DataFrame:

@@ -2,19 +2,108 @@
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable, Iterator
+from typing import Self
 
-import xxhash
+import numpy as np
+import pandas as pd
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-WORD = re.compile("[^\x20\x09-\x0d]+")
-WORD_TABLE_SIZE = 400_000
+WORD_TABLE_SIZE = 250_000
+ROWS = 1000
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, kept for the words met last; emptied when full."""
+class WordTable(dict):
+    """Values that are worked out from words on first use.
 
-    def __missing__(self, word: str) -> int:
+    A worker process keeps one table at most: it is emptied when it is full, and
+    given up when another one comes into use.
+    """
+
+    in_use: WordTable | None = None
+
+    def value_of(self, word: str | bytes) -> object:
+        raise NotImplementedError
+
+    def __missing__(self, word: str | bytes) -> object:
+        if WordTable.in_use is not self:
+            if WordTable.in_use is not None:
+                WordTable.in_use.clear()
+            WordTable.in_use = self
         if len(self) >= WORD_TABLE_SIZE:
             self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
+        self[word] = value = self.value_of(word)
         return value
+
+    @classmethod
+    def made_from(cls, source: object) -> Self:
+        """The worker's table if it was made from this very object, else a new one."""
+        table = WordTable.in_use
+        if type(table) is not cls or table.source is not source:
+            WordTable.in_use = None  # free it before the new one is made
+            table = WordTable.in_use = cls(source)
+            table.source = source
+        return table
+
+
+SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+PUNCTUATION = SPACE | np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+_FACTOR, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+_INVERSE = np.uint64(pow(int(_FACTOR), -1, 2**64))
+_POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def _powers(count: int) -> list[np.ndarray]:
+    """Powers of the hash's factor and of its inverse, as many as the longest text so far has needed."""
+    if len(_POWERS[0]) < count:
+        for i, factor in enumerate((_FACTOR, _INVERSE)):
+            _POWERS[i] = np.multiply.accumulate(np.r_[np.uint64(1), np.full(2 * count, factor)])
+    return _POWERS
+
+
+def word_hashes(text: str | None, borders: np.ndarray = SPACE) -> np.ndarray:
+    """64-bit hashes of a text's words, in order; ``borders`` says which bytes lie between words.
+
+    A running sum of bytes times powers gives the hash of every word as a difference,
+    which its start's inverse power makes independent of its place.
+    """
+    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+    edges = np.diff(~borders[data], prepend=False, append=False).nonzero()[0]
+    if not len(edges):
+        return np.empty(0, np.uint64)
+    powers, inverses = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * powers[:len(data)], out=sums[1:])
+    starts = edges[::2]
+    hashes = (sums[edges[1::2]] - sums[starts]) * inverses[starts]
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * _MIX
+    return hashes ^ (hashes >> np.uint64(32))
+
+
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all runs of ``length`` words; empty if there are fewer."""
+    count = max(0, len(words) - length + 1)
+    runs = words[:count].copy()
+    for k in range(1, length):
+        runs *= _MIX
+        runs += words[k:k + count]
+    return (runs ^ (runs >> np.uint64(32))) * _FACTOR
+
+
+def small_batches() -> None:
+    """Sends texts to Python in batches of ROWS rows, unless the session has a size of its own."""
+    spark, key = SparkSession.getActiveSession(), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark and spark.conf.get(key) == "10000":
+        spark.conf.set(key, ROWS)
+
+
+def text_function(make: Callable[[], Callable], kind: str):
+    """A column function that applies ``make()`` to each value, a few rows at a time to save memory."""
+    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        function = make()
+        for batch in batches:
+            yield batch.map(function)
+
+    small_batches()
+    return F.pandas_udf(apply, kind)
