@@ -143,12 +143,16 @@ def docs_worklist(changed: DataFrame, nodes: DataFrame) -> DataFrame:
                     F.lit(True).alias("refresh_dictionary"))
 
 
-def lineage_closure(edges: DataFrame, nodes: DataFrame, max_depth: int | None = None) -> DataFrame:
+def lineage_closure(edges: DataFrame, nodes: DataFrame, max_depth: int | None = None,
+                    by_kind: bool = False) -> DataFrame:
     """Every ancestor of every model, reached over one or more edges, with the least depth.
 
+    One row per pair, or with ``by_kind`` one for each kind of edge that reaches it.
+
     Breadth-first over all projects at once: each round joins the frontier
-    to the direct edges and keeps pairs not reached before, so the first
-    time a pair appears is its shortest depth. Walks continue only through
+    to the direct edges and keeps pairs not reached before over the same kind
+    of edge, so the first time a pair appears is its shortest depth, and a
+    model that shares its name with a source is still walked. Walks continue only through
     refs that name a model of the same project; sources and unknown refs end
     them. Cycles terminate because a pair is never revisited. Each round is
     checkpointed (the session needs a checkpoint folder, see
@@ -159,9 +163,7 @@ def lineage_closure(edges: DataFrame, nodes: DataFrame, max_depth: int | None =
                         F.col("kind").alias("ancestor_kind"))
     first = (step.select("project_id", F.col("mid").alias("model"), "ancestor", "ancestor_kind")
              .withColumn("depth", F.lit(1)))
-    pieces = [_first_kind(first).checkpoint()]
-    reached = pieces[0]
-    frontier = pieces[0]
+    reached = frontier = first.distinct().checkpoint()
     depth = 1
     while max_depth is None or depth < max_depth:
         walk = (frontier.where(F.col("ancestor_kind") == "ref")
@@ -171,15 +173,16 @@ def lineage_closure(edges: DataFrame, nodes: DataFrame, max_depth: int | None =
         nxt = (walk.join(step, ["project_id", "mid"], "inner")
                .select("project_id", "model", "ancestor", "ancestor_kind")
                .withColumn("depth", F.lit(depth + 1)))
-        new = _first_kind(nxt).join(reached, ["project_id", "model", "ancestor"], "left_anti").checkpoint()
+        new = (nxt.distinct().join(reached, ["project_id", "model", "ancestor", "ancestor_kind"], "left_anti")
+               .checkpoint())
         if new.isEmpty():
             break
         # A union of checkpointed pieces has a flat lineage; no second checkpoint needed.
-        pieces.append(new)
         reached = reached.unionByName(new)
         frontier = new
         depth += 1
-    return reached.select("project_id", "model", "ancestor", "ancestor_kind", F.col("depth").cast("int"))
+    pairs = reached if by_kind else _first_kind(reached)
+    return pairs.select("project_id", "model", "ancestor", "ancestor_kind", F.col("depth").cast("int"))
 
 
 def _first_kind(pairs: DataFrame) -> DataFrame:

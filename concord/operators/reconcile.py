@@ -11,13 +11,13 @@ every DataFrame used by several pairs is aggregated once.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from typing import Mapping, Sequence
+from typing import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.functions.compare import pct_diff, threshold_status
-from concord.operators.relational import (BROADCAST_SAMPLE_LIMIT, as_metric, match_rows, sample_match_counts,
+from concord.operators.relational import (as_metric, match_rows, keyed_rows, sample_match_counts,
                                          sample_rows)
 from concord.session import shared_dir
 
@@ -46,6 +46,8 @@ class PairSpec:
     keys: Sequence[str] = ()
     compare: Sequence[str] = ()
     mapping: Mapping[str, str] = field(default_factory=dict)
+    # Builds the target's rows for some keys only, where the whole target would need a join.
+    lookup: Callable[[DataFrame], DataFrame] | None = None
 
 
 def recon_population(items: DataFrame, headers: DataFrame, excluded_status: str = "cancelled") -> DataFrame:
@@ -213,17 +215,17 @@ def sample_checks(spark: SparkSession, pairs: Sequence[PairSpec], policy: DataFr
         if cached is None:
             ties = list(pair.keys) + [c for c in pair.source.columns if c not in pair.keys]
             cached = sample_rows(pair.source.select(*ties), pair.keys, n, seed, ties)
-            if n is not None and n <= BROADCAST_SAMPLE_LIMIT:
-                # At most n rows, used by every lookup: materialise once in the
-                # shared checkpoint folder instead of re-sorting the source.
-                shared_dir(spark)
-                cached = cached.checkpoint()
+            # Used by every lookup: stored once in the shared checkpoint folder.
+            shared_dir(spark)
+            cached = cached.checkpoint()
             samples.append((pair.source, cached))
         lookup = (id(cached), id(pair.target), tuple(pair.keys), tuple(pair.compare),
                   tuple(sorted(pair.mapping.items())))
         counts = next((c for key, c in lookups if key == lookup), None)
         if counts is None:
-            counts = sample_match_counts(cached, pair.target, pair.keys, pair.compare, pair.mapping, n)
+            wanted = cached.select(*pair.keys).distinct()
+            target = pair.lookup(wanted) if pair.lookup else keyed_rows(pair.target, wanted, pair.mapping)
+            counts = sample_match_counts(cached, target, pair.keys, pair.compare, pair.mapping)
             lookups.append((lookup, counts))
         parts.append(counts.select(F.col("sampled").alias(f"sampled_{ordinal}"),
                                    F.col("matched").alias(f"matched_{ordinal}")))
@@ -391,8 +393,7 @@ def status_drift(source_headers: DataFrame, target_headers: DataFrame) -> DataFr
     """
     tgt = (target_headers.select("order_id", F.col("status").alias("target_status"),
                                  F.col("customer_id").alias("target_customer_id"),
-                                 F.col("order_date").alias("t_date"))
-           .distinct())
+                                 F.col("order_date").alias("t_date")))
     src = source_headers.select("order_id", F.col("status").alias("source_status"),
                                 F.col("customer_id").alias("source_customer_id"),
                                 F.col("order_date").alias("s_date"))
@@ -400,8 +401,8 @@ def status_drift(source_headers: DataFrame, target_headers: DataFrame) -> DataFr
     same = (F.col("source_status").eqNullSafe(F.col("target_status"))
             & F.col("source_customer_id").eqNullSafe(F.col("target_customer_id"))
             & F.col("s_date").eqNullSafe(F.col("t_date")))
-    return j.where(~same).select("order_id", "source_status", "target_status",
-                                 "source_customer_id", "target_customer_id")
+    columns = ["order_id", "source_status", "target_status", "source_customer_id", "target_customer_id"]
+    return j.where(~same).select(*columns, "t_date").distinct().select(*columns)
 
 
 def layer_parity(results: DataFrame, prep_label: str, serve_label: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Any, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concord.functions.filters import apply_filters
@@ -14,10 +14,6 @@ AGGREGATE_FUNCTIONS = ("sum", "avg", "count", "min", "max")
 # Column-profile functions: the aggregates plus a plain row count.
 PROFILE_FUNCTIONS = ("row_count", "count", "sum", "avg", "min", "max")
 
-# Samples up to this many rows are broadcast to the target scan; a larger
-# sample is matched with a shuffled join instead.
-BROADCAST_SAMPLE_LIMIT = 100_000
-
 
 def row_count(df: DataFrame, filters: Mapping[str, Any] | None = None) -> DataFrame:
     """One row: ``row_count`` of the filtered rows."""
@@ -132,37 +128,17 @@ def match_rows(source: DataFrame, target: DataFrame, keys: Sequence[str],
                          F.coalesce(F.col("__hit"), F.lit(False)).alias("matched"))
 
 
+def keyed_rows(target: DataFrame, wanted: DataFrame, mapping: Mapping[str, str] | None = None) -> DataFrame:
+    """Target rows whose keys are in ``wanted`` (distinct keys under the source's names)."""
+    names = {k: (mapping or {}).get(k, k) for k in wanted.columns}
+    return target.join(wanted.select(*[F.col(k).alias(v) for k, v in names.items()]), list(names.values()), "left_semi")
+
+
 def sample_match_counts(sample: DataFrame, target: DataFrame, keys: Sequence[str],
-                        compare: Sequence[str], mapping: Mapping[str, str] | None = None,
-                        n: int | None = None) -> DataFrame:
+                        compare: Sequence[str], mapping: Mapping[str, str] | None = None) -> DataFrame:
     """One row ``(sampled, matched)`` for a sample looked up in ``target``.
 
-    Every sampled row counts once, also when identical rows were sampled. The
-    target is scanned once. When the sample is bounded by a small ``n`` it is
-    numbered and broadcast, so the target is never shuffled; an unbounded or
-    large sample goes through the shuffled keyed match instead.
+    Every sampled row counts once, also when identical rows were sampled.
     """
-    if n is None or n > BROADCAST_SAMPLE_LIMIT:
-        matched = match_rows(sample, target, keys, compare, mapping)
-        return matched.agg(F.count(F.lit(1)).alias("sampled"),
-                           F.count_if(F.col("matched")).alias("matched"))
-    prefix = "__t_"
-    cols = list(keys) + list(compare)
-    # At most n rows: numbering them in one window is cheap.
-    tagged = sample.withColumn(
-        "__sid", F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in sample.columns])))
-    side = F.broadcast(tagged.alias("__s"))
-    probe = _target_view(target, cols, mapping, prefix)
-    hits = (probe.join(side, _sample_condition(keys, compare, prefix), "inner")
-            .select("__sid").distinct().withColumn("__hit", F.lit(True)))
-    return (tagged.select("__sid").join(hits, "__sid", "left")
-            .agg(F.count(F.lit(1)).alias("sampled"), F.count("__hit").alias("matched")))
-
-
-def _sample_condition(keys: Sequence[str], compare: Sequence[str], prefix: str) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & (F.col(f"__s.{k}") == F.col(prefix + k))
-    for c in compare:
-        cond = cond & F.col(f"__s.{c}").eqNullSafe(F.col(prefix + c))
-    return cond
+    return match_rows(sample, target, keys, compare, mapping).agg(
+        F.count(F.lit(1)).alias("sampled"), F.count_if(F.col("matched")).alias("matched"))

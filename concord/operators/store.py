@@ -96,7 +96,8 @@ def append_results(spark: SparkSession, rows: DataFrame, path: str,
 def write_history(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a whole history table in the partitioned layout."""
     (df.select(*schemas.RESULT_COLUMNS).withColumn("run_month", run_month())
-     .write.mode(mode).partitionBy(*PARTITION_COLUMNS).parquet(path))
+     .write.mode(mode).option("partitionOverwriteMode", "static")
+     .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
 def evolve(legacy: DataFrame, current: DataFrame) -> DataFrame:

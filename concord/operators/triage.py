@@ -98,11 +98,14 @@ def _missing(v: Column, name: str) -> Column:
 def parse_object(text: Column) -> Column:
     """Strictly parse JSON text into a variant; NULL unless it is one whole object.
 
-    The parser stops after the first value, so text outside the outermost
-    braces (other than JSON white space) is rejected up front.
+    The parser stops after the first value. So the text is parsed as the first
+    item of a list whose second item is the text's hash: only if the text is
+    exactly one value does the hash come out second.
     """
-    body = F.regexp_replace(text, r"^[ \t\n\r]+|[ \t\n\r]+$", "")
-    return F.when(body.startswith("{") & body.endswith("}"), F.try_parse_json(text))
+    body = F.regexp_replace(text, r"^[ \t\n\r]+", "")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    whole = F.try_variant_get(pair, "$[1]", "bigint") == F.xxhash64(text)
+    return F.when(body.startswith("{") & whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def validate_verdicts(payloads: DataFrame) -> DataFrame:
@@ -157,44 +160,34 @@ def sanitized_reasoning(payloads: DataFrame) -> DataFrame:
             .select("run_id", reasoning.alias("reasoning"), sanitize(reasoning).alias("cleaned")))
 
 
-_CLASS_CODES = {name: i + 1 for i, name in enumerate(schemas.CLASSIFICATIONS)}
-
-
 def run_facts(results: DataFrame) -> DataFrame:
     """Per run: its values, whether any row is a code change, exceeded or flagged, stored class, flagged tables.
 
     ``environment``, ``trigger_type`` and ``run_timestamp`` are the run's
     values (its most frequent combination); ``has_code_change``,
     ``exceeded`` and ``any_flag`` hold if any row sharing the run id says so.
-    The stored class is read through a small integer code and the flagged
-    tables through the set of distinct exceeded pair labels, so every buffer
-    stays small however many rows a run has.
+    The flagged tables come from the set of distinct exceeded pair labels, so
+    every buffer stays small however many rows a run has.
     """
-    code = F.lit(None).cast("int")
-    for name, i in _CLASS_CODES.items():
-        code = F.when(F.col("final_classification") == name, F.lit(i)).otherwise(code)
     combos = run_value_combos(
         results,
         __x=F.bool_or(exceeded()),
         __flag=F.bool_or(F.col("status") == "flag"),
-        __code=F.max(code),
+        __class=F.max("final_classification"),
         __labels=F.collect_set(F.when(exceeded(), F.col("table"))),
         __cc=F.bool_or(F.col("trigger_type") == "code_change"))
     agg = combos.groupBy("run_id").agg(
         F.bool_or("__x").alias("exceeded"),
         F.bool_or("__flag").alias("any_flag"),
         F.bool_or("__cc").alias("has_code_change"),
-        F.max("__code").alias("__code"),
+        F.max("__class").alias("__class"),
         F.array_distinct(F.flatten(F.collect_list("__labels"))).alias("__labels"),
         run_value_pick().alias("__v"))
-    decoded = F.lit(None).cast("string")
-    for name, i in _CLASS_CODES.items():
-        decoded = F.when(F.col("__code") == i, F.lit(name)).otherwise(decoded)
     flagged = F.array_sort(F.array_distinct(F.flatten(F.transform(F.col("__labels"), pair_sides))))
     return agg.select(
         "run_id", *[F.col(f"__v.{c}").alias(c) for c in ("environment", "trigger_type", "run_timestamp")],
         "has_code_change", "exceeded", "any_flag",
-        decoded.alias("stored_classification"), flagged.alias("flagged_tables"))
+        F.col("__class").alias("stored_classification"), flagged.alias("flagged_tables"))
 
 
 def touched_tables(changes: DataFrame, facts: DataFrame) -> DataFrame:
@@ -216,7 +209,7 @@ def decide(valid: DataFrame, facts: DataFrame, policy: DataFrame, touched: DataF
     v = (valid.where(F.col("valid")).dropDuplicates(["run_id"])
          .select("run_id", F.col("classification").alias("raw_classification"), "confidence",
                  "reasoning", "pr_claims_no_impact"))
-    pol = F.broadcast(policy.select("environment", "confidence_threshold"))
+    pol = policy.select("environment", "confidence_threshold")
     base = (v.join(facts.select("run_id", "environment", "exceeded"), "run_id", "inner")
             .join(pol, "environment", "left")
             .join(touched, "run_id", "left")
@@ -250,7 +243,7 @@ def action_outbox(decisions: DataFrame, policy: DataFrame) -> DataFrame:
     action = F.lit(None).cast("string")
     for cls, name in ACTIONS.items():
         action = F.when(final == cls, F.lit(name)).otherwise(action)
-    pol = F.broadcast(policy.select("environment", "can_publish_docs", "can_create_ticket"))
+    pol = policy.select("environment", "can_publish_docs", "can_create_ticket")
     d = decisions.join(pol, "environment", "left").withColumn("action", action)
     permitted = (F.when(F.col("action") == "doc_update", F.col("can_publish_docs"))
                  .when(F.col("action") == "ticket", F.col("can_create_ticket"))

@@ -62,7 +62,7 @@ def change_impact(spark: SparkSession, folder: str) -> DataFrame:
     shared_dir(spark)
     nodes = _nodes(spark, folder)
     changed = C.changed_models(read_table(spark, folder, "change_requests"))
-    closure = C.lineage_closure(C.lineage_edges(nodes), nodes)
+    closure = C.lineage_closure(C.lineage_edges(nodes), nodes, by_kind=True)
     return C.change_impact(changed, nodes, closure)
 
 
@@ -79,9 +79,10 @@ def model_docs_refresh(spark: SparkSession, folder: str, output: str | None = No
     nodes = C.model_nodes(artifacts)
     C.docs_worklist(changed, nodes).write.mode("overwrite").parquet(f"{base}/docs_worklist")
     refreshed = spark.read.parquet(f"{base}/docs_worklist").select("project_id").distinct()
-    rows = _dictionary(artifacts).join(refreshed, "project_id", "left_semi")
+    # A project without rows keeps one empty row, so that its old rows are replaced too.
+    rows = refreshed.join(_dictionary(artifacts), "project_id", "left")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("project_id").parquet(f"{base}/data_dictionary"))
     stored = spark.read.parquet(f"{base}/data_dictionary")
-    return stored.join(refreshed, "project_id", "left_semi").select(
+    return stored.where("model is not null").join(refreshed, "project_id", "left_semi").select(
         F.col("project_id").cast("long"), "model", "field", "data_type", "description")

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.operators import classifier as M
+from concord.session import run_folder
 from concord.sources.tables import read_table
 
-# Share of triaged runs held out to measure the model, and the split's seed.
-HOLDOUT_SHARE = 0.2
-HOLDOUT_SEED = 7
+# Percent of triaged runs held out to measure the model, by a hash of the run id.
+HOLDOUT_PERCENT = 20
+
+
+def held_out() -> Column:
+    """Whether a run measures the model instead of training it."""
+    return F.pmod(F.xxhash64("run_id"), F.lit(100)) < HOLDOUT_PERCENT
 
 
 def verdict_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,10 +25,12 @@ def verdict_classifier(spark: SparkSession, folder: str) -> DataFrame:
     the accuracy of always answering the most frequent class there, so a
     model without skill is visible as such.
     """
-    feats = M.run_features(read_table(spark, folder, "check_results"),
-                           read_table(spark, folder, "change_requests"))
+    path = f"{run_folder(spark, 'classifier')}/features"
+    M.run_features(read_table(spark, folder, "check_results"),
+                   read_table(spark, folder, "change_requests")).write.parquet(path)
+    feats = spark.read.parquet(path)
     labelled = feats.where(F.col("final_classification").isNotNull())
-    train, held = labelled.randomSplit([1.0 - HOLDOUT_SHARE, HOLDOUT_SHARE], seed=HOLDOUT_SEED)
+    train, held = labelled.where(~held_out()), labelled.where(held_out())
     scored = M.predict(M.fit(train), held).join(held.select("run_id", "final_classification"), "run_id")
     accuracy = scored.agg(F.avg((F.col("predicted_classification") == F.col("final_classification"))
                                 .cast("double"))).first()[0]

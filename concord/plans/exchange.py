@@ -83,6 +83,8 @@ def archive_rollover(spark: SparkSession, folder: str, output: str | None = None
     if clean:
         empty = spark.createDataFrame([], schemas.RESULTS)
         store.write_history(empty, live)
+        left = store.read_history(spark, live)
+        clean = left is None or left.isEmpty()
     return spark.createDataFrame(
         [(archived, diff["missing"], diff["extra"], clean)],
         "archived_rows bigint, missing bigint, extra bigint, reset boolean")

@@ -15,9 +15,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from typing import Any, Mapping, Sequence
+from typing import Any, Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord import schemas
@@ -27,6 +27,7 @@ from concord.operators import reconcile as R
 from concord.operators import monitoring, relational
 from concord.operators.relational import as_metric
 from concord.operators import store
+from concord.operators import triage as T
 from concord.session import run_folder
 from concord.sources.tables import read_table
 
@@ -43,24 +44,26 @@ def _warehouse(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def sales_pairs(erp_headers: DataFrame, erp_items: DataFrame, landing_vbak: DataFrame,
-                landing_vbap: DataFrame, prep: DataFrame, serve: DataFrame | None = None) -> list[R.PairSpec]:
+                landing_vbap: DataFrame, prep: DataFrame, serve: DataFrame | None = None,
+                lookup: Callable[[DataFrame], DataFrame] | None = None) -> list[R.PairSpec]:
     """The four sales pairs at row level; the population DataFrame is shared by two of them.
 
     Without a stored ``serve`` table, serve is prep renamed, so the serve pair
     looks up prep itself (under prep's names) and shares prep's lookups.
+    ``lookup`` gives prep's rows for some keys without building all of it.
     """
     population = R.recon_population(erp_items, erp_headers)
     label = R.POPULATION_LABEL
     serve_map = {k: v for k, v in L.SERVE_RENAMES.items() if k != "status"}
     serve_pair = (R.PairSpec(f"{label} -> serve_sales_orders", population, prep, "net_value",
-                             ITEM_KEYS, ITEM_VALUES) if serve is None else
+                             ITEM_KEYS, ITEM_VALUES, lookup=lookup) if serve is None else
                   R.PairSpec(f"{label} -> serve_sales_orders", population, serve, "net_value",
                              ITEM_KEYS, ITEM_VALUES, serve_map))
     return [
         R.PairSpec("vbak -> landing_vbak", erp_headers, landing_vbak),
         R.PairSpec("vbap -> landing_vbap", erp_items, landing_vbap, "net_value"),
         R.PairSpec(f"{label} -> prep_sales_orders", population, prep, "net_value",
-                   ITEM_KEYS, ITEM_VALUES),
+                   ITEM_KEYS, ITEM_VALUES, lookup=lookup),
         serve_pair,
     ]
 
@@ -98,11 +101,12 @@ def sales_aggregate_checks(spark: SparkSession, erp_headers: DataFrame, erp_item
     return R.checks_from_totals(parts, checks, policy, environment)
 
 
-def _lazy_pairs(spark: SparkSession, folder: str) -> list[R.PairSpec]:
+def _lazy_pairs(spark: SparkSession, folder: str, serve: DataFrame | None = None) -> list[R.PairSpec]:
     eh, ei = _source(spark, folder)
     wh, wi = _warehouse(spark, folder)
     vbak, vbap = L.landing_headers(wh), L.landing_items(wi)
-    return sales_pairs(eh, ei, vbak, vbap, L.prep_sales_orders(vbak, vbap))
+    return sales_pairs(eh, ei, vbak, vbap, L.prep_sales_orders(vbak, vbap), serve,
+                       lambda wanted: L.prep_sales_orders(vbak, relational.keyed_rows(vbap, wanted)))
 
 
 def recon_population(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,19 +172,21 @@ def recon_sample_suite(spark: SparkSession, folder: str, environment: str = "dev
 
 
 def reconciliation_run(spark: SparkSession, folder: str, environment: str = "dev",
-                       n: int | None = 50, seed: str = "42", warehouse: str | None = None) -> DataFrame:
+                       n: int | None = 50, seed: str = "42", warehouse: str | None = None,
+                       serve: DataFrame | None = None) -> DataFrame:
     """The nine checks of one run (seven aggregate, then two sample), unstamped.
 
     When ``warehouse`` is given the layers are built and the serve tables
-    stored there first, and serve checks read the stored tables.
+    stored there first, and serve checks read the stored tables. Otherwise
+    nothing is built, and serve checks read ``serve`` as it stands, if given.
     """
     policy = read_table(spark, folder, "env_policy")
     eh, ei = _source(spark, folder)
     wh, wi = _warehouse(spark, folder)
     if warehouse is None:
-        pairs = _lazy_pairs(spark, folder)
+        pairs = _lazy_pairs(spark, folder, serve)
         agg = sales_aggregate_checks(spark, eh, ei, L.landing_headers(wh), L.landing_items(wi),
-                                     policy, environment)
+                                     policy, environment, serve)
     else:
         built = L.build_layers(spark, wh, wi, warehouse)
         pairs = sales_pairs(eh, ei, built.landing_vbak, built.landing_vbap,
@@ -213,12 +219,52 @@ def data_load_check(spark: SparkSession, folder: str, environment: str = "dev",
     rows = store.history_rows(checks, run_id, "data_load", run_timestamp)
     store.append_results(spark, rows, history, run_ids=[run_id])
     stored = store.read_history(spark, history)
-    order = F.when(F.col("check_type") == "aggregate", 0).otherwise(1)
-    return (stored.where(F.col("run_id") == run_id)
-            .orderBy(order, "table", "metric")
+    return (stored.where(F.col("run_id") == run_id).orderBy(*_suite_order())
             .select(*schemas.RESULT_COLUMNS[:12]))
 
 
+def _suite_order() -> list[Column]:
+    """Checks in the order of the suites: aggregates before samples, then by layer and metric."""
+    layers = F.array(*map(F.lit, ("landing_vbak", "landing_vbap", "prep_sales_orders", "serve_sales_orders")))
+    return [F.col("check_type"), F.array_position(layers, F.substring_index("table", " -> ", -1)), F.col("metric")]
+
+
+def warehouse_check(spark: SparkSession, folder: str, environment: str = "dev",
+                    trigger_type: str = "code_change", run_id: str | None = None,
+                    run_timestamp: dt.datetime | None = None,
+                    sql_diff: str = "+++ b/dbt_project/models/prep/prep_sales_orders.sql",
+                    verdict: str | None = '{"classification": "expected", "confidence": 0.95, '
+                                          '"reasoning": "", "pr_claims_no_impact": true}',
+                    history: str | None = None) -> DataFrame:
+    """Reconcile the extract against the warehouse as it stands and append the run.
+
+    The stored serve table is read, never rebuilt, so rows lost in it alone
+    show. For a flagged code change with a valid ``verdict`` (JSON text), the
+    triage rules decide, and every row of the run carries the outcome.
+    Appending the same ``run_id`` again adds nothing. Returns the run as stored.
+    """
+    base = run_folder(spark, "warehouse_check")
+    run_id = run_id or str(uuid.uuid4())
+    run_timestamp = run_timestamp or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    history = history or f"{base}/results_history"
+    serve = read_table(spark, folder, "wh_serve_orders")
+    checks = reconciliation_run(spark, folder, environment, serve=serve)
+    store.history_rows(checks, run_id, trigger_type, run_timestamp).write.parquet(f"{base}/checks")
+    rows = spark.read.parquet(f"{base}/checks")
+    if trigger_type == "code_change" and verdict is not None and not rows.where("status = 'flag'").isEmpty():
+        one = spark.range(1)
+        payload = one.select(F.lit(run_id).alias("run_id"), F.lit(None).cast("timestamp_ntz").alias("received_at"),
+                             F.lit(verdict).alias("payload"))
+        change = one.select(F.lit(run_id).alias("run_id"), F.lit(sql_diff).alias("sql_diff"))
+        facts = T.run_facts(rows)
+        decided = T.decide(T.validate_verdicts(payload), facts, read_table(spark, folder, "env_policy"),
+                           T.touched_tables(change, facts))
+        rows = rows.drop(*schemas.RESULT_COLUMNS[12:]).join(
+            decided.select("run_id", *schemas.RESULT_COLUMNS[12:]), "run_id", "left")
+    store.append_results(spark, rows, history, run_ids=[run_id])
+    return store.read_history(spark, history).where(F.col("run_id") == run_id).orderBy(*_suite_order())
+
+
 def keyed_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Every order-line key of ERP vs warehouse items as missing, extra, changed or equal."""
     _, ei = _source(spark, folder)

@@ -16,8 +16,7 @@ def results_stream_ingest(spark: SparkSession, folder: str, output: str | None =
     the checkpoint and adds nothing already ingested.
     """
     base = output or run_folder(spark, "ingest")
-    query = ingest.start_ingest(spark, folder, f"{base}/history", f"{base}/checkpoint",
-                                glob="check_results*.parquet")
+    query = ingest.start_ingest(spark, f"{folder}/check_results*.parquet", f"{base}/history", f"{base}/checkpoint")
     query.awaitTermination()
     return ingest.read_ingested(spark, f"{base}/history")
 
@@ -25,7 +24,6 @@ def results_stream_ingest(spark: SparkSession, folder: str, output: str | None =
 def load_monitor_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Per load day lines, orders and net value of the warehouse item files in ``folder``."""
     base = output or run_folder(spark, "load_monitor")
-    query = load_monitor.start_monitor(spark, folder, f"{base}/out", f"{base}/checkpoint",
-                                       glob="wh_items*.parquet")
+    query = load_monitor.start_monitor(spark, f"{folder}/wh_items*.parquet", f"{base}/out", f"{base}/checkpoint")
     query.awaitTermination()
     return load_monitor.daily_totals(spark, f"{base}/out")

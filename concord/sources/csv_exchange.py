@@ -17,7 +17,8 @@ MICROS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Timestamps for a reporting tool are cut to the second.
 SECONDS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-_COMMON = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
+_COMMON = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
+           "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists",

@@ -32,8 +32,8 @@ def _ingest(spark: SparkSession, history: str, rejects: str):
             try:
                 check_schema(spark, p, schemas.RESULTS)
                 good.append(p)
-            except Exception as err:
-                bad.append((batch_id, p, str(err).splitlines()[0][:500]))
+            except ValueError as err:  # a schema that doesn't fit; other errors fail the batch, which is then retried
+                bad.append((batch_id, p, str(err)))
         if good:
             (spark.read.schema(schemas.RESULTS).parquet(*good)
              .write.mode("overwrite").parquet(f"{history}/ingest_batch={batch_id}"))
@@ -46,7 +46,7 @@ def _ingest(spark: SparkSession, history: str, rejects: str):
 def start_ingest(spark: SparkSession, source: str, history: str, checkpoint: str,
                  glob: str = "*.parquet", files_per_batch: int = FILES_PER_BATCH,
                  available_now: bool = True, processing_time: str | None = None):
-    """Start the ingest stream from ``source`` into ``history``; returns the query.
+    """Start the ingest stream from ``source`` (a folder or a pattern) into ``history``; returns the query.
 
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it keeps polling every ``processing_time``.

@@ -128,7 +128,7 @@ def test_keyed_match_with_odd_rows(spark):
     assert sorted((r.order_id, r.item_id, r.matched) for r in got if r.order_id is not None) == [
         (1, 1, True), (1, 1, True), (1, 2, True), (2, 1, False), (3, 1, True)]
     assert [r.matched for r in got if r.order_id is None] == [False]
-    counts = relational.sample_match_counts(src, tgt, keys, vals, None, 6).first()
+    counts = relational.sample_match_counts(src, tgt, keys, vals).first()
     assert (counts.sampled, counts.matched) == (6, 4)
 
 
