@@ -21,6 +21,7 @@ import json
 import os
 import re
 import struct
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -31,7 +32,7 @@ from tokenizers import Tokenizer
 from concord.llm.texts import WordTable, text_function
 
 END = "\uffff"
-PAIR_TABLE_SIZE = 250_000
+PAIR_TABLE_SIZE = 100_000
 
 # Latin text and common punctuation, where Python's and the tokenizer file's
 # character classes agree. Texts with other characters take the library's own
@@ -57,22 +58,22 @@ class WordEncoder(WordTable):
         super().__init__()
         spec = json.loads(definition)
         model = spec["model"]
-        self.vocabulary: dict[str, int] = model["vocab"]
+        vocabulary: dict[str, int] = model["vocab"]
         self.suffix: str = model["end_of_word_suffix"] or ""
         self.characters = dict(enumerate(_byte_characters()))
         self.merged: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
-        self.formed = [-1] * (max(self.vocabulary.values()) + 1)
+        self.formed = [-1] * (max(vocabulary.values()) + 1)
         for rank, pair in enumerate(model["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
-            token = self.vocabulary[left + right]
-            ids = self.vocabulary[left], self.vocabulary[right]
+            token = vocabulary[left + right]
+            ids = vocabulary[left], vocabulary[right]
             self.merged[ids] = rank
             self.parts[token] = ids
             self.formed[token] = rank
         self.pairs: dict[int, bool] = {}  # by left << 32 | right
         self.automaton = ahocorasick.Automaton()
-        for text, token in self.vocabulary.items():
+        for text, token in vocabulary.items():
             if self._reachable(token):
                 ended = self.suffix and text.endswith(self.suffix) and text != self.suffix
                 plain = text[: -len(self.suffix)] + END if ended else text
@@ -81,7 +82,7 @@ class WordEncoder(WordTable):
         self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         self.special_pattern = re.compile(
             "(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self.library = Tokenizer.from_str(definition)
+        self.definition = definition
 
     def _undisturbed(self, left: int, right: int, before: float) -> bool:
         """Whether no merge crosses the border of two tokens earlier than rank ``before``.
@@ -154,6 +155,11 @@ class WordEncoder(WordTable):
         ids = self.segment(word)
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The library's tokenizer; only uncommon texts need it."""
+        return Tokenizer.from_str(self.definition)
+
     def _words(self, text: str) -> list[str]:
         if not _UNCOMMON.search(text):
             return _WORDS.findall(text.lower())

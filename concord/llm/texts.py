@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-WORD_TABLE_SIZE = 250_000
+WORD_TABLE_SIZE = 120_000
 ROWS = 1000
 
 
