@@ -32,6 +32,7 @@ from tokenizers import Tokenizer
 from concord.llm.texts import WordTable, text_function
 
 END = "\uffff"
+NO_MATCH = (-1, -1)
 PAIR_TABLE_SIZE = 100_000
 
 # Latin text and common punctuation, where Python's and the tokenizer file's
@@ -61,29 +62,38 @@ class WordEncoder(WordTable):
         vocabulary: dict[str, int] = model["vocab"]
         self.suffix: str = model["end_of_word_suffix"] or ""
         self.characters = dict(enumerate(_byte_characters()))
-        self.merged: dict[tuple[int, int], int] = {}
-        self.parts: dict[int, tuple[int, int]] = {}
-        self.formed = [-1] * (max(vocabulary.values()) + 1)
+        count = max(vocabulary.values()) + 1
+        self.merged: dict[int, int] = {}  # rank of a merge, by left << 32 | right
+        self.formed, self.first, self.second = [-1] * count, [-1] * count, [-1] * count
         for rank, pair in enumerate(model["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
-            token = vocabulary[left + right]
-            ids = vocabulary[left], vocabulary[right]
-            self.merged[ids] = rank
-            self.parts[token] = ids
-            self.formed[token] = rank
+            token, left, right = vocabulary[left + right], vocabulary[left], vocabulary[right]
+            self.merged[left << 32 | right] = rank
+            self.formed[token], self.first[token], self.second[token] = rank, left, right
         self.pairs: dict[int, bool] = {}  # by left << 32 | right
-        self.automaton = ahocorasick.Automaton()
-        for text, token in vocabulary.items():
-            if self._reachable(token):
-                ended = self.suffix and text.endswith(self.suffix) and text != self.suffix
-                plain = text[: -len(self.suffix)] + END if ended else text
-                self.automaton.add_word(plain, (len(plain), token))
-        self.automaton.make_automaton()
+        self._index(vocabulary)
         self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         self.special_pattern = re.compile(
             "(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.definition = definition
 
+    def _index(self, vocabulary: dict[str, int]) -> None:
+        """The automaton, and for each token its length and the longest token that it starts with."""
+        usable = {}
+        for text, token in vocabulary.items():
+            if self._reachable(token):
+                ended = self.suffix and text.endswith(self.suffix) and text != self.suffix
+                usable[text[: -len(self.suffix)] + END if ended else text] = token
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self.lengths, self.shorter = [0] * len(self.formed), [-1] * len(self.formed)
+        for text, token in usable.items():
+            self.automaton.add_word(text, token)
+            self.lengths[token] = len(text)
+            starts = (usable.get(text[:size], -1) for size in range(len(text) - 1, 0, -1))
+            self.shorter[token] = next((start for start in starts if start >= 0), -1)
+        self.automaton.make_automaton()
+        self.longest = max(self.lengths)
+
     def _undisturbed(self, left: int, right: int, before: float) -> bool:
         """Whether no merge crosses the border of two tokens earlier than rank ``before``.
 
@@ -91,16 +101,19 @@ class WordEncoder(WordTable):
         merge would come first if its rank is below those that absorb them. Then
         the one that was formed last is split again.
         """
+        merged, formed = self.merged, self.formed
         left_absorbed = right_absorbed = before
+        left_formed, right_formed = formed[left], formed[right]
         while True:
-            rank = self.merged.get((left, right))
+            rank = merged.get(left << 32 | right)
             if rank is not None and rank < left_absorbed and rank <= right_absorbed and rank != before:
                 return False
-            left_formed, right_formed = self.formed[left], self.formed[right]
             if left_formed > right_formed:
-                left_absorbed, left = left_formed, self.parts[left][1]
+                left_absorbed, left = left_formed, self.second[left]
+                left_formed = formed[left]
             elif right_formed >= 0:
-                right_absorbed, right = right_formed, self.parts[right][0]
+                right_absorbed, right = right_formed, self.first[right]
+                right_formed = formed[right]
             else:
                 return True
 
@@ -113,42 +126,41 @@ class WordEncoder(WordTable):
 
     def _reachable(self, token: int) -> bool:
         """Whether merging the token's own characters gives the token; its parts come before it."""
-        parts = self.parts.get(token)
-        return parts is None or self._undisturbed(*parts, self.formed[token])
+        rank = self.formed[token]
+        return rank < 0 or self._undisturbed(self.first[token], self.second[token], rank)
 
     def segment(self, word: str) -> list[int]:
         """Token ids of one word."""
-        text = "".join(map(self.characters.__getitem__, word.encode())) + END * bool(self.suffix)
-        starting: list[list[tuple[int, int]]] = [[] for _ in text]
-        for last, match in self.automaton.iter(text):
-            starting[last - match[0] + 1].append(match)
-        pairs, size = self.pairs, len(text)
+        text = word if word.isascii() and word.isprintable() else "".join(
+            map(self.characters.__getitem__, word.encode()))
+        text += END * bool(self.suffix)
+        find, longest, lengths, shorter, pairs = (
+            self.automaton.iter_long, self.longest, self.lengths, self.shorter, self.pairs)
+        reached = bytearray(len(text) + 1)
         path: list[int] = []
-        lengths: list[int] = []
         place, before = 0, -1
-        reached = {0}
-        while place < size:
-            options = starting[place]  # in order of length; each is tried once
-            while options:
-                length, token = options.pop()
-                if place + length in reached:
-                    continue
-                if before >= 0:
-                    fits = pairs.get(before << 32 | token)
-                    if not (self.compatible(before, token) if fits is None else fits):
-                        continue
-                path.append(token)
-                lengths.append(length)
-                place += length
-                before = token
-                reached.add(place)
-                break
-            else:
+        while place < len(text):
+            # no token is longer than this window, so its first match is the longest one here
+            token = next(find(text[place:place + longest]), NO_MATCH)[1]
+            while True:
+                while token >= 0:
+                    end = place + lengths[token]
+                    if not reached[end]:
+                        fits = before < 0 or pairs.get(before << 32 | token)
+                        if self.compatible(before, token) if fits is None else fits:
+                            break
+                    token = shorter[token]
+                if token >= 0:
+                    break
                 if not path:
                     raise ValueError(f"the vocabulary cannot spell {word!r}")
-                path.pop()
-                place -= lengths.pop()
+                token = path.pop()
+                place -= lengths[token]
+                token = shorter[token]
                 before = path[-1] if path else -1
+            path.append(token)
+            place, before = end, token
+            reached[end] = 1
         return path
 
     def value_of(self, word: str) -> bytes:

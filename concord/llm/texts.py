@@ -10,19 +10,28 @@ import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-WORD_TABLE_SIZE = 120_000
+WORD_TABLE_SIZE = 240_000
 ROWS = 1000
 
 
 class WordTable(dict):
     """Values that are worked out from words on first use.
 
-    A worker process keeps one table at most: it is emptied when it is full, and
-    given up when another one comes into use.
+    When half of the table is full, its words become the older half, which is
+    forgotten the next time unless a word is met again. A worker process keeps one
+    table at most: it is given up when another one comes into use.
     """
 
     in_use: WordTable | None = None
 
+    def __init__(self):
+        super().__init__()
+        self.older: dict = {}
+
+    def clear(self) -> None:
+        super().clear()
+        self.older = {}
+
     def value_of(self, word: str | bytes) -> object:
         raise NotImplementedError
 
@@ -31,9 +40,14 @@ class WordTable(dict):
             if WordTable.in_use is not None:
                 WordTable.in_use.clear()
             WordTable.in_use = self
-        if len(self) >= WORD_TABLE_SIZE:
+        value = self.older.pop(word, None)
+        if value is None:
+            value = self.value_of(word)
+        if len(self) >= WORD_TABLE_SIZE // 2:
+            older = dict(self)
             self.clear()
-        self[word] = value = self.value_of(word)
+            self.older = older
+        self[word] = value
         return value
 
     @classmethod
