@@ -33,15 +33,23 @@ from concord.llm.texts import WordTable, text_function
 
 END = "\uffff"
 NO_MATCH = (-1, -1)
-PAIR_TABLE_SIZE = 100_000
+PAIR_TABLE_SIZE = 200_000
 
 # Latin text and common punctuation, where Python's and the tokenizer file's
 # character classes agree. Texts with other characters take the library's own
 # normaliser and splitter.
 _UNCOMMON = re.compile("[\x1c-\x1f\u0250-\u200f\u2028-\u202f\u205f-\u20ab\u20ad-\U0010ffff]")
-_FRACTIONS = "²³¹¼½¾"
+_COMMON = sorted(set("".join(c for c in map(chr, range(0x20AE)) if not _UNCOMMON.match(c)).lower()))
+_DIGIT = r"[\d²³¹¼½¾]"
+
+
+def _spelled_out(kind: str) -> str:
+    """A class of the common characters of one kind; tested faster than the kind itself."""
+    return "[" + re.escape("".join(c for c in _COMMON if re.match(kind, c) and not re.match(_DIGIT, c))) + "]"
+
+
 _WORDS = re.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_{_FRACTIONS}]+|[\d{_FRACTIONS}]|(?:[^\w\s]|_)+")
+    rf"{_spelled_out(r'[^\W_]')}+|'(?:[stmd]|re|ve|ll)|{_spelled_out(r'[^\w\s]|_')}+|{_DIGIT}")
 
 
 def _byte_characters() -> list[str]:
