@@ -232,3 +232,56 @@ def reconciliation_matrix(results: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("runs"),
         F.count_if(F.col("__passed")).alias("passed_runs"),
     ).withColumn("pass_share", F.col("passed_runs") / F.col("runs"))
+
+
+def report_measures(results: DataFrame) -> DataFrame:
+    """All report measures by environment and month, with subtotals (NULL) and the grand total.
+
+    Result rows are reduced to one per run first. Runs with their verdicts
+    follow as rows of their own, so that one cube yields every measure.
+    """
+    month = F.trunc("run_timestamp", "month").alias("month")
+    per_run = results.groupBy("environment", month, "run_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("status") == "flag").alias("flagged"))
+    verdicts = classification_history(results).select(
+        "environment", month, "final_classification", "confidence",
+        F.coalesce(F.col("pr_claims_no_impact") & F.col("downgraded"), F.lit(False)).alias("overridden"))
+    c = F.col("final_classification")
+    return per_run.unionByName(verdicts, allowMissingColumns=True).cube("environment", "month").agg(
+        F.sum("rows").alias("rows"),
+        (F.sum("flagged") / F.sum("rows")).alias("flag_rate"),
+        F.count_distinct("run_id").alias("runs"),
+        F.count_if(c == "expected").alias("expected_count"),
+        F.count_if(c == "needs_review").alias("needs_review_count"),
+        F.count_if(c == "anomaly").alias("anomaly_count"),
+        F.avg("confidence").alias("average_confidence"),
+        F.count_if("overridden").alias("override_runs"))
+
+
+def policy_backtest(results: DataFrame, policy: DataFrame) -> DataFrame:
+    """Runs that would fail or pass under each environment's tolerances, against how they were stored.
+
+    A run fails a tolerance if its largest divergence of that metric does, so
+    the history is reduced to one row per run before any policy is applied. The
+    policy table has one row per environment and is read as constants.
+    """
+    tolerances = {"row_count": "row_count_diff_pct", "sum_net_value": "sum_diff_pct",
+                  "sample_mismatch_pct": "sample_mismatch_pct"}
+    metric, diff = F.col("metric"), F.col("diff_pct")
+    runs = results.groupBy("environment", "run_id").agg(
+        F.bool_or(F.col("status") == "flag").alias("flagged"),
+        F.bool_or(~metric.isin(list(tolerances)) & (diff > F.col("threshold"))).alias("other"),
+        *[F.max(F.when(metric == name, diff)).alias(f"most_{name}") for name in tolerances])
+    policies = F.array(*[
+        F.struct(F.lit(row["environment"]).alias("policy_environment"),
+                 *[F.lit(row[column]).cast("double").alias(name) for name, column in tolerances.items()])
+        for row in policy.select("environment", *tolerances.values()).collect()])
+    failed = F.coalesce("other", F.lit(False))
+    for name in tolerances:
+        failed = failed | F.coalesce(F.col(f"most_{name}") > F.col(f"policy.{name}"), F.lit(False))
+    judged = runs.withColumn("policy", F.explode(policies)).select(
+        "environment", "policy.policy_environment", failed.alias("failed"), "flagged")
+    return judged.groupBy("environment", "policy_environment").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if("failed").alias("failed_runs"),
+        F.count_if(F.col("failed") & ~F.col("flagged")).alias("newly_failed_runs"),
+        F.count_if(~F.col("failed") & F.col("flagged")).alias("newly_passed_runs"))

@@ -131,6 +131,16 @@ def results_evolve(spark: SparkSession, folder: str) -> DataFrame:
     return store.evolve(read_table(spark, folder, "legacy_results"), _results(spark, folder))
 
 
+def report_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """All measures of the BI report by environment and month, with subtotals and the grand total."""
+    return H.report_measures(_results(spark, folder))
+
+
+def policy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole history judged again under every environment's tolerances."""
+    return H.policy_backtest(results_evolve(spark, folder), read_table(spark, folder, "env_policy"))
+
+
 def archive_verify(spark: SparkSession, folder: str) -> DataFrame:
     """Multiset comparison of the live history's first twelve columns with a copy."""
     live = _results(spark, folder)
@@ -296,3 +306,33 @@ FROM (SELECT environment, "table", run_id, bool_and(status = 'pass') AS passed
       FROM check_results GROUP BY environment, "table", run_id) r
 GROUP BY environment, "table"
 """
+
+REPORT_MEASURES_SQL = f"""
+WITH verdicts AS ({CLASSIFICATION_HISTORY_SQL}),
+a AS (SELECT environment, date_trunc('month', run_timestamp)::DATE AS month, count(*) AS rows,
+             count(*) FILTER (WHERE status = 'flag') / count(*) AS flag_rate, count(DISTINCT run_id) AS runs
+      FROM check_results GROUP BY CUBE (environment, date_trunc('month', run_timestamp)::DATE)),
+b AS (SELECT environment, date_trunc('month', run_timestamp)::DATE AS month,
+             count(*) FILTER (WHERE final_classification = 'expected') AS expected_count,
+             count(*) FILTER (WHERE final_classification = 'needs_review') AS needs_review_count,
+             count(*) FILTER (WHERE final_classification = 'anomaly') AS anomaly_count,
+             avg(confidence) AS average_confidence,
+             count(*) FILTER (WHERE pr_claims_no_impact AND downgraded) AS override_runs
+      FROM verdicts GROUP BY CUBE (environment, date_trunc('month', run_timestamp)::DATE))
+SELECT a.*, coalesce(expected_count, 0) AS expected_count, coalesce(needs_review_count, 0) AS needs_review_count,
+       coalesce(anomaly_count, 0) AS anomaly_count, average_confidence, coalesce(override_runs, 0) AS override_runs
+FROM a LEFT JOIN b ON a.environment IS NOT DISTINCT FROM b.environment AND a.month IS NOT DISTINCT FROM b.month
+"""
+
+POLICY_BACKTEST_SQL = f"""
+WITH judged AS (
+  SELECT r.environment, p.environment AS policy_environment, r.run_id, bool_or(r.status = 'flag') AS flagged,
+         bool_or(r.diff_pct > CASE r.metric WHEN 'row_count' THEN p.row_count_diff_pct
+                 WHEN 'sum_net_value' THEN p.sum_diff_pct WHEN 'sample_mismatch_pct' THEN p.sample_mismatch_pct
+                 ELSE r.threshold END) AS failed
+  FROM ({RESULTS_EVOLVE_SQL}) r CROSS JOIN env_policy p GROUP BY ALL)
+SELECT environment, policy_environment, count(*) AS runs, count(*) FILTER (WHERE failed) AS failed_runs,
+       count(*) FILTER (WHERE failed AND NOT flagged) AS newly_failed_runs,
+       count(*) FILTER (WHERE flagged AND NOT failed) AS newly_passed_runs
+FROM judged GROUP BY environment, policy_environment
+"""

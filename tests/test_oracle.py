@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from concord.plans import exchange, history, quality, reconciliation, triage
+from concord.plans import divergence, exchange, history, quality, reconciliation, triage
 from tests.compare import duckdb_rows, normalize, spark_rows
 
 CASES = [
@@ -65,6 +65,12 @@ CASES = [
     ("lookup_semi_join", reconciliation.lookup_semi_join, reconciliation.LOOKUP_SEMI_JOIN_SQL, False),
     ("materialize_layers", reconciliation.materialize_layers, reconciliation.MATERIALIZE_LAYERS_SQL, False),
     ("verdict_latency", triage.verdict_latency, triage.VERDICT_LATENCY_SQL, False),
+    ("filtered_aggregates", divergence.filtered_aggregates, divergence.FILTERED_AGGREGATES_SQL, False),
+    ("stale_serve_check", divergence.stale_serve_check, divergence.STALE_SERVE_CHECK_SQL, False),
+    ("rule_change_preview", divergence.rule_change_preview, divergence.RULE_CHANGE_PREVIEW_SQL, False),
+    ("divergence_causes", divergence.divergence_causes, divergence.DIVERGENCE_CAUSES_SQL, False),
+    ("report_measures", history.report_measures, history.REPORT_MEASURES_SQL, False),
+    ("policy_backtest", history.policy_backtest, history.POLICY_BACKTEST_SQL, False),
 ]
 
 
