@@ -9,8 +9,13 @@ its exact chance given the whole page. Blocks over one half are kept.
 
 Text between two block borders is one line: character references are decoded and
 white space is turned into single spaces. Scripts, styles, forms' controls and
-comments in the markup never count as text. Markup that is cut off at the end of a
-page is left out.
+comments in the markup never count as text. Of these, only raw text (RAW) and
+comments run to the end of the page if their end is missing; the start tag of any
+other one is then passed over, so that the text after it stays. Markup that is cut
+off at the end of a page is left out.
+
+A head has no text of its own: all that may stand in it is raw text, skipped or
+void. It therefore ends by itself, with or without an end tag.
 
 Defined results: a null or empty page has an empty text; repeated rows give equal
 texts.
@@ -35,20 +40,43 @@ SAMPLES = 600
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q "
                    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SKIPPED = "script style noscript template head iframe object svg math canvas select textarea button title".split()
+RAW = "script style textarea title".split()
+SKIPPED = frozenset("noscript template iframe object svg math canvas select button".split())
+HEAD = frozenset("head meta link base".split())
 CLOSES = {  # a start tag that ends an open element, which it can't be inside
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("td", "th", "tr"), "td": ("td", "th"),
     "th": ("td", "th"), "option": ("option",),
 }
 SCOPES = frozenset("ul ol dl table article section main aside div body".split())
-# A comment, a skipped element up to its end tag, a tag, a tag that the page's end cuts off, or text.
+# A comment, raw text up to its end tag, a tag, a tag that the page's end cuts off, or text.
 _PARTS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(SKIPPED) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(" + "|".join(RAW) + r")(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/a-zA-Z][^>]*(?:>|\Z)|([^<]+|<)", re.S | re.I)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORDS = re.compile("[a-z]+")
 
 
+def without_skipped(parts: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
+    """The parts of a page without skipped elements, from each start tag to the end tag that belongs to it."""
+    opened: dict[str, list[int]] = {}
+    ends: dict[int, int] = {}
+    for i, (_, closing, tag, attributes, _) in enumerate(parts):
+        if tag and (tag := tag.lower()) in SKIPPED:
+            if not closing:
+                if tag not in ("svg", "math") or not attributes.endswith("/"):
+                    opened.setdefault(tag, []).append(i)
+            elif opened.get(tag):
+                ends[opened[tag].pop()] = i
+    if not ends:
+        return parts
+    kept, at = [], 0
+    for start in sorted(ends):
+        if start >= at:
+            kept += parts[at:start]
+            at = ends[start] + 1
+    return kept + parts[at:]
+
+
 class Block:
     """A block element: its parent's number, its tag and marks, and the lines of its own text."""
 
@@ -95,7 +123,7 @@ class Page:
                 return
 
     def read(self, source: str) -> Page:
-        for skipped, closing, tag, attributes, text in _PARTS.findall(source):
+        for raw, closing, tag, attributes, text in without_skipped(_PARTS.findall(source)):
             if text:
                 decoded = html.unescape(text) if "&" in text else text
                 self.words.append(decoded)
@@ -103,7 +131,7 @@ class Page:
                     self.blocks[self.open[-1]].linked += len(decoded)
                 continue
             tag = tag.lower()
-            if skipped or not tag:
+            if raw or not tag or tag in SKIPPED:
                 continue
             if tag in INLINE:
                 if tag == "a":
@@ -113,6 +141,8 @@ class Page:
                 continue
             self.end_line()
             self.links = 0
+            if tag in HEAD:
+                continue
             if closing:
                 self.close((tag,))
                 continue

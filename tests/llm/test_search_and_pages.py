@@ -58,6 +58,18 @@ def test_main_text_details():
     assert model.main_text("<div>" * 5000) == ""
 
 
+def test_main_text_after_missing_end_tags():
+    model = TreeModel()
+    article = ("<article><h1>A title</h1><p>One sentence that is long enough, and ends well.</p>"
+               "<p>Another one, that is a little longer than the first.</p></article>")
+    text = model.main_text(f"<body>{article}")
+    assert text.startswith("A title\nOne sentence") and text.endswith("the first.")
+    for start in ("<head><title>No</title><meta charset=utf-8>", "<head><title>No</title><body>", "<button>", "<select>",
+                  "<object>", "<svg>", "<svg><svg>no</svg>no</svg>", "<button>no</button>"):
+        assert model.main_text(f"<html>{start}{article}<button>no</button><svg>no</svg>") == text, start
+    assert model.main_text(f"<script>{article}") == model.main_text(f"<!--{article}") == ""
+
+
 def test_chat_lines(spark):
     # Made-up conversations and calls.
     messages = spark.createDataFrame(
