@@ -10,15 +10,23 @@ Canonical JSON has sorted keys and no spaces. Every message, call and result is
 line; ``turn``, ``level``, ``call_id`` and ``part`` (0 message, 1 call, 2 result) put
 the lines of a conversation in order.
 
-Defined results: exact repeats of a message count once. Of several calls or
-results with one identifier in a conversation, the one that sorts first counts. A
-null role or text is left out of its line. A call that can't be used has no lines
-but one row that names its problem, as does a result without a call.
+An identifier stands for one call in its conversation. If results carry a turn, it
+stands for one call in its turn, and a need means the call of the same turn or else
+the latest one before it.
+
+Defined results: exact repeats of a message, call or result count once. If
+different calls or different results share an identifier, nothing tells which
+belong together, so each of them is a row that names this problem. A null role or
+text is left out of its line. A call that can't be used has no lines but one row
+that names its problem, as does a result without a call.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from concord.session import run_folder
@@ -30,9 +38,17 @@ TYPES = {  # names of JSON types in schemas, and how Spark names such values
 }
 
 
-def _first(rows: DataFrame, *values: str) -> DataFrame:
-    """One row for each identifier, the one whose values sort first."""
-    return rows.groupBy(KEY).agg(F.min(F.struct(*values)).alias("v")).select(*KEY, "v.*")
+def _by_identifier(rows: DataFrame, key: list[str], *values: str) -> DataFrame:
+    """One row for each identifier, and whether different rows share it."""
+    value = F.struct(*values)
+    return rows.groupBy(key).agg(F.min(value).alias("v"), (F.min(value) != F.max(value)).alias("shared")) \
+        .select(*key, "v.*", "shared")
+
+
+def _match(rows: DataFrame, identifiers: DataFrame, key: list[str], how: str) -> DataFrame:
+    """A semi or anti join in which null equals null."""
+    others = identifiers.select(*(F.col(c).alias(f"other_{c}") for c in key))
+    return rows.join(others, reduce(and_, (F.col(c).eqNullSafe(F.col(f"other_{c}")) for c in key)), how)
 
 
 def argument_problem(arguments: Column, fields: Column) -> Column:
@@ -57,23 +73,35 @@ def argument_problem(arguments: Column, fields: Column) -> Column:
             .when(~F.forall(fields, fits), "wrong type"))
 
 
-def call_levels(calls: DataFrame) -> DataFrame:
+def _needs(calls: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:
+    """Each call's needs; with ``need_turn``, the turn of the call that is meant, if identifiers hold for a turn."""
+    needs = calls.select(*key, F.explode("needs").alias("need")).distinct()
+    if "turn" not in key:
+        return needs
+    named = known.select("conv_id", "turn", F.col("call_id").alias("need"), F.col("turn").alias("called_in"))
+    until = Window.partitionBy("conv_id", "need").orderBy("turn").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return needs.withColumn("is_need", F.lit(True)).unionByName(named, allowMissingColumns=True) \
+        .withColumn("need_turn", F.max("called_in").over(until)).where("is_need").drop("is_need", "called_in")
+
+
+def call_levels(calls: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:
     """Each call's place in topological order: 0 without needs, else one more than the highest need.
 
+    ``known`` holds all identifiers that a need can mean, also those of no use.
     Calls that need themselves in the end, or a call that isn't there, have no row.
     """
     spark, folder = calls.sparkSession, run_folder(calls.sparkSession, "tool-calls")
-    needs = calls.select(*KEY, F.explode("needs").alias("need")).distinct()
-    needs.write.parquet(f"{folder}/needs-0")
+    _needs(calls, known, key).write.parquet(f"{folder}/needs-0")
     waiting = spark.read.parquet(f"{folder}/needs-0")
-    calls.select(KEY).join(waiting, KEY, "left_anti").withColumn("level", F.lit(0)).write.parquet(f"{folder}/level-0")
+    calls.select(key).join(waiting, key, "left_anti").withColumn("level", F.lit(0)).write.parquet(f"{folder}/level-0")
     placed = [spark.read.parquet(f"{folder}/level-0")]
+    needed = {"conv_id": "conv_id", "call_id": "need", "turn": "need_turn"}
     while not placed[-1].isEmpty():
         level = len(placed)
-        met = placed[-1].select("conv_id", F.col("call_id").alias("need"))
-        waiting.join(met, ["conv_id", "need"], "left_anti").write.parquet(f"{folder}/needs-{level}")
+        met = placed[-1].select(*(F.col(c).alias(needed[c]) for c in key))
+        waiting.join(met, [needed[c] for c in key], "left_anti").write.parquet(f"{folder}/needs-{level}")
         left = spark.read.parquet(f"{folder}/needs-{level}")
-        waiting.select(KEY).distinct().join(left, KEY, "left_anti").withColumn("level", F.lit(level)) \
+        waiting.select(key).distinct().join(left, key, "left_anti").withColumn("level", F.lit(level)) \
             .write.parquet(f"{folder}/level-{level}")
         placed.append(spark.read.parquet(f"{folder}/level-{level}"))
         waiting = left
@@ -88,17 +116,29 @@ def chat_lines(messages: DataFrame, calls: DataFrame, results: DataFrame, schema
 
     messages: conv_id, turn, role, text. calls: conv_id, turn, call_id, name,
     arguments (JSON text) and needs, the identifiers of calls whose results it uses.
-    results: conv_id, call_id, content. schemas: name and fields.
+    results: conv_id, call_id, content and, if identifiers are used anew in each
+    turn, the turn of the call. schemas: name and fields.
     """
     nothing = F.lit(None).cast("string")
     said = messages.select("conv_id", "turn", "role", "text").distinct().select(
         "conv_id", "turn", F.lit(-1).alias("level"), nothing.alias("call_id"), F.lit(0).alias("part"),
         F.to_json(F.struct(F.col("text").alias("content"), "role")).alias("line"), nothing.alias("problem"))
 
-    calls = _first(calls, "turn", "name", "arguments", "needs")
-    linked = calls.withColumn("called", F.lit(True)) \
-        .join(_first(results, "content").withColumn("answered", F.lit(True)), KEY, "full") \
-        .join(call_levels(calls), KEY, "left").join(schemas, "name", "left")
+    key = [*KEY, "turn"] if "turn" in results.columns else KEY
+    values = [c for c in ("turn", "name", "arguments", "needs") if c not in key]
+    known, answered = _by_identifier(calls, key, *values), _by_identifier(results, key, "content")
+    shared = known.where("shared").select(key).unionByName(answered.where("shared").select(key)).distinct()
+    called, answered = (_match(rows.drop("shared"), shared, key, "left_anti") for rows in (known, answered))
+    unclear = _match(calls.select(*key, *values).distinct(), shared, key, "left_semi") \
+        .select("conv_id", "turn", "call_id", F.lit(1).alias("part")) \
+        .unionByName(_match(results.select(*key, "content").distinct(), shared, key, "left_semi")
+                     .select(*key, F.lit(2).alias("part")), allowMissingColumns=True) \
+        .select("*", F.lit(None).cast("int").alias("level"), nothing.alias("line"),
+                F.lit("identifier of different calls or results").alias("problem"))
+
+    linked = called.withColumn("called", F.lit(True)) \
+        .join(answered.withColumn("answered", F.lit(True)), key, "full") \
+        .join(call_levels(called, known, key), key, "left").join(schemas, "name", "left")
     problem = (F.when(F.col("called").isNull(), "result without a call")
                .when(F.col("answered").isNull(), "call without a result")
                .when(F.col("level").isNull(), "needs can't be met")
@@ -111,4 +151,4 @@ def chat_lines(messages: DataFrame, calls: DataFrame, results: DataFrame, schema
         .otherwise(F.array(F.struct(F.lit(1).alias("part"), call.alias("line")),
                            F.struct(F.lit(2).alias("part"), result.alias("line"))))
     return said.unionByName(linked.withColumn("problem", problem).select(
-        "conv_id", "turn", "level", "call_id", "problem", F.inline(lines)))
+        "conv_id", "turn", "level", "call_id", "problem", F.inline(lines))).unionByName(unclear)

@@ -100,3 +100,33 @@ def test_chat_lines(spark):
         '{"arguments":{"a":1.5},"id":"b","name":"add","role":"call"}', '{"content":"got b","id":"b","role":"tool"}',
         '{"arguments":{"a":1,"b":2},"id":"c","name":"add","role":"call"}', '{"content":"got c","id":"c","role":"tool"}']
     assert all(json.loads(r["line"]) for r in good)
+
+
+def test_calls_with_one_identifier(spark):
+    # Made-up conversations and calls.
+    messages = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    calls = spark.createDataFrame([
+        (1, 1, "1", "add", '{"a": 1}', []), (1, 1, "1", "add", '{"a": 1}', []), (1, 1, "2", "add", '{"a": 2}', ["1"]),
+        (1, 2, "1", "add", '{"a": 3}', []), (1, 3, "2", "add", '{"a": 4}', ["1"]),
+        (1, 4, "1", "add", '{"a": 5}', []), (1, 4, "1", "add", '{"a": 6}', []), (1, 4, "3", "add", '{"a": 7}', ["1"])],
+        "conv_id long, turn long, call_id string, name string, arguments string, needs array<string>")
+    results = spark.createDataFrame(
+        [(1, 1, "1", "x"), (1, 1, "1", "x"), (1, 1, "2", "x"), (1, 2, "1", "y"), (1, 3, "2", "y"), (1, 4, "1", "z"), (1, 4, "3", "z")],
+        "conv_id long, turn long, call_id string, content string")
+    schemas = spark.sql("SELECT 'add' AS name, array(named_struct('name', 'a', 'type', 'number', 'required', true)) AS fields")
+    shared = "identifier of different calls or results"
+
+    def rows(results):
+        return sorted((r["turn"] or 0, r["call_id"], r["part"], r["level"], r["problem"])
+                      for r in chat_lines(messages, calls, results, schemas).collect())
+
+    # By turn, only turn 4 has different calls with one identifier.
+    assert rows(results) == [
+        (1, "1", 1, 0, None), (1, "1", 2, 0, None), (1, "2", 1, 1, None), (1, "2", 2, 1, None),
+        (2, "1", 1, 0, None), (2, "1", 2, 0, None), (3, "2", 1, 1, None), (3, "2", 2, 1, None),
+        (4, "1", 1, None, shared), (4, "1", 1, None, shared), (4, "1", 2, None, shared), (4, "3", 1, None, "needs can't be met")]
+    # Without turns, no different call or result goes missing.
+    assert rows(results.drop("turn")) == [
+        (0, "1", 2, None, shared), (0, "1", 2, None, shared), (0, "1", 2, None, shared), (0, "2", 2, None, shared),
+        (0, "2", 2, None, shared), (1, "1", 1, None, shared), (1, "2", 1, None, shared), (2, "1", 1, None, shared),
+        (3, "2", 1, None, shared), (4, "1", 1, None, shared), (4, "1", 1, None, shared), (4, "3", 1, None, "needs can't be met")]
