@@ -7,7 +7,10 @@ small parser reads as far as the item can go and checks it.
 Kinds: ``email``, ``ip``, ``card`` (12 to 19 digits with a valid check digit) and
 ``phone`` (9 to 15 digits after a plus sign); ``url`` (addresses that carry a user
 name, as in ``https://name:word@host``) and ``account`` (the value after a cue for
-a password, token or account number, and access keys with a known start). Items
+a password, token or account number, access keys with a known start, and IBANs,
+with or without a cue, whose length and check digits are right). Account numbers
+may be printed in groups. One that follows a cue counts even if it is no valid
+IBAN, since a mistyped number is still personal. Items
 of one kind never overlap: the leftmost wins, and one that fails its check is
 dropped whole.
 
@@ -38,9 +41,22 @@ _DIGITS = re.compile(r"[0-9]+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://[^\s/@:]+:[^\s/@]+@[^\s/\"'<>]+")
 _VALUE = re.compile(r"""\s*[=:]\s*(["']?)([^\s"',;]{8,})\1""")
+_LABEL = re.compile(
+    r"(?=[\s=:#])(?:\s+(?:number|num\b\.?|no\b\.?|nr\b\.?))?(?:\s+is\b)?\s*[=:#]?\s*[\"']?", re.I)
+_ACCOUNT = re.compile(r"[0-9](?:[ \xa0-]?[0-9])+(?![A-Za-z0-9])")
 _KEY = re.compile(r"[A-Z0-9]{16}(?![A-Za-z0-9])")
 CUES = ["password", "passwd", "token", "secret", "api_key", "apikey", "iban", "account"]
+ACCOUNT_CUES = ("iban", "account")
 KEY_STARTS = ["AKIA", "ASIA"]
+# Characters of an IBAN in each country.
+IBAN_SIZES = {country: int(size) for size, countries in {
+    "15": "NO", "16": "BE", "18": "DK FI FK FO GL NL SD", "19": "MK SI", "20": "AT BA EE KZ LT LU MN XK",
+    "21": "CH HR LI LV", "22": "BG BH CR DE GB GE IE ME RS VA", "23": "AE GI IL IQ OM SO TL",
+    "24": "AD CZ ES MD PK RO SA SE SK TN VG", "25": "LY PT ST", "26": "IS TR", "27": "BI DJ FR GR IT MC MR SM",
+    "28": "AL AZ BY CY DO GT HN HU LB NI PL SV", "29": "BR EG PS QA UA", "30": "JO KW MU YE", "31": "MT SC",
+    "32": "LC", "33": "RU"}.items() for country in countries.split()}
+_IBANS = {size: re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?:[ \xa0-]?[A-Z0-9]){{{size - 4}}}(?![A-Za-z0-9])")
+          for size in set(IBAN_SIZES.values())}
 
 
 def _anchors() -> ahocorasick.Automaton:
@@ -63,6 +79,31 @@ def valid_check_digit(digits: str) -> bool:
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def iban_end(text: str, start: int, checked: bool = True) -> int:
+    """Where the IBAN that starts here ends, or 0 if there is none with the right length and, if ``checked``, digits."""
+    size = IBAN_SIZES.get(text[start:start + 2])
+    found = _IBANS[size].match(text, start) if size else None
+    if not found or not checked:
+        return found.end() if found else 0
+    signs = [c for c in found[0] if c.isalnum()]
+    return found.end() if int("".join(str(int(c, 36)) for c in signs[4:] + signs[:4])) % 97 == 1 else 0
+
+
+def account_span(text: str, at: int) -> tuple[int, int]:
+    """The account number that a cue ending here announces, or an empty span.
+
+    Six digits are enough after a word or sign that says so, eight after a mere space.
+    """
+    label = _LABEL.match(text, at)
+    if not label:
+        return 0, 0
+    start = label.end()
+    if number := _ACCOUNT.match(text, start):
+        return number.span() if sum(map(str.isdigit, number[0])) >= (6 if label[0].strip() else 8) else (0, 0)
+    end = iban_end(text, start, checked=False)
+    return (start, end) if end else (0, 0)
+
+
 def _is_byte(digits: str) -> bool:
     value = digits.lstrip("0")
     return len(value) <= 3 and int(value or 0) <= 255
@@ -83,6 +124,10 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     for last, (anchor, size) in _ANCHORS.iter(text):
         at = last + 1 - size
         if anchor == "digit":
+            # An IBAN has its first digit after two letters.
+            if at - 2 >= done["account"] and text[at - 2:at] in IBAN_SIZES and not text[max(at - 3, 0):at - 2].isalnum() \
+                    and (end := iban_end(text, at - 2)):
+                take("account", at - 2, end)
             # A number starts where no digit stands before it, or where the last item ended.
             if at >= done["card"] and (number := _NUMBER.match(text, at)):
                 digits = number[0].replace(" ", "").replace("-", "")
@@ -109,8 +154,11 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
                 take("url", start, login.end())
         elif anchor == "cue":
             value = _VALUE.match(text, last + 1)
-            if value and value.start(2) >= done["account"] and any(map(str.isdigit, value[2])):
-                take("account", value.start(2), value.end(2))
+            start, end = value.span(2) if value and any(map(str.isdigit, value[2])) else (0, 0)
+            if text[at:last + 1].lower() in ACCOUNT_CUES:
+                start, end = max((start, end), account_span(text, last + 1), key=lambda span: span[1])
+            if end and start >= done["account"]:
+                take("account", start, end)
         elif at >= done["account"] and not text[at - 1:at].isalnum() and (key := _KEY.match(text, last + 1)):
             take("account", at, key.end())
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))

@@ -89,6 +89,20 @@ def test_spans_equal_plain_patterns():
         assert [s for s in find_spans(text) if s[0] in patterns] == sorted(plain, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def test_account_numbers_as_printed():
+    # Made-up account numbers; the IBANs are the usual examples.
+    for text, account in {
+            "IBAN: DE89 3704 0044 0532 0130 00.": "DE89 3704 0044 0532 0130 00",
+            "IBAN DE89370400440532013000": "DE89370400440532013000",
+            "iban=DE893704 0044 0532 0130 00": "DE893704 0044 0532 0130 00",
+            "pay GB82 WEST 1234 5698 7654 32 NOW": "GB82 WEST 1234 5698 7654 32",
+            "IBAN: DE88 3704 0044 0532 0130 00": "DE88 3704 0044 0532 0130 00",  # mistyped, but after a cue
+            "pay DE88 3704 0044 0532 0130 00": None, "pay DE89 3704 0044 0532 0130": None,
+            "Account number: 12345678": "12345678", "account no. 12-345-678": "12-345-678", "Account 12345678": "12345678",
+            "account 2024": None, "on account of 12345678": None}.items():
+        assert [text[start:end] for kind, start, end in find_spans(text) if kind == "account"] == [account] * bool(account), text
+
+
 def test_masking(spark):
     # Made-up personal data.
     text = "Write to a.b@mail.example, password=ab12cd34ef or +1 (555) 010-9999."
