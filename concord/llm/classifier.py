@@ -6,8 +6,10 @@ follows itself adds one more feature. A document is the average of the vectors o
 all its features, and a softmax layer turns it into the chance of each label.
 Vectors and layer are learned together, by stochastic gradient descent in numpy.
 
-The model learns from SAMPLE labelled documents at most, chosen by a hash of
-their id; more would change it little, and the bound keeps the fit in memory.
+The model learns from SAMPLE documents of each label at most, chosen by a hash of
+their id from those that are there; more would change it little, and the bound
+keeps the fit in memory. Since each label has its own share, a rare one isn't
+crowded out.
 It then scores every document. Since averaging and the last layer are linear, a
 word's share of the outcome is always the same and is worked out once.
 
@@ -125,11 +127,14 @@ def held_out(doc_id: Column) -> Column:
 
 def fitted_classifier(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifier:
     """Learns ``quality`` from labelled documents that are not held out."""
-    chosen = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1)) \
+    known = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1)) \
         .groupBy("doc_id").agg(F.max("quality").alias("quality")) \
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+        .join(docs.select("doc_id"), "doc_id", "left_semi")
+    poor, good = (known.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+                  for label in (0, 1))
+    chosen = poor.unionByName(good)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]) \
-        .orderBy("doc_id").collect()  # at most ``sample`` rows
+        .orderBy("doc_id").collect()  # at most ``sample`` rows of each label
     return Classifier([r["text"] for r in rows], [r["quality"] for r in rows])
 
 

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from concord.llm.classifier import quality_score
+from concord.llm.classifier import fitted_classifier, quality_score
 from concord.llm.perplexity import quality, repeated_lines, repeated_words
 from concord.llm.personal_data import KINDS, find_spans, mask_documents, valid_check_digit
 from concord.llm.similar_texts import keep_one_of_each, shingles, similar_documents
@@ -70,6 +70,17 @@ def test_classifier_learns_from_labels(spark):
     assert [r["score"] for r in unlabelled] == [0.5]
 
 
+def test_classifier_learns_a_rare_label_from_few_documents(spark):
+    pick = random.Random(10)
+    # Of 3,000 labelled documents 120 are left, 20 of them poor.
+    texts = {i: made_up_text(pick, 60) if i % 150 else " ".join(f"{w}##" for w in made_up_text(pick, 60).split())
+             for i in range(0, 3000, 25)}
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in texts.items()], DOCS)
+    labels = spark.createDataFrame([(i, int(i % 150 > 0)) for i in range(3000)], "doc_id long, quality int")
+    small, whole = (fitted_classifier(docs, labels, sample) for sample in (100, 3000))
+    assert small.bias == whole.bias and np.array_equal(small.weights, whole.weights)
+
+
 def test_spans_equal_plain_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+){3}",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
