@@ -6,8 +6,9 @@ sets again and again by sampled shingles: in each run, a set goes to one bucket
 for each of its shingles that a hash selects, 1 / (similarity * size of the set)
 of them on average. Buckets of one set end there. Buckets of up to BUCKET sets are
 compared by brute force, larger ones are split by the next sample. A pair at the
-threshold stays together in one split with chance 1 - exp(-2 / (1 + similarity)),
-and runs are repeated until the chance of finding it reaches the target recall
+threshold shares 1 to 2 / (1 + similarity) samples on average: least if one text is
+the other with a part cut off, most if both have one size. It thus stays together
+in one split with a chance of at least 1 - exp(-1), and runs are repeated until the chance of finding it reaches the target recall
 even after the last split. Buckets that are still large then are compared in
 blocks, so that nothing is left out.
 
@@ -47,9 +48,9 @@ _KEY_FACTORS = _RANDOM.integers(1, 2**63, 2, np.uint64) * np.uint64(2) + np.uint
 _SKETCH_FACTORS = _RANDOM.integers(1, 2**31, SKETCH, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
-def runs_needed(similarity: float, recall: float, splits: int) -> int:
-    """Runs after which a pair at the threshold has met in a last bucket with the wanted chance."""
-    together = (1 - math.exp(-2 / (1 + similarity))) ** splits
+def runs_needed(recall: float, splits: int) -> int:
+    """Runs after which a pair at the threshold has met in a last bucket with the wanted chance, whatever its sizes."""
+    together = (1 - math.exp(-1)) ** splits
     return math.ceil(math.log(1 - recall) / math.log(1 - together))
 
 
@@ -191,7 +192,7 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     Columns: doc_id, class_id (the smallest id in the class), n_links and n_copies.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "similar")
-    runs = runs_needed(similarity, recall, splits)
+    runs = runs_needed(recall, splits)
     factors = np.random.default_rng(5).integers(1, 2**63, runs * splits, np.uint64) * np.uint64(2) + np.uint64(1)
     docs = docs.select("doc_id", "text")
     docs.select("doc_id", signature(factors, similarity)("text").alias("s")).select("doc_id", "s.*") \

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from concord.llm.classifier import fitted_classifier, quality_score
 from concord.llm.perplexity import quality, repeated_lines, repeated_words
 from concord.llm.personal_data import KINDS, find_spans, mask_documents, valid_check_digit
-from concord.llm.similar_texts import keep_one_of_each, shingles, similar_documents
+from concord.llm.similar_texts import keep_one_of_each, runs_needed, shingles, similar_documents
 from concord.llm.texts import word_hashes
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -123,6 +124,14 @@ def test_masking(spark):
     assert texts == {1: (masked, len(masked)), 2: (None, None), 3: ("", 0)}
 
 
+def test_runs_find_texts_with_a_part_cut_off():
+    pick = np.random.default_rng(12)
+    # Samples that a set of 1,000 shares with 800 of its own items, for each pair, run and split.
+    shared = pick.binomial(800, 1 / (0.8 * 1000), (100_000, runs_needed(0.99, 3), 3))
+    assert (shared > 0).all(2).any(1).mean() > 0.989
+    assert math.isclose(1 - (1 - (1 - math.exp(-1)) ** 3) ** runs_needed(0.99, 3), 0.99, abs_tol=0.005)
+
+
 def test_similar_documents_equal_brute_force(spark):
     pick = random.Random(9)
     texts: list[str | None] = [None, None, "", "one", "One!", "one two"]
