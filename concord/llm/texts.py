@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import Self
 
 import numpy as np
@@ -77,7 +77,12 @@ def _powers(count: int) -> list[np.ndarray]:
 
 
 def word_hashes(text: str | None, borders: np.ndarray = SPACE) -> np.ndarray:
-    """64-bit hashes of a text's words, in order; ``borders`` says which bytes lie between words.
+    """64-bit hashes of a text's words, in order; ``borders`` says which bytes lie between words."""
+    return cut_word_hashes(text, borders, [None])[0]
+
+
+def cut_word_hashes(text: str | None, borders: np.ndarray, sizes: Sequence[int | None]) -> list[np.ndarray]:
+    """The hashes of a text's words cut to a number of bytes, for each of ``sizes``; None leaves them whole.
 
     A running sum of bytes times powers gives the hash of every word as a difference,
     which its start's inverse power makes independent of its place.
@@ -85,14 +90,17 @@ def word_hashes(text: str | None, borders: np.ndarray = SPACE) -> np.ndarray:
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
     edges = np.diff(~borders[data], prepend=False, append=False).nonzero()[0]
     if not len(edges):
-        return np.empty(0, np.uint64)
+        return [np.empty(0, np.uint64) for _ in sizes]
     powers, inverses = _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data + np.uint64(1)) * powers[:len(data)], out=sums[1:])
-    starts = edges[::2]
-    hashes = (sums[edges[1::2]] - sums[starts]) * inverses[starts]
-    hashes = (hashes ^ (hashes >> np.uint64(32))) * _MIX
-    return hashes ^ (hashes >> np.uint64(32))
+    starts, ends = edges[::2], edges[1::2]
+    before, inverse, found = sums[starts], inverses[starts], []
+    for size in sizes:
+        hashes = (sums[ends if size is None else np.minimum(ends, starts + size)] - before) * inverse
+        hashes = (hashes ^ (hashes >> np.uint64(32))) * _MIX
+        found.append(hashes ^ (hashes >> np.uint64(32)))
+    return found
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
