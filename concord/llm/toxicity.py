@@ -117,14 +117,14 @@ def fitted_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     chosen = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
               for label in (0, 1)]
-    places = text_function(lambda: lambda text: np.unique(text_places(text)), "array<int>")
+    places = text_function(lambda: lambda text: np.unique(text_places(text)).tobytes(), "binary")
     rows = docs.select("doc_id", "text") \
         .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").dropDuplicates(["doc_id"]) \
         .select("doc_id", "toxic", places("text").alias("places")) \
         .orderBy("doc_id").collect()  # at most ``sample`` rows of each label
     stands_for = {label: count / min(count, sample) for label, count in counts.items()}
     mean = sum(stands_for[r["toxic"]] for r in rows) / max(len(rows), 1)
-    return ToxicityModel([np.array(r["places"], np.int32) for r in rows], [r["toxic"] for r in rows],
+    return ToxicityModel([np.frombuffer(r["places"], np.int32) for r in rows], [r["toxic"] for r in rows],
                          [stands_for[r["toxic"]] / mean for r in rows])
 
 
