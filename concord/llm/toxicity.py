@@ -72,10 +72,9 @@ class ToxicityModel:
                 grown = np.sqrt(n + error * error)
                 total[places] += error - (grown - np.sqrt(n)) / RATE * weights
                 squares[places] += error * error
-        weights = self._weights(total, squares)
-        self.bias = float(weights[-1])
-        self.places = weights[:-1].nonzero()[0].astype(np.int32)
-        self.weights = weights[self.places]
+        found = np.append((np.abs(total[:-1]) > SPARSITY).nonzero()[0], PLACES)
+        *weights, self.bias = self._weights(total[found], squares[found]).tolist()
+        self.places, self.weights = found[:-1].astype(np.int32), np.array(weights)
 
     @staticmethod
     def _weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
