@@ -2,46 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.operators import classifier as M
 from concord.session import run_folder
 from concord.sources.tables import read_table
 
-# Percent of triaged runs held out to measure the model, by a hash of the run id.
-HOLDOUT_PERCENT = 20
-
-
-def held_out() -> Column:
-    """Whether a run measures the model instead of training it."""
-    return F.pmod(F.xxhash64("run_id"), F.lit(100)) < HOLDOUT_PERCENT
+SPLIT = dt.datetime(2026, 10, 15)
 
 
-def verdict_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on triaged runs of the history; predict for flagged runs without a verdict.
+def verdict_classifier(spark: SparkSession, folder: str, split: dt.datetime = SPLIT, output: str | None = None) -> DataFrame:
+    """Learn from runs triaged before ``split``; predict for later ones and for runs without a verdict.
 
-    Every prediction carries the model's accuracy on held-out triaged runs and
-    the accuracy of always answering the most frequent class there, so a
-    model without skill is visible as such.
+    Runs that were triaged since ``split`` are held out: their own verdicts don't count
+    and show how good the model is. ``output``, a new folder, holds the predictions and,
+    under ``accuracy``, the share that is right beside the share of the most frequent class.
     """
-    path = f"{run_folder(spark, 'classifier')}/features"
-    M.run_features(read_table(spark, folder, "check_results"),
-                   read_table(spark, folder, "change_requests")).write.parquet(path)
-    feats = spark.read.parquet(path)
-    labelled = feats.where(F.col("final_classification").isNotNull())
-    train, held = labelled.where(~held_out()), labelled.where(held_out())
-    scored = M.predict(M.fit(train), held).join(held.select("run_id", "final_classification"), "run_id")
-    accuracy = scored.agg(F.avg((F.col("predicted_classification") == F.col("final_classification"))
-                                .cast("double"))).first()[0]
-    majority = (train.groupBy("final_classification").count()
-                .orderBy(F.desc("count"), "final_classification").first())
-    baseline = None
-    if majority is not None:
-        baseline = held.agg(F.avg((F.col("final_classification") == majority[0]).cast("double"))).first()[0]
-    model = M.fit(labelled)
-    waiting = feats.where(F.col("exceeded") & F.col("final_classification").isNull())
-    return M.predict(model, waiting).withColumns({
-        "holdout_accuracy": F.lit(accuracy).cast("double"),
-        "majority_accuracy": F.lit(baseline).cast("double"),
-    })
+    output = output or run_folder(spark, "classifier")
+    M.run_traits(*(read_table(spark, folder, name) for name in ("check_results", "change_requests", "impact_statements"))) \
+        .write.parquet(f"{output}/runs")
+    runs = spark.read.parquet(f"{output}/runs")
+    later = F.col("run_timestamp") >= F.lit(split.isoformat(sep=" ")).cast("timestamp_ntz")
+    triaged = F.col("final_classification").isNotNull()
+    M.trait_table(runs.where(triaged & ~later)).write.parquet(f"{output}/model")
+    M.predicted(runs.where(~triaged | later), spark.read.parquet(f"{output}/model")).write.parquet(f"{output}/predictions")
+    predictions = spark.read.parquet(f"{output}/predictions")
+    M.accuracy(predictions).write.parquet(f"{output}/accuracy")
+    return predictions.select("run_id", triaged.alias("held_out"), "predicted_classification", "probability")

@@ -42,6 +42,13 @@ def diff_touched_tables(spark: SparkSession, folder: str) -> DataFrame:
     return T.touched_tables(changes, T.run_facts(results))
 
 
+def _stored_facts(results: DataFrame) -> DataFrame:
+    """The facts of all runs, aggregated once and stored for every later step."""
+    path = run_folder(results.sparkSession, "run-facts")
+    T.run_facts(results).write.parquet(path)
+    return results.sparkSession.read.parquet(path)
+
+
 def verdict_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw verdict, valid with its four values or rejected with a reason."""
     return T.validate_verdicts(read_table(spark, folder, "verdict_payloads"))
@@ -52,26 +59,27 @@ def sanitize_text(spark: SparkSession, folder: str) -> DataFrame:
     return T.sanitized_reasoning(read_table(spark, folder, "verdict_payloads"))
 
 
-def _decisions(results: DataFrame, changes: DataFrame, payloads: DataFrame, policy: DataFrame) -> DataFrame:
-    facts = T.run_facts(results)
+def _decisions(facts: DataFrame, changes: DataFrame, payloads: DataFrame, policy: DataFrame) -> DataFrame:
     return T.decide(T.validate_verdicts(payloads), facts, policy, T.touched_tables(changes, facts))
 
 
 def triage_decision(spark: SparkSession, folder: str) -> DataFrame:
     """Final class of every valid raw verdict after the gate and the override."""
-    return _decisions(*_inputs(spark, folder)).select(*DECISION_COLUMNS)
+    results, *others = _inputs(spark, folder)
+    return _decisions(_stored_facts(results), *others).select(*DECISION_COLUMNS)
 
 
 def action_outbox(spark: SparkSession, folder: str) -> DataFrame:
     """Documentation update, notification or ticket for every decided run."""
     results, changes, payloads, policy = _inputs(spark, folder)
-    return T.action_outbox(_decisions(results, changes, payloads, policy), policy)
+    return T.action_outbox(_decisions(_stored_facts(results), changes, payloads, policy), policy)
 
 
 def release_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each code-change run's release is blocked, and whether any check flagged."""
     results, changes, payloads, policy = _inputs(spark, folder)
-    return T.release_gate(T.run_facts(results), _decisions(results, changes, payloads, policy))
+    facts = _stored_facts(results)
+    return T.release_gate(facts, _decisions(facts, changes, payloads, policy))
 
 
 def _awaiting(facts: DataFrame) -> DataFrame:
@@ -81,7 +89,7 @@ def _awaiting(facts: DataFrame) -> DataFrame:
 def evidence_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """One evidence text per flagged code-change run still awaiting a verdict."""
     results, changes, _, _ = _inputs(spark, folder)
-    facts = T.run_facts(results)
+    facts = _stored_facts(results)
     waiting_ids = facts.where((F.col("trigger_type") == "code_change") & F.col("any_flag")
                               & F.col("stored_classification").isNull()).select("run_id")
     waiting = T.runs_nested(results.join(waiting_ids, "run_id", "left_semi"))
@@ -107,7 +115,7 @@ def code_change_triage(spark: SparkSession, folder: str, output: str | None = No
         store.write_history(read_table(spark, folder, "check_results"), history)
     live = store.read_history(spark, history)
 
-    facts = T.run_facts(live)
+    facts = _stored_facts(live)
     awaiting = _awaiting(facts)
     # Only the rows of runs awaiting triage feed the per-run steps below.
     pending = live.join(awaiting.select("run_id"), "run_id", "left_semi")

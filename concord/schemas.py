@@ -99,6 +99,12 @@ PROJECT_ARTIFACTS = T.StructType([
     T.StructField("catalog_json", T.StringType()),
 ])
 
+IMPACT_STATEMENTS = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("states_no_impact", T.BooleanType()),
+    T.StructField("expected_diff_pct", T.DoubleType()),
+])
+
 TABLES = {
     "erp_headers": ERP_HEADERS,
     "erp_items": ERP_ITEMS,
@@ -108,6 +114,7 @@ TABLES = {
     "check_results": RESULTS,
     "legacy_results": LEGACY_RESULTS,
     "change_requests": CHANGE_REQUESTS,
+    "impact_statements": IMPACT_STATEMENTS,
     "verdict_payloads": VERDICT_PAYLOADS,
     "project_artifacts": PROJECT_ARTIFACTS,
 }

@@ -99,3 +99,11 @@ def test_no_unpartitioned_window(spark, sf01, query):
     for line in _plan(query(spark, sf01)).split("\n"):
         if "Window [" in line:
             assert _partitioned(line), line
+
+
+@pytest.mark.parametrize("query", [triage.triage_decision, triage.action_outbox, triage.release_gate])
+def test_history_is_aggregated_once(spark, sf01, monkeypatch, query):
+    made, run_facts = [], triage.T.run_facts
+    monkeypatch.setattr(triage.T, "run_facts", lambda results: made.append(1) or run_facts(results))
+    plan = _plan(query(spark, sf01))
+    assert len(made) == 1 and "run-facts-" in plan and "check_results" not in plan
