@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("erp_headers", "erp_items", "wh_headers", "wh_items", "wh_serve_orders",
+TABLES = ("impact_statements", "erp_headers", "erp_items", "wh_headers", "wh_items", "wh_serve_orders",
           "wh_serve_revenue", "env_policy", "check_results",
           "legacy_results", "change_requests", "verdict_payloads", "project_artifacts")
 
