@@ -42,6 +42,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = "script style textarea title".split()
 SKIPPED = frozenset("noscript template iframe object svg math canvas select button".split())
+ADVERTS = frozenset("ad ads advert advertisement promo promoted sponsor sponsored".split())  # words of class, id or role
+PAGE = frozenset("html body".split())
 HEAD = frozenset("head meta link base".split())
 CLOSES = {  # a start tag that ends an open element, which it can't be inside
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("td", "th", "tr"), "td": ("td", "th"),
@@ -56,17 +58,28 @@ _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _WORDS = re.compile("[a-z]+")
 
 
+def marks_of(attributes: str) -> set[str]:
+    """The words of an element's class, id and role."""
+    return {w for m in _MARKS.findall(attributes) for w in _WORDS.findall("".join(m).lower())}
+
+
 def without_skipped(parts: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
-    """The parts of a page without skipped elements, from each start tag to the end tag that belongs to it."""
-    opened: dict[str, list[int]] = {}
+    """The parts of a page without skipped elements, from each start tag to the end tag that belongs to it.
+
+    Adverts within a line are skipped too; those that are blocks are left to the model.
+    """
+    opened: dict[str, list[tuple[int, bool]]] = {}
     ends: dict[int, int] = {}
     for i, (_, closing, tag, attributes, _) in enumerate(parts):
-        if tag and (tag := tag.lower()) in SKIPPED:
+        if tag and ((tag := tag.lower()) in SKIPPED or tag in INLINE and tag not in VOID):
             if not closing:
                 if tag not in ("svg", "math") or not attributes.endswith("/"):
-                    opened.setdefault(tag, []).append(i)
+                    skipped = tag in SKIPPED or bool(attributes) and not ADVERTS.isdisjoint(marks_of(attributes))
+                    opened.setdefault(tag, []).append((i, skipped))
             elif opened.get(tag):
-                ends[opened[tag].pop()] = i
+                start, skipped = opened[tag].pop()
+                if skipped:
+                    ends[start] = i
     if not ends:
         return parts
     kept, at = [], 0
@@ -84,8 +97,7 @@ class Block:
 
     def __init__(self, parent: int, tag: str, attributes: str):
         self.parent, self.tag = parent, tag
-        self.marks = {w for m in _MARKS.findall(attributes) for w in _WORDS.findall("".join(m).lower())} \
-            if attributes else ()
+        self.marks = marks_of(attributes) if attributes else ()
         self.lines: list[int] = []
         self.size = self.linked = self.ended = 0
 
@@ -186,12 +198,18 @@ class TreeModel:
         self.chance = [[pairs[p, c] / (pairs[p, False] + pairs[p, True]) for c in (False, True)]
                        for p in (False, True)]
 
-    def marginals(self, blocks: list[Block]) -> list[float]:
-        """The odds that each block is article text, given all blocks of the page."""
+    def marginals(self, blocks: list[Block], whole: bool = False) -> list[float]:
+        """The odds that each block is article text, given all blocks of the page.
+
+        With ``whole``, the page as such is an article, and its blocks are judged as parts of it.
+        """
         (stay_out, enter), (leave, stay_in) = self.chance
         known = self.odds
-        own = [1e-6]  # the page as a whole is not an article
+        own = [1e6 if whole else 1e-6]
         for block in blocks[1:]:
+            if whole and block.tag in PAGE:
+                own.append(1e6)
+                continue
             value = 1.0
             for trait in traits(block):
                 value *= known.get(trait, 1.0)
@@ -212,8 +230,11 @@ class TreeModel:
         if not source:
             return ""
         page = Page().read(source)
-        odds = self.marginals(page.blocks)
-        kept = sorted(line for block, value in zip(page.blocks, odds) if value > 1 for line in block.lines)
+        for whole in (False, True):  # a page in which no block is an article may be one itself
+            odds = self.marginals(page.blocks, whole)
+            kept = sorted(line for block, value in zip(page.blocks, odds) if value > 1 for line in block.lines)
+            if kept:
+                break
         return "\n".join(page.lines[i] for i in kept)
 
 

@@ -21,10 +21,12 @@ MAIN_PARTS = [
     "<p>~ ~ ~ ~ ~ ~ ~ ~ ~ ~ ~ ~ ~ ~</p>", "<p>~ ~ ~</p>",
     "<p>_ <a href='/x'>~</a> =</p>", "<blockquote>_</blockquote>", "<ul><li>_</li><li>_</li><li>~ ~ ~</li></ul>",
     "<p><b>_</b><br><p>=</p>", "<div>=</div>", "<table><tr><td>~ ~</td><td>~</td></tr></table>", "<pre>_</pre>",
+    "<ul><li><a href='/x'>~ ~ ~</a></li><li><a href='/y'>~ ~</a></li></ul>", "<ol><li><a href='/x'>~</a></li><li><a href='/y'>~ ~</a></li></ol>",
     "<figure><figcaption>_</figcaption></figure>", "<section><h3>~ ~</h3><p>=</p></section>",
 ]
 REST_PARTS = [
     "<nav><ul><li><a href='/a'>~</a></li><li><a href='/b'>~</a></li><li><a href='/c'>~ ~</a></li></ul></nav>",
+    "<nav><ul><li><a href='/a'>~.</a></li><li><a href='/b'>~ ~.</a></li><li><a href='/c'>~</a></li></ul></nav>",
     "<header><a href='/'>~</a><div class='tagline'>~ ~ ~</div></header>",
     "<header><h1>~</h1><ul><li><a href='/'>~</a></li><li><a href='/b'>~</a></li></ul></header>",
     '<header class="site-header"><h1><a href="/">~ ~</a></h1><p>~ ~ ~</p></header>',

@@ -58,6 +58,26 @@ def test_main_text_details():
     assert model.main_text("<div>" * 5000) == ""
 
 
+def test_main_text_of_plain_pages():
+    """Pages written by hand, unlike those that the model learns from."""
+    model = TreeModel()
+    first = "The ferry was late again on Monday, and nobody at the pier could say why."
+    second = "By noon a second boat had been found, though it took another hour to fuel it."
+    for page in (f"<html><head><title>x</title></head><body><p>{first}</p><p>{second}</p></body></html>",
+                 f"<h1>Late ferry</h1><p>{first}<p>{second}", f"<body>{first}<br><br>{second}</body>"):
+        text = model.main_text(page)
+        assert first in text and second in text, page
+    sources = "<ul><li><a href='https://a.example/1'>Harbour log</a></li><li><a href='/2'>Timetable</a></li></ul>"
+    text = model.main_text(f"<main><h1>Late ferry</h1><p>{first}</p><p>{second}</p><h2>Sources</h2>{sources}</main>")
+    assert text == f"Late ferry\n{first}\n{second}\nSources\nHarbour log\nTimetable"
+    adverts = "<span class='ad'>Buy <span>boats</span>!</span> <a class=\"promo box\" href='/b'>Cheap trips</a>"
+    text = model.main_text(f"<article><h1>Late ferry</h1><p>{first} {adverts}</p><p><span class='ad'>{second}</p></article>")
+    assert text == f"Late ferry\n{first}\n{second}"  # an advert without an end is passed over
+    menu = "<ul class='menu'><li><a href='/a'>Home</a></li><li><a href='/b'>News</a></li><li><a href='/c'>About</a></li></ul>"
+    text = model.main_text(f"<body>{menu}<p>{first}</p><p>{second}</p><footer>All rights reserved</footer></body>")
+    assert text == f"{first}\n{second}"
+
+
 def test_main_text_after_missing_end_tags():
     model = TreeModel()
     article = ("<article><h1>A title</h1><p>One sentence that is long enough, and ends well.</p>"
