@@ -1,17 +1,18 @@
 """A quality classifier of supervised subword embeddings.
 
-Every word stands for itself and for its runs of three and four bytes, each
-of which has a learned vector in one of BUCKETS places by its hash; a word that
-follows itself adds one more feature. A document is the average of the vectors of
-all its features, and a softmax layer turns it into the chance of each label.
-Vectors and layer are learned together, by stochastic gradient descent in numpy.
+Words, pairs of neighbouring words, and runs of three and four characters within a
+word have a learned vector each, in one of BUCKETS places by their hash; so has each
+distance at which a word comes again, whatever the word, which tells phrases that go
+round in circles from prose. A document is the average of the vectors of all its
+features, and a softmax layer turns it into the chance of each label. Vectors and
+layer are learned together, by stochastic gradient descent in numpy.
 
 The model learns from SAMPLE documents of each label at most, chosen by a hash of
 their id from those that are there; more would change it little, and the bound
 keeps the fit in memory. Since each label has its own share, a rare one isn't
 crowded out.
-It then scores every document. Since averaging and the last layer are linear, a
-word's share of the outcome is always the same and is worked out once.
+It then scores every document. Since averaging and the last layer are linear, each
+place's share of the outcome is worked out once.
 
 Defined results: a null or empty text has no features and gets the score of the
 layer's bias alone. Without labelled documents every score is 0.5. Repeated labels
@@ -20,54 +21,46 @@ of one document count once, the higher one.
 
 from __future__ import annotations
 
-import operator
-from binascii import crc32
-from collections import Counter
-from itertools import chain, islice
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concord.llm.texts import WordTable, text_function
+from concord.llm.texts import run_hashes, text_function, word_hashes
 from concord.sources.tables import read_table
 
 BUCKETS = 1 << 16
 DIMENSIONS = 16
 RUNS = (3, 4)
+DISTANCES = range(1, 9)
 SAMPLE = 2000
 EPOCHS = 3
 RATE = 0.5
 THRESHOLD = 0.3
 FOLDS = 5
-AGAIN = crc32(b"\0again") % BUCKETS
-
-
-def words_of(text: str | None) -> list[bytes]:
-    """Words between white space, as UTF-8."""
-    return (text or "").encode("utf-8", "surrogatepass").split()
-
-
-def word_features(word: bytes) -> list[int]:
-    """Buckets of a word and of its runs of bytes."""
-    text = b"<%b>" % word
-    return [crc32(text) % BUCKETS, *(
-        crc32(text[i:i + n]) % BUCKETS for n in RUNS for i in range(len(text) - n + 1))]
-
 
-def repeats(words: list[bytes]) -> int:
-    """Words that follow themselves."""
-    return sum(map(operator.eq, words, islice(words, 1, None)))
 
-
-def document_features(text: str | None, known: dict[bytes, list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of a text and the share that each has in the average."""
-    times = Counter(words := words_of(text))
-    features = [known.get(word) or known.setdefault(word, word_features(word)) for word in times]
-    counts = np.bincount(
-        np.fromiter(chain.from_iterable(features), np.int64),
-        np.repeat(np.fromiter(times.values(), float), [len(f) for f in features]), BUCKETS)
-    counts[AGAIN] += repeats(words)
+def text_buckets(text: str | None) -> np.ndarray:
+    """The buckets of all features of a text, as often as they occur."""
+    text = text or ""
+    words = word_hashes(text)
+    found = [words, run_hashes(words, 2)]
+    for distance in DISTANCES:
+        again = np.count_nonzero(words[distance:] == words[:-distance])
+        found.append(np.repeat(run_hashes(np.array([distance], np.uint64), 1), again))
+    codes = np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    space = (codes == 32) | (codes - np.uint64(9) < np.uint64(5))
+    codes[space] = 32
+    for n in RUNS:
+        # A run may begin or end with the border of a word, but doesn't cross one.
+        count = max(0, len(codes) - n + 1)
+        inside = ~np.logical_or.reduce([space[k:count + k] for k in range(1, n - 1)])
+        found.append(run_hashes(codes, n)[inside])
+    return (np.concatenate(found) >> np.uint64(20)).astype(np.int64) % BUCKETS
+
+
+def bucket_shares(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a text, each once, and the share that each has in the average."""
+    counts = np.bincount(text_buckets(text), minlength=BUCKETS)
     found = counts.nonzero()[0]
     return found.astype(np.int32), (counts[found] / max(counts.sum(), 1)).astype(np.float32)
 
@@ -80,8 +73,7 @@ class Classifier:
         vectors = random.uniform(-1, 1, (BUCKETS, DIMENSIONS)).astype(np.float32) / DIMENSIONS
         layer = np.zeros((DIMENSIONS, 2), np.float32)
         bias = np.zeros(2, np.float32)
-        known: dict[bytes, list[int]] = {}
-        features = [document_features(text, known) for text in texts]
+        features = [bucket_shares(text) for text in texts]
         steps, step = EPOCHS * len(texts), 0
         for _ in range(EPOCHS):
             for i in random.permutation(len(texts)):
@@ -101,23 +93,10 @@ class Classifier:
         self.weights = vectors @ (layer[:, 1] - layer[:, 0])
         self.bias = float(bias[1] - bias[0])
 
-
-class Scorer(WordTable):
-    """Scores texts; keeps each word's sum of weights, and as imaginary part its number of features."""
-
-    def __init__(self, model: Classifier):
-        super().__init__()
-        self.model = model
-        self.again = complex(model.weights[AGAIN], 1)
-
-    def value_of(self, word: bytes) -> complex:
-        features = word_features(word)
-        return complex(self.model.weights[features].sum(), len(features))
-
     def score(self, text: str | None) -> float:
-        words = words_of(text)
-        total = sum(map(self.__getitem__, words), self.again * repeats(words))
-        return float(1 / (1 + np.exp(-total.real / max(total.imag, 1) - self.model.bias)))
+        """The chance that a text's label is 1."""
+        weights = self.weights[text_buckets(text)]
+        return float(1 / (1 + np.exp(-weights.sum() / max(len(weights), 1) - self.bias)))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -142,7 +121,7 @@ def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
     """The chance that a document's label is 1, from its ``text`` alone; fits the model first."""
     shared = docs.sparkSession.sparkContext.broadcast(fitted_classifier(docs, labels))
 
-    return text_function(lambda: Scorer.made_from(shared.value).score, "double")("text")
+    return text_function(lambda: shared.value.score, "double")("text")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from concord.llm.classifier import fitted_classifier, quality_score
+from concord.llm.classifier import RUNS, Classifier, fitted_classifier, quality_score, text_buckets
 from concord.llm.perplexity import quality, repeated_lines, repeated_words
 from concord.llm.personal_data import KINDS, find_spans, mask_documents, valid_check_digit
 from concord.llm.similar_texts import keep_one_of_each, runs_needed, shingles, similar_documents
@@ -71,6 +71,26 @@ def test_classifier_learns_from_labels(spark):
     assert [r["score"] for r in unlabelled] == [0.5]
 
 
+def test_classifier_tells_repeated_phrases_from_prose():
+    pick = random.Random(11)
+    good = [made_up_text(pick, 80) for _ in range(600)]
+    poor = [" ".join(" ".join(phrase) for phrase in zip(*[made_up_text(pick, 10).split()] * n) for _ in range(9))
+            for n in pick.choices([1, 2, 3], k=300)]
+    model = Classifier(good[:400] + poor[:200], [1] * 400 + [0] * 200)
+    assert np.mean([model.score(text) >= 0.5 for text in good[400:]]) > 0.97
+    assert np.mean([model.score(text) < 0.5 for text in poor[200:]]) > 0.97  # phrases of new words
+
+
+def test_text_buckets_are_those_of_plain_runs():
+    text = "Réd  boat, \tréd"
+    words = text.split()
+    runs = {word[i:i + n] for word in (f" {w} " for w in words) for n in RUNS for i in range(len(word) - n + 1)}
+    assert len(text_buckets(text)) == len(words) + len(words) - 1 + sum(
+        len(w) + 2 - n + 1 for w in words for n in RUNS) and len(runs) > 10
+    assert sorted(text_buckets(text)) == sorted(text_buckets(" Réd boat,\nréd"))
+    assert len(text_buckets(None)) == len(text_buckets("")) == 0
+
+
 def test_classifier_learns_a_rare_label_from_few_documents(spark):
     pick = random.Random(10)
     # Of 3,000 labelled documents 120 are left, 20 of them poor.
