@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from concord.llm.classifier import RUNS, Classifier, fitted_classifier, quality_score, text_buckets
-from concord.llm.perplexity import quality, repeated_lines, repeated_words
+from concord.llm.perplexity import SHAPES, WORD_CLASSES, KneserNey, quality, repeated_lines, repeated_words
 from concord.llm.personal_data import KINDS, find_spans, mask_documents, valid_check_digit
 from concord.llm.similar_texts import keep_one_of_each, runs_needed, shingles, similar_documents
 from concord.llm.texts import word_hashes
@@ -57,6 +57,37 @@ def test_quality_rejects_noise_and_keeps_prose(spark):
     assert docs.limit(0).withColumn("q", quality(docs.limit(0))).count() == 0
 
 
+def test_quality_rejects_shuffled_sentences(spark):
+    pick = random.Random(13)
+
+    def sentences(count: int) -> str:
+        return " ".join(made_up_text(pick, pick.randint(5, 12)).capitalize() + pick.choice(".?!") for _ in range(count))
+
+    prose = [sentences(80) for _ in range(300)]
+    shuffled = [" ".join(pick.sample(words := text.split(), len(words))) for text in prose[:6]]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(prose + shuffled)], DOCS)
+    kept = {r["doc_id"] for r in docs.withColumn("q", quality(docs)).where("q.kept").collect()}
+    assert len(kept & set(range(300))) >= 297 and not kept - set(range(300))
+
+
+def test_estimates_equal_smoothing_by_hand():
+    pick = random.Random(14)
+    keys = np.array(sorted(pick.sample(range(3 * SHAPES * WORD_CLASSES), 60)))
+    counts = np.array([pick.choice([1, 1, 1, 2, 2, 3, 4, 9]) for _ in keys])
+    model, words = KneserNey(keys, counts), SHAPES * WORD_CLASSES
+    of = Counter(counts.tolist())
+    ratio = of[1] / (of[1] + 2 * of[2])
+    discount = {k: max(0.0, k - (k + 1) * ratio * of[k + 1] / of[k]) if of[k] else 0.0 for k in (1, 2, 3)}
+    contexts = Counter((keys % words).tolist())
+    for key in [*keys.tolist(), 5, words + 7]:
+        own = {k: n for k, n in zip(keys.tolist(), counts.tolist()) if k // words == key // words}
+        total, saved = sum(own.values()), max(1.0, sum(discount[min(n, 3)] for n in own.values()))
+        seen = own.get(key, 0)
+        chance = (seen - (discount[min(seen, 3)] if seen else 0)) / (total + saved) \
+            + saved / (total + saved) * (contexts[key % words] + 1) / (len(keys) + words)
+        assert math.isclose(model.cost(np.array([key]))[0], -math.log(chance), rel_tol=1e-9)
+
+
 def test_classifier_learns_from_labels(spark):
     pick = random.Random(7)
     rows = [(i, made_up_text(pick, 60) if i % 3 else " ".join(f"{w}##" for w in made_up_text(pick, 60).split()),
