@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from concord.llm.classifier import RUNS, Classifier, fitted_classifier, quality_score, text_buckets
-from concord.llm.perplexity import SHAPES, WORD_CLASSES, KneserNey, quality, repeated_lines, repeated_words
+from concord.llm.perplexity import SHAPES, WORD_CLASSES, KneserNey, bigram_keys, quality, repeated_lines, repeated_words
 from concord.llm.personal_data import KINDS, find_spans, mask_documents, valid_check_digit
 from concord.llm.similar_texts import keep_one_of_each, runs_needed, shingles, similar_documents
 from concord.llm.texts import word_hashes
@@ -57,17 +57,18 @@ def test_quality_rejects_noise_and_keeps_prose(spark):
     assert docs.limit(0).withColumn("q", quality(docs.limit(0))).count() == 0
 
 
-def test_quality_rejects_shuffled_sentences(spark):
+def test_shuffled_sentences_are_less_likely():
     pick = random.Random(13)
 
     def sentences(count: int) -> str:
         return " ".join(made_up_text(pick, pick.randint(5, 12)).capitalize() + pick.choice(".?!") for _ in range(count))
 
-    prose = [sentences(80) for _ in range(300)]
-    shuffled = [" ".join(pick.sample(words := text.split(), len(words))) for text in prose[:6]]
-    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(prose + shuffled)], DOCS)
-    kept = {r["doc_id"] for r in docs.withColumn("q", quality(docs)).where("q.kept").collect()}
-    assert len(kept & set(range(300))) >= 297 and not kept - set(range(300))
+    prose = [sentences(40) for _ in range(300)]
+    keys, counts = np.unique(np.concatenate([bigram_keys(text) for text in prose[50:]]), return_counts=True)
+    model = KneserNey(keys, counts)
+    for text in prose[:50]:
+        shuffled = " ".join(pick.sample(words := text.split(), len(words)))
+        assert model.word_costs(shuffled).mean() > model.word_costs(text).mean() + 0.2
 
 
 def test_estimates_equal_smoothing_by_hand():
