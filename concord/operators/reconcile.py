@@ -10,6 +10,7 @@ every DataFrame used by several pairs is aggregated once.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 from typing import Callable, Mapping, Sequence
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.functions.compare import pct_diff, threshold_status
-from concord.operators.relational import (as_metric, match_rows, keyed_rows, sample_match_counts,
+from concord.operators.relational import (as_metric, at_time, match_rows, keyed_rows, sample_match_counts,
                                          sample_rows)
 from concord.session import shared_dir
 
@@ -74,8 +75,8 @@ def policy_totals(policy: DataFrame, environment: str) -> DataFrame:
 
 
 def _checks_from_wide(wide: DataFrame, checks: Sequence[tuple[str, str, str, str, str, str]],
-                      environment: str) -> DataFrame:
-    """Check rows (with ``ordinal``) from one wide row holding metrics and tolerances.
+                      environment: str, by: Sequence[str] = ()) -> DataFrame:
+    """Check rows (with ``ordinal``) from each wide row holding metrics and tolerances; they keep the columns ``by``.
 
     ``checks`` lists ``(check type, table label, metric, kind, source column,
     target column)``; ``kind`` picks the tolerance. An environment missing
@@ -88,7 +89,7 @@ def _checks_from_wide(wide: DataFrame, checks: Sequence[tuple[str, str, str, str
                  *[F.col(f"__p_{c}").alias(f"__p_{c}") for c in THRESHOLD_COLUMNS.values()],
                  F.col("__known").alias("__known"))
         for i, (check_type, label, metric, kind, s, t) in enumerate(checks)])
-    long = wide.select(F.explode(rows).alias("c")).select("c.*")
+    long = wide.select(*by, F.explode(rows).alias("c")).select(*by, "c.*")
     chosen = F.lit(None).cast("double")
     for kind, column in THRESHOLD_COLUMNS.items():
         chosen = F.when(F.col("__kind") == kind, F.col(f"__p_{column}")).otherwise(chosen)
@@ -99,11 +100,11 @@ def _checks_from_wide(wide: DataFrame, checks: Sequence[tuple[str, str, str, str
             .withColumn("diff_pct", diff)
             .withColumn("status", threshold_status(F.col("diff_pct"), F.col("threshold")))
             .withColumn("environment", F.lit(environment))
-            .select("ordinal", *CHECK_COLUMNS))
+            .select(*by, "ordinal", *CHECK_COLUMNS))
 
 
-def one_row(parts: Sequence[DataFrame]) -> DataFrame:
-    """Combine one-row aggregates with distinct column names into one row.
+def one_row(parts: Sequence[DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """Combine one-row aggregates with distinct column names into one row (for each value of ``by``).
 
     Each part is unpivoted to (name, value) rows; one global aggregation
     pivots them back, so the parts are combined without any join.
@@ -111,24 +112,33 @@ def one_row(parts: Sequence[DataFrame]) -> DataFrame:
     names: list[str] = []
     long = None
     for part in parts:
-        names += part.columns
-        rows = part.unpivot([], part.columns, "__name", "__value")
+        values = [c for c in part.columns if c not in by]
+        names += values
+        rows = part.unpivot([*by], values, "__name", "__value")
         long = rows if long is None else long.unionByName(rows)
-    return long.groupBy().pivot("__name", names).agg(F.max("__value"))
+    return long.groupBy(*by).pivot("__name", names).agg(F.max("__value"))
 
 
 def checks_from_totals(parts: Sequence[DataFrame], checks: Sequence[tuple[str, str, str, str, str]],
-                       policy: DataFrame, environment: str, check_type: str = "aggregate") -> DataFrame:
+                       policy: DataFrame, environment: str, check_type: str = "aggregate",
+                       times: Sequence[dt.datetime] = ()) -> DataFrame:
     """Check rows from one-row totals and the environment's tolerances.
 
     ``parts`` are one-row aggregates with distinct column names; ``checks``
     lists ``(table label, metric, kind, source column, target column)`` with
     ``kind`` 'row_count', 'sum' or 'sample_mismatch_pct'. The totals and the
     tolerances become one row (no join), from which the check rows are
-    generated in the order of ``checks``.
+    generated in the order of ``checks``. With ``times``, the parts have a row for
+    each ``checked_at`` (none: all totals are 0), and so have the checks.
     """
-    wide = one_row(list(parts) + [policy_totals(policy, environment)])
-    return _checks_from_wide(wide, [(check_type, *c) for c in checks], environment)
+    tolerances, by = policy_totals(policy, environment), []
+    if times:
+        by = ["checked_at"]
+        tolerances = tolerances.withColumn("checked_at", F.explode(F.array(*map(at_time, times))))
+    wide = one_row([*parts, tolerances], by)
+    if times:
+        wide = wide.fillna(0.0, [c for part in parts for c in part.columns if c not in by])
+    return _checks_from_wide(wide, [(check_type, *c) for c in checks], environment, by)
 
 
 def aggregate_checks(spark: SparkSession, pairs: Sequence[PairSpec], policy: DataFrame,

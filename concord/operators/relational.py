@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Any, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +45,11 @@ def as_metric(value: Column) -> Column:
     return F.coalesce(value.cast("double"), F.lit(0.0))
 
 
+def at_time(time: dt.datetime) -> Column:
+    """A time as a literal that no session time zone changes."""
+    return F.lit(time.isoformat(sep=" ", timespec="microseconds")).cast("timestamp_ntz")
+
+
 def scalar_aggregate(df: DataFrame, column: str, function: str,
                      filters: Mapping[str, Any] | None = None) -> DataFrame:
     """One row ``value``: ``function`` of ``column`` over the filtered rows, as a double."""

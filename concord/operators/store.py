@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from concord import schemas
+from concord.operators.relational import at_time
 
 PARTITION_COLUMNS = ["environment", "run_month"]
 
@@ -38,14 +39,13 @@ def run_month(ts=None):
     return F.trunc(F.to_date(ts if ts is not None else F.col("run_timestamp")), "month")
 
 
-def history_rows(checks: DataFrame, run_id: str, trigger_type: str,
-                 run_timestamp: dt.datetime) -> DataFrame:
+def history_rows(checks: DataFrame, run_id: str | Column, trigger_type: str,
+                 run_timestamp: dt.datetime | Column) -> DataFrame:
     """Stamp check rows with run fields and NULL verdict fields (16 columns)."""
     stamped = checks.withColumns({
         "run_id": F.lit(run_id),
         "trigger_type": F.lit(trigger_type),
-        # Through text, so the value never passes a session time zone.
-        "run_timestamp": F.lit(run_timestamp.isoformat(sep=" ", timespec="microseconds")).cast("timestamp_ntz"),
+        "run_timestamp": run_timestamp if isinstance(run_timestamp, Column) else at_time(run_timestamp),
         "final_classification": F.lit(None).cast("string"),
         "confidence": F.lit(None).cast("double"),
         "pr_claims_no_impact": F.lit(None).cast("boolean"),

@@ -12,7 +12,8 @@ from concord.functions.filters import Lookup
 from concord.operators import divergence as D
 from concord.operators import layers as L
 from concord.operators import reconcile as R
-from concord.plans.reconciliation import PREP_SALES_ORDERS_SQL, RECON_POPULATION_SQL
+from concord.operators.slices import explaining_slices
+from concord.plans.reconciliation import PREP_SALES_ORDERS_SQL, RECON_POPULATION_SQL, keyed_row_match
 from concord.sources.tables import read_table
 
 
@@ -61,6 +62,14 @@ def divergence_causes(spark: SparkSession, folder: str) -> DataFrame:
     return D.divergence_causes(population, read_table(spark, folder, "wh_headers"), read_table(spark, folder, "wh_items"))
 
 
+def divergence_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """The customers, materials, months and statuses, alone or together, in which prep lacks most source lines."""
+    headers = read_table(spark, folder, "erp_headers").select(
+        "order_id", "customer_id", F.trunc("order_date", "month").alias("month"), "status")
+    lines = keyed_row_match(spark, folder).join(headers, "order_id")
+    return explaining_slices(lines, ["customer_id", "material_id", "month", "status"])
+
+
 FILTERED_AGGREGATES_SQL = """
 WITH lines AS (
   SELECT 's' AS side, i.net_value, i.material_id,

@@ -68,6 +68,20 @@ def sales_pairs(erp_headers: DataFrame, erp_items: DataFrame, landing_vbak: Data
     ]
 
 
+def sales_checks(serve_rows: str = "tgt_joined_rows", serve_value: str = "tgt_joined_value") -> list[tuple]:
+    """The seven count and sum checks, with the totals that each compares."""
+    label = R.POPULATION_LABEL
+    return [
+        ("vbak -> landing_vbak", "row_count", "row_count", "src_header_rows", "tgt_header_rows"),
+        ("vbap -> landing_vbap", "row_count", "row_count", "src_item_rows", "tgt_item_rows"),
+        ("vbap -> landing_vbap", "sum_net_value", "sum", "src_item_value", "tgt_item_value"),
+        (f"{label} -> prep_sales_orders", "row_count", "row_count", "src_joined_rows", "tgt_joined_rows"),
+        (f"{label} -> prep_sales_orders", "sum_net_value", "sum", "src_joined_value", "tgt_joined_value"),
+        (f"{label} -> serve_sales_orders", "row_count", "row_count", "src_joined_rows", serve_rows),
+        (f"{label} -> serve_sales_orders", "sum_net_value", "sum", "src_joined_value", serve_value),
+    ]
+
+
 def sales_aggregate_checks(spark: SparkSession, erp_headers: DataFrame, erp_items: DataFrame,
                            landing_vbak: DataFrame, landing_vbap: DataFrame, policy: DataFrame,
                            environment: str, serve: DataFrame | None = None) -> DataFrame:
@@ -79,7 +93,6 @@ def sales_aggregate_checks(spark: SparkSession, erp_headers: DataFrame, erp_item
     prep renamed, so it shares prep's totals unless a stored ``serve`` table
     is given, which is then aggregated on its own.
     """
-    label = R.POPULATION_LABEL
     src = R.header_item_totals(erp_headers, erp_items, F.col("status") != F.lit("cancelled"),
                                multiply=False, prefix="src_")
     tgt = R.header_item_totals(landing_vbak, landing_vbap, L.kept_condition(), multiply=True, prefix="tgt_")
@@ -89,16 +102,7 @@ def sales_aggregate_checks(spark: SparkSession, erp_headers: DataFrame, erp_item
         parts.append(serve.agg(as_metric(F.count(F.lit(1))).alias("serve_rows"),
                                as_metric(F.sum("net_value")).alias("serve_value")))
         serve_rows, serve_value = "serve_rows", "serve_value"
-    checks = [
-        ("vbak -> landing_vbak", "row_count", "row_count", "src_header_rows", "tgt_header_rows"),
-        ("vbap -> landing_vbap", "row_count", "row_count", "src_item_rows", "tgt_item_rows"),
-        ("vbap -> landing_vbap", "sum_net_value", "sum", "src_item_value", "tgt_item_value"),
-        (f"{label} -> prep_sales_orders", "row_count", "row_count", "src_joined_rows", "tgt_joined_rows"),
-        (f"{label} -> prep_sales_orders", "sum_net_value", "sum", "src_joined_value", "tgt_joined_value"),
-        (f"{label} -> serve_sales_orders", "row_count", "row_count", "src_joined_rows", serve_rows),
-        (f"{label} -> serve_sales_orders", "sum_net_value", "sum", "src_joined_value", serve_value),
-    ]
-    return R.checks_from_totals(parts, checks, policy, environment)
+    return R.checks_from_totals(parts, sales_checks(serve_rows, serve_value), policy, environment)
 
 
 def _lazy_pairs(spark: SparkSession, folder: str, serve: DataFrame | None = None) -> list[R.PairSpec]:
