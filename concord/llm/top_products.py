@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -82,6 +82,12 @@ def _packed(vectors: DataFrame, width: int, rows: int) -> DataFrame:
     return vectors.mapInPandas(pack, "ids binary, matrix binary, longest double")
 
 
+def longest_block(blocks: DataFrame) -> Row:
+    """The block of the longest vectors. Blocks are compared by their lengths alone, so one matrix is fetched."""
+    place = blocks.select("range", "longest").orderBy("range", F.desc("longest")).first()
+    return blocks.where((F.col("range") == place["range"]) & (F.col("longest") == place["longest"])).first()
+
+
 def _best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, top: int,
           floor: np.ndarray, turned: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each query's best vectors of one block that can reach its floor: query, ids and scores."""
@@ -126,7 +132,7 @@ def top_products(table: DataFrame, is_query: Column, top: int = TOP, scale: int
     _packed(ranges, width, BLOCK).withColumn("range", F.spark_partition_id()) \
         .write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
-    first = blocks.orderBy("range", F.desc("longest")).first()  # one block, so of bounded size
+    first = longest_block(blocks)
     shared = spark.sparkContext.broadcast((turned, bytes(first["ids"]), bytes(first["matrix"])))
 
     def unpack(ids: bytes, matrix: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -165,7 +171,9 @@ def top_products(table: DataFrame, is_query: Column, top: int = TOP, scale: int
     asked = _packed(vectors.where(is_query).repartition(max(1, -(-queries // QUERIES))), width, QUERIES) \
         .withColumn("floor", floors("ids", "matrix")) \
         .select(F.struct("*").alias("q"), F.explode(F.sequence(F.lit(0), F.lit(last))).alias("range"))
-    found = asked.join(blocks, "range").select(F.explode(search(
+    # Stored blocks look small, being compressed. Merging keeps them from being sent whole to every task through the driver.
+    asked, blocks = (side.repartition(last + 1, "range") for side in (asked, blocks))
+    found = asked.hint("merge").join(blocks, "range").select(F.explode(search(
         "q.ids", "q.matrix", "q.floor", "q.longest", "ids", "matrix", "longest")).alias("found")).select("found.*")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top) \

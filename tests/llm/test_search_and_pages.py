@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from concord.llm.main_text import TreeModel
 from concord.llm.page_samples import labelled_pages
 from concord.llm.tool_calls import chat_lines
-from concord.llm.top_products import top_products
+from concord.llm.top_products import longest_block, top_products
 
 
 def test_top_products_equal_brute_force(spark):
@@ -32,6 +32,20 @@ def test_top_products_equal_brute_force(spark):
     assert top_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_only_the_longest_block_is_fetched(spark, tmp_path):
+    spark.range(8).select(F.col("id").cast("int").alias("range"), (9.5 - F.col("id")).alias("longest")) \
+        .write.parquet(f"{tmp_path}/blocks")
+    # Reading the matrix of any other block fails.
+    matrix = F.when(F.col("range") == 0, F.lit("first")).otherwise(F.raise_error(F.lit("fetched")).cast("string"))
+    assert longest_block(spark.read.parquet(f"{tmp_path}/blocks").withColumn("matrix", matrix))["matrix"] == "first"
+
+
+def test_blocks_are_not_sent_through_the_driver(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(60)], "vec_id long, embedding array<float>")
+    plan = top_products(table, F.col("vec_id") % 50 == 0)._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_main_text_on_pages_not_learned_from():
     model, right, total = TreeModel(300), 0, 0
     for parts in list(labelled_pages(400))[300:]:
