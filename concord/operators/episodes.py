@@ -54,11 +54,13 @@ def first_checks(loads: DataFrame, results: DataFrame, environments: Sequence[st
     each = F.explode(F.array(*map(F.lit, environments)).cast("array<string>")).alias("environment")
     both = loads.select(each, F.col("loaded_at").alias("at"), F.struct("*").alias("load"), F.lit(None).alias("check")) \
         .unionByName(checks).withColumn("day", F.to_date("at"))
-    later = Window.partitionBy("environment").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    # Latest first: a frame that grows from its start is added to row by row, one that shrinks is worked out anew for each.
+    later = Window.partitionBy("environment").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     days = both.groupBy("environment", "day").agg(F.min("check").alias("first")) \
         .select("environment", "day", F.min("first").over(later).alias("next"))
     # A range takes in checks at the very time of the load.
-    rest = Window.partitionBy("environment", "day").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    rest = Window.partitionBy("environment", "day").orderBy(F.desc("at")) \
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     found = both.withColumn("same_day", F.min("check").over(rest)).where("load IS NOT NULL").join(days, ["environment", "day"])
     found = found.withColumn("found", F.coalesce("same_day", "next"))
     return found.select("environment", "load.*", F.col("found.at").alias("checked_at"), F.col("found.flagged").alias("flagged"))

@@ -59,6 +59,14 @@ def test_first_checks(spark):
                      ("b", 0): (at(4), False), ("b", 5): (None, None), ("b", 6): (None, None), ("b", 51): (None, None)}
 
 
+def test_first_checks_take_time_in_proportion_to_a_days_loads(spark):
+    results = spark.createDataFrame([("a", at(5), "pass")], "environment string, run_timestamp timestamp_ntz, status string")
+    loads = spark.createDataFrame([(at(0),)], "loaded_at timestamp_ntz")
+    plan = E.first_checks(loads, results, ["a"])._jdf.queryExecution().toString().lower()
+    # Such a frame is worked out anew for every row.
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_periods_equal_brute_force():
     pick = random.Random(2)
     for _ in range(150):
