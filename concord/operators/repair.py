@@ -103,9 +103,11 @@ def sketch(keys: DataFrame, sections: int) -> DataFrame:
 
     Every item is added to three cells of its section. A cell knows how many items it
     has and the exclusive or of their keys, digests and checksums; so in the
-    difference of two summaries, all items that both sides have are gone.
+    difference of two summaries, all items that both sides have are gone. The cells
+    depend on the number of sections: two items of one key share a section in every
+    summary, and if they share all cells in one as well, a larger one tells them apart.
     """
-    check = F.md5(F.concat_ws(":", "key", "digest").cast("binary"))
+    check = F.md5(F.concat_ws(":", F.lit(sections), "key", "digest").cast("binary"))
     places = F.array(*[
         F.conv(F.substring("check", 17 + 5 * part, 5), 16, 10).cast("int") % SLOTS + part * SLOTS for part in range(3)])
     items = keys.select("key", "digest", F.pmod(F.xxhash64("key"), F.lit(sections)).alias("section"), check.alias("check"))
@@ -114,8 +116,8 @@ def sketch(keys: DataFrame, sections: int) -> DataFrame:
         F.bit_xor(F.conv(F.substring("check", 1, 15), 16, 10).cast("long")).alias("check"))
 
 
-def listed(cells: pd.DataFrame) -> pd.DataFrame:
-    """The items of one section of a difference: key and side (1 source, -1 target); side 0 if it holds too many.
+def listed(cells: pd.DataFrame, sections: int) -> pd.DataFrame:
+    """The items of one of ``sections`` of a difference: key and side (1 source, -1 target); side 0 if it holds too many.
 
     A cell with a single item shows it. Taking that item out of its other cells leaves
     more cells with a single one, until none is left.
@@ -124,7 +126,7 @@ def listed(cells: pd.DataFrame) -> pd.DataFrame:
     found, todo = [], list(left)
     while todo:
         items, key, digest, check = left.get(todo.pop(), (0, 0, 0, 0))
-        text = md5(f"{key}:{digest}".encode()).hexdigest() if abs(items) == 1 else ""
+        text = md5(f"{sections}:{key}:{digest}".encode()).hexdigest() if abs(items) == 1 else ""
         if not text or int(text[:15], 16) != check:
             continue
         found.append((key, items))
@@ -157,7 +159,7 @@ def sketched_differences(source: DataFrame, target: DataFrame, key: str, folder:
         apart = cells[0].unionByName(cells[1].withColumn("items", -F.col("items"))) \
             .groupBy("section", "cell").agg(*[f(c).alias(c) for c, f in sums.items()]) \
             .where("items != 0 OR key != 0 OR digest != 0 OR check != 0")
-        items = stored(apart.groupBy("section").applyInPandas(listed, "section long, key long, side int"),
+        items = stored(apart.groupBy("section").applyInPandas(lambda cells: listed(cells, sections), "section long, key long, side int"),
                        f"{folder}/found-{sections}")
         found = found.unionAll(items) if found else items
         crowded = items.where("side = 0").select("section")

@@ -103,6 +103,12 @@ def test_crowded_sections_of_a_sketch_are_split(spark):
     assert {r["key"]: r["action"] for r in found} == wanted and len(found) == len(wanted)
 
 
+def test_rows_of_one_key_that_share_all_cells_are_told_apart(spark):
+    # By key and digest alone, both rows of this key fall into the same three cells of any section.
+    s, t = (spark.createDataFrame([(21605, value)], "key long, value long") for value in (1, 2))
+    assert [tuple(r) for r in R.sketched_differences(s, t, "key", run_folder(spark, "sketch")).collect()] == [(21605, "replace")]
+
+
 def test_copies_are_paired_in_order(spark):
     kind = "o long, i int, v string"
     source = spark.createDataFrame([(1, 1, "a"), (1, 2, "a"), (1, 3, "a"), (1, 4, None), (2, 1, "a")], kind)
