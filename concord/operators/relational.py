@@ -112,8 +112,9 @@ def match_rows(source: DataFrame, target: DataFrame, keys: Sequence[str],
     Keys match with ``=``, so a NULL key never matches; compared values match
     null-safely, as one struct (struct equality treats NULL fields as equal).
     Target rows are reduced to their distinct (keys, values) tuples first, so
-    repeated target keys never multiply source rows; the join keys are exactly
-    the distinct's grouping keys, so the target is shuffled once.
+    repeated target keys never multiply source rows. They are dealt out by the
+    join's keys before that, so the target is shuffled once, and no task has to
+    hold the distinct rows of a whole file split.
     """
     prefix = "__t_"
     keys_present = F.lit(True)
@@ -123,6 +124,7 @@ def match_rows(source: DataFrame, target: DataFrame, keys: Sequence[str],
               .where(keys_present)
               .select(*[F.col(prefix + k) for k in keys],
                       F.struct(*[F.col(prefix + c).alias(c) for c in compare]).alias("__t_values"))
+              .repartition("__t_values", *[prefix + k for k in keys])
               .distinct()
               .withColumn("__hit", F.lit(True)))
     src = source.withColumn("__s_values", F.struct(*[F.col(c) for c in compare]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from concord.operators.relational import match_rows
 from concord.plans import catalog, history, quality, reconciliation, sketches, triage
 
 
@@ -107,3 +108,10 @@ def test_history_is_aggregated_once(spark, sf01, monkeypatch, query):
     monkeypatch.setattr(triage.T, "run_facts", lambda results: made.append(1) or run_facts(results))
     plan = _plan(query(spark, sf01))
     assert len(made) == 1 and "run-facts-" in plan and "check_results" not in plan
+
+
+def test_row_matching_removes_repeats_after_the_shuffle(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a")], "key long, value string")
+    plan = _plan(match_rows(rows, rows, ["key"], ["value"]))
+    # Removed before it, the distinct rows of a whole partition of the input would be held by one task.
+    assert plan.rindex("Aggregate") < plan.rindex("Exchange")
