@@ -11,7 +11,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from concord.llm.classifier import RUNS, Classifier, fitted_classifier, quality_score, text_buckets
-from concord.llm.perplexity import SHAPES, WORD_CLASSES, KneserNey, bigram_keys, quality, repeated_lines, repeated_words
+from concord.llm.perplexity import (
+    SHAPES, WORD_CLASSES, KneserNey, Ranges, bigram_keys, class_keys, fitted_model, modified_discounts, pair_codes,
+    pair_costs, quality, repeated_lines, repeated_words, text_costs)
 from concord.llm.personal_data import KINDS, find_spans, mask_documents, valid_check_digit
 from concord.llm.similar_texts import keep_one_of_each, runs_needed, shingles, similar_documents
 from concord.llm.texts import word_hashes
@@ -89,6 +91,41 @@ def test_estimates_equal_smoothing_by_hand():
         assert math.isclose(model.cost(np.array([key]))[0], -math.log(chance), rel_tol=1e-9)
 
 
+def test_costs_of_pairs_equal_counting_by_hand(spark):
+    pick = random.Random(16)
+    texts = [" ".join(pick.choices("a b c d e f g h Aa. B, 7".split(), k=pick.randint(0, 30))) for _ in range(60)] + [None]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(texts)], DOCS).repartition(5)
+    model, ranges = fitted_model(docs)
+    codes = [pair_codes(t, word_hashes(t)).tolist() for t in texts]
+    pairs, words = Counter(c for text in codes for c in text), Counter(c >> 26 for text in codes for c in text)
+    discounts = modified_discounts(np.array([*pairs.values()]))
+    expected = []
+    for text in filter(None, codes):
+        own, cost = Counter(text), 0.0
+        for code in text:
+            others = {p: n - own[p] * (p == code) for p, n in pairs.items() if p >> 26 == code >> 26}
+            low = math.exp(-model.class_costs()[class_keys(np.array([code], np.uint64))[0]])
+            left = sum(discounts[min(n, 3)] for n in others.values()) + 1
+            chance = (others[code] - discounts[min(others[code], 3)] + left * low) / (words[code >> 26] - own[code] + 1)
+            cost -= math.log(chance)
+        expected.append(cost / len(text))
+    found = sorted(r["score"] for r in text_costs(docs, model, ranges).collect())
+    assert np.allclose(found, sorted(set(expected)), atol=0.006)
+
+
+def test_totals_make_up_for_a_cut_range():
+    pick = random.Random(17)
+    codes = np.sort(np.array([3 << 26 | int(pick.expovariate(0.01)) << 4 for _ in range(40_000)], np.uint64))
+    texts, model = np.arange(len(codes)), KneserNey(np.array([5]), np.array([1]))
+    ranges = Ranges(*np.unique(codes.astype(np.int64), return_counts=True), 10_000)
+    ranges.words = {3: len(codes)}
+    whole = pair_costs(codes, texts, model, Ranges(codes[:0].astype(np.int64), texts[:0]))
+    edges = [0, *np.searchsorted(codes << np.uint64(4), ranges.borders), len(codes)]
+    assert len(edges) == 5
+    parts = [pair_costs(codes[a:b], texts[a:b], model, ranges) for a, b in zip(edges, edges[1:])]
+    assert np.abs(np.concatenate(parts) - whole).mean() < 0.02
+
+
 def test_classifier_learns_from_labels(spark):
     pick = random.Random(7)
     rows = [(i, made_up_text(pick, 60) if i % 3 else " ".join(f"{w}##" for w in made_up_text(pick, 60).split()),
