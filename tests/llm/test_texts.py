@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from concord.llm.classifier import RUNS, Classifier, fitted_classifier, quality_score, text_buckets
 from concord.llm.perplexity import (
-    SHAPES, WORD_CLASSES, KneserNey, Ranges, bigram_keys, class_keys, fitted_model, modified_discounts, pair_codes,
+    SHAPES, WORD_CLASSES, KneserNey, Ranges, bigram_keys, class_keys, fitted_model, keep_fluent, modified_discounts, pair_codes,
     pair_costs, quality, repeated_lines, repeated_words, text_costs)
 from concord.llm.personal_data import KINDS, find_spans, mask_documents, valid_check_digit
 from concord.llm.similar_texts import keep_one_of_each, runs_needed, shingles, similar_documents
@@ -91,6 +91,23 @@ def test_estimates_equal_smoothing_by_hand():
         assert math.isclose(model.cost(np.array([key]))[0], -math.log(chance), rel_tol=1e-9)
 
 
+def test_word_order_counts_among_words_of_one_shape(spark):
+    pick = random.Random(15)
+    words = ["".join(pick.choices("aeioubdklmnrst", k=6)) for _ in range(200)]
+    follows = {word: pick.sample(words, 8) for word in words}
+
+    def walk(count: int) -> str:
+        found = [pick.choice(words)]
+        while len(found) < count:
+            found.append(pick.choice(follows[found[-1]]))
+        return " ".join(found)
+
+    rows = [(i, walk(150), "en", "s", 0) for i in range(400)]
+    shuffled = [(1000 + i, " ".join(pick.sample(w := walk(150).split(), len(w))), "en", "s", 0) for i in range(9)]
+    docs = spark.createDataFrame(rows + shuffled, DOCS)
+    assert {r["doc_id"] for r in keep_fluent(docs).collect()} == {r[0] for r in rows}
+
+
 def test_costs_of_pairs_equal_counting_by_hand(spark):
     pick = random.Random(16)
     texts = [" ".join(pick.choices("a b c d e f g h Aa. B, 7".split(), k=pick.randint(0, 30))) for _ in range(60)] + [None]
