@@ -21,11 +21,13 @@ of one document count once, the higher one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concord.llm.texts import run_hashes, text_function, word_hashes
+from concord.llm.texts import WordTable, run_hashes, text_function, word_hashes
 from concord.sources.tables import read_table
 
 BUCKETS = 1 << 16
@@ -121,7 +123,11 @@ def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
     """The chance that a document's label is 1, from its ``text`` alone; fits the model first."""
     shared = docs.sparkSession.sparkContext.broadcast(fitted_classifier(docs, labels))
 
-    return text_function(lambda: shared.value.score, "double")("text")
+    def scorer() -> Callable[[str | None], float]:
+        WordTable.release()
+        return shared.value.score
+
+    return text_function(scorer, "double")("text")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
