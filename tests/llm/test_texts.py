@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
 import re
 from collections import Counter
@@ -91,6 +92,12 @@ def test_estimates_equal_smoothing_by_hand():
         assert math.isclose(model.cost(np.array([key]))[0], -math.log(chance), rel_tol=1e-9)
 
 
+def test_model_holds_one_cost_for_each_bigram():
+    model = KneserNey(np.arange(300_000), np.ones(300_000, np.int64))
+    size = model.class_costs().nbytes
+    assert size == 8 * SHAPES * SHAPES * WORD_CLASSES and len(pickle.dumps(model)) < 1.01 * size
+
+
 def test_word_order_counts_among_words_of_one_shape(spark):
     pick = random.Random(15)
     words = ["".join(pick.choices("aeioubdklmnrst", k=6)) for _ in range(200)]
