@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from concord.llm.classifier import RUNS, Classifier, fitted_classifier, quality_score, text_buckets
@@ -98,6 +99,15 @@ def test_model_holds_one_cost_for_each_bigram():
     assert size == 8 * SHAPES * SHAPES * WORD_CLASSES and len(pickle.dumps(model)) < 1.01 * size
 
 
+def test_model_is_sent_once(spark, monkeypatch):
+    sent, send = [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda self, value: sent.append(pickle.dumps(value)) or send(self, value))
+    pick = random.Random(18)
+    docs = spark.createDataFrame([(i, made_up_text(pick, 80), "en", "s", 0) for i in range(40)], DOCS)
+    assert keep_fluent(docs).count() == 40
+    assert sum(len(value) > 1_000_000 for value in sent) == 1
+
+
 def test_word_order_counts_among_words_of_one_shape(spark):
     pick = random.Random(15)
     words = ["".join(pick.choices("aeioubdklmnrst", k=6)) for _ in range(200)]
