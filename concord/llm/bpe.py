@@ -1,15 +1,17 @@
 """Exact byte-pair encoding by backtracking, and decoding by an offset table.
 
-An Aho-Corasick automaton finds every vocabulary token in a word. The encoder
-takes the longest token at each place and goes on only if the token is
+A tree of the beginnings of all vocabulary tokens finds the longest token at any
+place of a word. The encoder takes that token and goes on only if it is
 compatible with the one before it: two tokens are compatible when merging their
 characters in rank order would give exactly those two tokens. At most one valid
 segmentation ends at any place of a word, so a place that led nowhere is never
 tried again and the work is linear in the word's length, whatever its length.
 
 Words repeat, so each worker keeps the ids of words it has met in a table that
-is emptied when it is full. Ids travel as little-endian unsigned 32-bit integers
-in a binary column; ``unpack_ids`` turns them into an array.
+is emptied when it is full. New words of many texts are cut side by side: each
+step places one token in every word, tries a shorter one or takes one back. Ids
+travel as little-endian unsigned 32-bit integers in a binary column;
+``unpack_ids`` turns them into an array.
 
 Defined results: a null or empty text has no ids and decodes to an empty text;
 repeated rows are encoded alike.
@@ -21,19 +23,23 @@ import json
 import os
 import re
 import struct
+from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from concord.llm.texts import WordTable, text_function
+from concord.llm.texts import WordTable, text_function, texts_function
 
 END = "\uffff"
-NO_MATCH = (-1, -1)
+NEVER = 1 << 40  # later than any merge
 PAIR_TABLE_SIZE = 200_000
+PAIR_SLOTS = 1 << 17
+NEW_WORDS = 15_000  # so many are cut side by side
+FEW_WORDS = 100  # fewer are cut one by one
 
 # Latin text and common punctuation, where Python's and the tokenizer file's
 # character classes agree. Texts with other characters take the library's own
@@ -80,27 +86,47 @@ class WordEncoder(WordTable):
             self.formed[token], self.first[token], self.second[token] = rank, left, right
         self.pairs: dict[int, bool] = {}  # by left << 32 | right
         self._index(vocabulary)
+        self._arrange()
         self.special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         self.special_pattern = re.compile(
             "(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.definition = definition
 
     def _index(self, vocabulary: dict[str, int]) -> None:
-        """The automaton, and for each token its length and the longest token that it starts with."""
+        """The tree, and for each token its length and the longest token that it starts with.
+
+        The tree numbers all beginnings of tokens, shorter ones first: ``branches`` has each
+        one's parent and last character, ``longest_token`` the longest token that it starts with.
+        """
         usable = {}
         for text, token in vocabulary.items():
             if self._reachable(token):
                 ended = self.suffix and text.endswith(self.suffix) and text != self.suffix
                 usable[text[: -len(self.suffix)] + END if ended else text] = token
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         self.lengths, self.shorter = [0] * len(self.formed), [-1] * len(self.formed)
         for text, token in usable.items():
-            self.automaton.add_word(text, token)
             self.lengths[token] = len(text)
-            starts = (usable.get(text[:size], -1) for size in range(len(text) - 1, 0, -1))
-            self.shorter[token] = next((start for start in starts if start >= 0), -1)
-        self.automaton.make_automaton()
-        self.longest = max(self.lengths)
+        beginnings = sorted({text[:size] for text in usable for size in range(1, len(text) + 1)})
+        beginnings.sort(key=len)
+        numbers, branches, longest_token = {"": 0}, [], [-1]
+        for number, text in enumerate(beginnings, 1):
+            parent = numbers[text[:-1]]
+            numbers[text] = number
+            branches.append(parent << 16 | ord(text[-1]))
+            token = usable.get(text, -1)
+            if token >= 0:
+                self.shorter[token] = longest_token[parent]
+            longest_token.append(token if token >= 0 else longest_token[parent])
+        self.branches, self.longest_token = np.array([*branches, NEVER]), np.array(longest_token)
+
+    def _arrange(self) -> None:
+        """What is known of tokens and merges, as arrays for cutting many words."""
+        self.codes = np.array([*map(ord, _byte_characters()[:255]), ord(END)])  # no text has the byte 255
+        self.token_arrays = tuple(map(np.array, (self.lengths, self.shorter, self.formed, self.first, self.second)))
+        merges = sorted(self.merged.items())
+        self.merge_pairs = np.array([*(pair for pair, _ in merges), np.iinfo(np.int64).max])
+        self.merge_ranks = np.array([*(rank for _, rank in merges), NEVER])
+        self.kept_pairs, self.kept_fits = np.full(PAIR_SLOTS, -1), np.zeros(PAIR_SLOTS, bool)
 
     def _undisturbed(self, left: int, right: int, before: float) -> bool:
         """Whether no merge crosses the border of two tokens earlier than rank ``before``.
@@ -137,19 +163,14 @@ class WordEncoder(WordTable):
         rank = self.formed[token]
         return rank < 0 or self._undisturbed(self.first[token], self.second[token], rank)
 
-    def segment(self, word: str) -> list[int]:
-        """Token ids of one word."""
-        text = word if word.isascii() and word.isprintable() else "".join(
-            map(self.characters.__getitem__, word.encode()))
-        text += END * bool(self.suffix)
-        find, longest, lengths, shorter, pairs = (
-            self.automaton.iter_long, self.longest, self.lengths, self.shorter, self.pairs)
-        reached = bytearray(len(text) + 1)
+    def segment(self, word: str, longest: list[int]) -> list[int]:
+        """Token ids of one word, given the longest token at each of its places."""
+        lengths, shorter, pairs = self.lengths, self.shorter, self.pairs
+        reached = bytearray(len(longest) + 1)
         path: list[int] = []
         place, before = 0, -1
-        while place < len(text):
-            # no token is longer than this window, so its first match is the longest one here
-            token = next(find(text[place:place + longest]), NO_MATCH)[1]
+        while place < len(longest):
+            token = longest[place]
             while True:
                 while token >= 0:
                     end = place + lengths[token]
@@ -171,9 +192,92 @@ class WordEncoder(WordTable):
             reached[end] = 1
         return path
 
-    def value_of(self, word: str) -> bytes:
-        ids = self.segment(word)
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def _longest_tokens(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The longest token at each place, or -1."""
+        tokens, nodes, rows = np.full(len(places), -1), np.zeros(len(places), np.int64), np.arange(len(places))
+        while len(rows):
+            branches = nodes << 16 | data[places]
+            found = self.branches.searchsorted(branches)
+            known = (self.branches[found] == branches).nonzero()[0]
+            rows, nodes, places = rows[known], found[known] + 1, places[known] + 1
+            tokens[rows] = self.longest_token[nodes]
+        return tokens
+
+    def _all_undisturbed(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``_undisturbed`` for many pairs of tokens that nothing absorbs."""
+        _, _, formed, first, second = self.token_arrays
+        fits, rows = np.ones(len(left), bool), np.arange(len(left))
+        left_absorbed = right_absorbed = np.full(len(left), NEVER)
+        while len(rows):
+            pairs = left << 32 | right
+            found = self.merge_pairs.searchsorted(pairs)
+            ranks = np.where(self.merge_pairs[found] == pairs, self.merge_ranks[found], NEVER)
+            crossed = (ranks < left_absorbed) & (ranks <= right_absorbed)
+            fits[rows[crossed]] = False
+            left_formed, right_formed = formed[left], formed[right]
+            later = left_formed > right_formed
+            left_absorbed, right_absorbed = (
+                np.where(later, left_formed, left_absorbed), np.where(later, right_absorbed, right_formed))
+            left, right = np.where(later, second[left], left), np.where(later, right, first[right])
+            more = (~crossed & (later | (right_formed >= 0))).nonzero()[0]
+            rows, left, right, left_absorbed, right_absorbed = (
+                x[more] for x in (rows, left, right, left_absorbed, right_absorbed))
+        return fits
+
+    def _all_compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``compatible`` for many pairs; each is kept in a slot of its own until another one needs it."""
+        pairs = left << 32 | right
+        slots = (left * 40_503 + right * 9_973) % PAIR_SLOTS
+        fits = self.kept_fits[slots]
+        new = (self.kept_pairs[slots] != pairs).nonzero()[0]
+        if len(new):
+            _, once = np.unique(slots[new], return_index=True)
+            fits[new] = found = self._all_undisturbed(left[new], right[new])
+            self.kept_pairs[slots[new[once]]], self.kept_fits[slots[new[once]]] = pairs[new[once]], found[once]
+        return fits
+
+    def values_of(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each word: ``segment`` for all words side by side, the last few one by one."""
+        lengths, shorter, *_ = self.token_arrays
+        data = self.codes[np.frombuffer(b"\xff".join([*map(str.encode, words), b"\xff"]), np.uint8)]
+        ends = (data[:-1] == ord(END)).nonzero()[0]
+        starts = np.concatenate([[0], ends + 1])
+        ends += bool(self.suffix)
+        path, reached = np.full(len(data), -1), np.zeros(len(data), bool)  # by the last character of a token
+        rows, places, before = np.arange(len(words)), starts[:-1], np.full(len(words), -1)
+        tokens = self._longest_tokens(data, places) if len(words) > FEW_WORDS else before
+        while len(rows) > FEW_WORDS:
+            stuck = (tokens < 0).nonzero()[0]
+            while len(stuck):
+                back = before[stuck]
+                if back.min() < 0:
+                    raise ValueError(f"the vocabulary cannot spell {words[rows[stuck[back.argmin()]]]!r}")
+                path[places[stuck] - 1] = -1
+                places[stuck] -= lengths[back]
+                tokens[stuck] = shorter[back]
+                before[stuck] = np.where(places[stuck] > starts[rows[stuck]], path[places[stuck] - 1], -1)
+                stuck = stuck[tokens[stuck] < 0]
+            stops = places + lengths[tokens]
+            fits = ~reached[stops - 1]
+            second = (fits & (before >= 0)).nonzero()[0]
+            fits[second] = self._all_compatible(before[second], tokens[second])
+            placed = stops[fits] - 1
+            path[placed], reached[placed] = tokens[fits], True
+            places, before, tokens = (
+                np.where(fits, stops, places), np.where(fits, tokens, before), np.where(fits, -1, shorter[tokens]))
+            more = (places < ends[rows]).nonzero()[0]
+            rows, places, before, tokens, fits = (x[more] for x in (rows, places, before, tokens, fits))
+            tokens[fits] = self._longest_tokens(data, places[fits])
+        used = path >= 0
+        packed = path[used].astype("<u4").tobytes()
+        borders = (4 * np.concatenate([[0], used.cumsum()])[starts]).tolist()
+        values = [packed[start:end] for start, end in pairwise(borders)]
+        left = np.concatenate([np.arange(0), *map(np.arange, starts[rows], ends[rows])])
+        longest = np.split(self._longest_tokens(data, left), (ends - starts[:-1])[rows].cumsum())
+        for row, tokens in zip(rows.tolist(), longest):
+            ids = self.segment(words[row], tokens.tolist())
+            values[row] = struct.pack(f"<{len(ids)}I", *ids)
+        return values
 
     @cached_property
     def library(self) -> Tokenizer:
@@ -187,16 +291,35 @@ class WordEncoder(WordTable):
         byte = {c: b for b, c in self.characters.items()}
         return [bytes(map(byte.__getitem__, piece)).decode() for piece, _ in split]
 
-    def encode(self, text: str | None) -> bytes:
-        """Packed ids of a whole text; special tokens in it count as themselves."""
+    def _parts(self, text: str | None) -> list[bytes | bytearray]:
+        """Packed ids of a text's words and special tokens; those of new words are still to be settled."""
         if not text:
-            return b""
+            return []
         if "<" not in text or not self.special:
-            return b"".join(map(self.__getitem__, self._words(text)))
-        return b"".join(
-            np.uint32(self.special[part]).tobytes() if part in self.special
-            else b"".join(map(self.__getitem__, self._words(part)))
-            for part in self.special_pattern.split(text) if part)
+            return list(map(self.__getitem__, self._words(text)))
+        parts = []
+        for part in self.special_pattern.split(text):
+            if part in self.special:
+                parts.append(np.uint32(self.special[part]).tobytes())
+            elif part:
+                parts += map(self.__getitem__, self._words(part))
+        return parts
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Packed ids of each whole text; special tokens in it count as themselves."""
+        waiting = []
+        for text in texts:
+            waiting.append(self._parts(text))
+            if len(self.new) >= NEW_WORDS:
+                self.settle()
+                yield from map(b"".join, waiting)
+                waiting = []
+        self.settle()
+        yield from map(b"".join, waiting)
+
+    def encode(self, text: str | None) -> bytes:
+        """Packed ids of one text."""
+        return next(self.encode_all([text]))
 
 
 class OffsetDecoder:
@@ -230,7 +353,7 @@ def tokenizer_definition(spark: SparkSession, file: str = "word_bpe_49k.json", f
 
 def encoded(text: Column, definition: Broadcast) -> Column:
     """Packed token ids of a text column."""
-    return text_function(lambda: WordEncoder.made_from(definition.value).encode, "binary")(text)
+    return texts_function(lambda: WordEncoder.made_from(definition.value).encode_all, "binary")(text)
 
 
 def decoded(ids: Column, definition: Broadcast) -> Column:

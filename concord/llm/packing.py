@@ -18,7 +18,7 @@ sequences. Columns named like those added are replaced.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 from pyspark import Broadcast
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from concord.llm.bpe import WordEncoder, tokenizer_definition
-from concord.llm.texts import text_function
+from concord.llm.texts import texts_function
 from concord.session import run_folder
 from concord.sources.tables import read_table
 
@@ -39,11 +39,12 @@ def token_pieces(docs: DataFrame, definition: Broadcast, capacity: int = CAPACIT
     """One row for each piece of each document: doc_id, piece, start, length and its packed ids."""
     step = 4 * capacity
 
-    def cut(encode: Callable[[str | None], bytes], text: str | None) -> list[bytes]:
-        ids = encode(text) + END_TOKEN
-        return [ids[i:i + step] for i in range(0, len(ids), step)]
+    def cut(encoder: WordEncoder, texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+        for ids in encoder.encode_all(texts):
+            ids += END_TOKEN
+            yield [ids[i:i + step] for i in range(0, len(ids), step)]
 
-    cuts = text_function(lambda: partial(cut, WordEncoder.made_from(definition.value).encode), "array<binary>")
+    cuts = texts_function(lambda: partial(cut, WordEncoder.made_from(definition.value)), "array<binary>")
     pieces = docs.select("doc_id", F.posexplode(cuts("text")).alias("piece", "ids"))
     return pieces.select(
         "doc_id", "piece", (F.col("piece").cast("long") * capacity).alias("start"),

@@ -38,6 +38,21 @@ def test_encoding_equals_the_library(definition):
     assert own.encode(None) == b"" and decoder.decode(None) == ""
 
 
+def test_new_words_are_cut_together(definition):
+    pick, library = random.Random(3), Tokenizer.from_str(definition)
+    parts = ["th", "an", "ing", "er", "qz", "x", "é", "ß", "漢", "🙂", "tion", "a", "!", "ÿ"]
+    texts = [None, "", "aaaa" * 500, *(  # made-up words, most of them new
+        " ".join("".join(pick.choices(parts, k=pick.randint(1, 9))) for _ in range(40)) for _ in range(500))]
+    own, single = WordEncoder(definition), []
+    segment = own.segment
+    own.segment = lambda *args: single.append(args) or segment(*args)
+    found = [unpack_ids(ids) for ids in own.encode_all(texts)]
+    assert found == [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert len(single) <= 100
+    assert [unpack_ids(ids) for ids in own.encode_all(texts)] == found  # now from the table
+    assert len(single) <= 100
+
+
 def test_plan_places_every_piece_once():
     pick = random.Random(2)
     for _ in range(60):
